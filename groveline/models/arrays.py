@@ -1,0 +1,60 @@
+"""Applying NumPy functions to vector columns, an Arrow batch at a time."""
+
+from collections.abc import Callable, Iterator
+from typing import Protocol
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MatrixFunction = Callable[[np.ndarray], np.ndarray]
+
+
+class MessageClassifier(Protocol):
+    """What the scoring stage needs of a model."""
+
+    def predict_lists(self, vectors: Column) -> Column:
+        """A class for each standardised vector of a list; null for a null list."""
+
+
+def to_matrix(vectors: pa.Array) -> np.ndarray:
+    """Equally long vectors as the rows of a matrix, with NaN for every missing value."""
+    values = vectors.flatten().to_numpy(zero_copy_only=False)
+    return np.where(np.isinf(values), np.nan, values).reshape(len(vectors), -1)
+
+
+def to_vectors(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an Arrow array of lists."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def map_vectors(vector: Column, function: MatrixFunction) -> Column:
+    """Turn each vector into another by a function from matrix to matrix."""
+
+    def apply(vectors: pa.Array) -> pa.Array:
+        return to_vectors(function(to_matrix(vectors)))
+
+    # Marked so that the optimiser never evaluates a second copy for a pushed-down filter.
+    return F.arrow_udf(apply, "array<double>").asNondeterministic()(vector)
+
+
+def classify_lists(vectors: Column, open_model: Callable[[], MatrixFunction]) -> Column:
+    """Turn each list of vectors into a list of classes. The model is opened once per task.
+
+    The samples of all messages in a batch are predicted together, and the lists' offsets put
+    the predictions back in place, so messages are never exploded or regrouped.
+    """
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        predict = open_model()
+        for lists in batches:
+            samples = lists.flatten()
+            classes = predict(to_matrix(samples)) if len(samples) else []
+            sizes = lists.value_lengths().fill_null(0).to_numpy()
+            offsets = pa.array(np.concatenate([[0], sizes.cumsum()]), pa.int32())
+            values = np.asarray(classes, dtype=np.int64).reshape(len(samples))
+            yield pa.ListArray.from_arrays(offsets, values, mask=lists.is_null())
+
+    return F.arrow_udf(apply, "array<bigint>").asNondeterministic()(vectors)
