@@ -6,14 +6,14 @@ a payload is first parsed with its exact types, which settles nearly all traffic
 Only what that parse doesn't accept beyond doubt is examined again, more slowly.
 """
 
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from groveline.functions.values import is_whole, quoted
+from groveline.functions.values import is_whole_sql, literal, quoted
 from groveline.schema import FEATURES, PROCESSED_TOPIC, RAW_TOPIC, RESULT_TOPIC, WIRE_LABEL
 
 WELL_FORMED = "well_formed"
@@ -22,94 +22,90 @@ UNDECODABLE = "undecodable"
 MISSHAPEN = "misshapen"
 FAULTS = (UNDECODABLE, MISSHAPEN)
 
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
+_JSON_OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'error')"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_EMPTY_CONTAINER = r"\A[\[{]\s*[\]}]\z"
 # Spellings of infinity that Spark's parser accepts and the message formats don't.
 _FOREIGN_INFINITY = r"INF|\+Infinity"
 # Put in front of every string's text, so that no string can pass for a number.
 _MARK = "~"
+# Names of the fields around a payload while it is parsed, which no payload can imitate.
+_BEFORE, _AFTER = uuid.uuid4().hex, uuid.uuid4().hex
 
 
 @dataclass(frozen=True)
 class MessageFormat(ABC):
-    """A message as two lists with an item per sample: ``items``, and the labels ``y_true``."""
+    """A message as two lists with an entry per sample: the format's items, and the labels."""
 
     features: tuple[str, ...] = FEATURES
 
-    # Name of the decoded column that holds the items.
+    # Name and type of the decoded column that holds the items.
     items = ""
+    _items_type = "ARRAY<ARRAY<DOUBLE>>"
     # Text that may lead the typed parse to accept a payload wrongly.
     _doubtful = ("INF", "Infinity")
 
-    def decode(self, payload: Column) -> Column:
-        """A struct of ``status`` and the two lists, which are null unless well-formed."""
-        text = F.try_validate_utf8(payload.cast("string"))
-        return _let(_let(text, self._classify), self._present)
-
-    def _classify(self, text: Column) -> Column:
-        def accept_or_examine(parsed: Column) -> Column:
-            accepted = _is_one_value(parsed)
-            for fragment in self._doubtful:
-                accepted &= ~text.contains(fragment)
-            return _let(
-                F.when(accepted, self._lists(parsed["body"][0])),
-                lambda lists: F.when(self._is_valid(lists), _verdict(F.lit(WELL_FORMED), lists))
-                .otherwise(self._examine(text)),
-            )
-
-        return _let(_parse_whole(text, self._json_type()), accept_or_examine)
-
-    def _examine(self, text: Column) -> Column:
-        def status(outline: Column, lists: Column) -> Column:
-            foreign = F.regexp_replace(text, _JSON_STRING, "").rlike(_FOREIGN_INFINITY)
-            value = outline["body"][0]
-            return (
-                F.when(text.isNull() | ~_is_one_value(outline) | foreign, UNDECODABLE)
-                .when(value.isNull() | value.rlike(r"\A[\[{]\s*[\]}]\z"), EMPTY)
-                .when((F.size(lists["items"]) == 0) & (F.size(lists["labels"]) == 0), EMPTY)
-                .when(self._is_valid(lists), WELL_FORMED)
-                .otherwise(MISSHAPEN)
-            )
-
-        def examine(marked: Column) -> Column:
-            parses = F.struct(
-                _parse_whole(marked, "STRING").alias("outline"),
-                self._marked_lists(marked).alias("lists"),
-            )
-            return _let(parses, lambda p: _verdict(status(p["outline"], p["lists"]), p["lists"]))
-
-        return _let(F.regexp_replace(text, _JSON_STRING, f'"{_MARK}$1"'), examine)
-
-    def _is_valid(self, lists: Column) -> Column:
-        items, labels = lists["items"], lists["labels"]
-        paired = (F.size(labels) > 0) & (F.size(items) == F.size(labels))
-        return paired & F.forall(labels, is_whole) & F.forall(items, self._is_item)
-
-    def _present(self, verdict: Column) -> Column:
-        lists = F.when(verdict["status"] == WELL_FORMED, verdict["lists"])
-        return F.struct(
-            verdict["status"].alias("status"),
-            self._typed_items(lists["items"]).alias(self.items),
-            lists["labels"].cast("array<bigint>").alias("y_true"),
+    def decode(self, payload: str) -> Column:
+        """For the named column, a struct of ``status``, the items and ``y_true``.
+
+        The two lists are null unless the payload is well-formed.
+        """
+        text = f"try_validate_utf8(string({quoted(payload)}))"
+        beyond_doubt = " AND ".join(f"NOT contains(text, r'{part}')" for part in self._doubtful)
+        typed_lists = _let(
+            "parsed",
+            _parse_whole("text", self._json_type()),
+            f"if({_is_one_value('parsed')} AND {beyond_doubt}, {self._lists(_body('parsed'))}, NULL)",
         )
-
-    def _is_item(self, item: Column) -> Column:
-        return F.size(item) == len(self.features)
-
-    def _typed_items(self, items: Column) -> Column:
-        return items
+        accepted = f"if({self._is_valid('lists')}, {self._accept('lists')}, {self._examine()})"
+        return F.expr(_let("text", text, _let("lists", typed_lists, accepted)))
+
+    def _examine(self) -> str:
+        """The verdict on any ``text``."""
+        verdict = f"""CASE
+            WHEN NOT {_is_one_value("outline")}
+                OR regexp_replace(text, r'{_JSON_STRING}', '') RLIKE r'{_FOREIGN_INFINITY}'
+                THEN {self._reject(UNDECODABLE)}
+            WHEN coalesce({_body("outline")} RLIKE r'{_EMPTY_CONTAINER}', true)
+                OR size(found.items) = 0 AND size(found.labels) = 0
+                THEN {self._reject(EMPTY)}
+            WHEN {self._is_valid("found")} THEN {self._accept("found")}
+            ELSE {self._reject(MISSHAPEN)}
+        END"""
+        with_lists = _let("found", self._marked_lists("marked"), verdict)
+        with_outline = _let("outline", _parse_whole("marked", "STRING"), with_lists)
+        marked = f"regexp_replace(text, r'{_JSON_STRING}', '\"{_MARK}$1\"')"
+        return _let("marked", marked, with_outline)
+
+    def _is_valid(self, lists: str) -> str:
+        return f"""size({lists}.labels) > 0 AND size({lists}.items) = size({lists}.labels)
+            AND forall({lists}.labels, label -> {is_whole_sql("label")})
+            AND forall({lists}.items, item -> {self._is_item("item")})"""
+
+    def _accept(self, lists: str) -> str:
+        return self._verdict(WELL_FORMED, f"{lists}.items", f"{lists}.labels")
+
+    def _reject(self, status: str) -> str:
+        return self._verdict(status, "NULL", "NULL")
+
+    def _verdict(self, status: str, items: str, labels: str) -> str:
+        return f"""struct('{status}' AS status, CAST({items} AS {self._items_type}) AS {self.items},
+            CAST({labels} AS ARRAY<BIGINT>) AS y_true)"""
+
+    def _is_item(self, item: str) -> str:
+        return f"{item} IS NOT NULL AND size({item}) = {len(self.features)}"
 
     @abstractmethod
     def _json_type(self) -> str:
         """The Spark type of a regular payload."""
 
     @abstractmethod
-    def _lists(self, body: Column) -> Column:
-        """Items and labels of a payload that was parsed as ``_json_type``."""
+    def _lists(self, body: str) -> str:
+        """``items`` and ``labels`` of a payload that was parsed as ``_json_type``."""
 
     @abstractmethod
-    def _marked_lists(self, marked: Column) -> Column:
-        """Items and labels of any JSON text whose strings carry the mark."""
+    def _marked_lists(self, marked: str) -> str:
+        """``items`` and ``labels`` of any JSON text whose strings carry the mark."""
 
 
 class RawFormat(MessageFormat):
@@ -118,65 +114,62 @@ class RawFormat(MessageFormat):
     items = "features"
 
     def _json_type(self, leaf: str = "DOUBLE", mark: str = "") -> str:
-        names = (*self.features, WIRE_LABEL)
-        return f"ARRAY<STRUCT<{', '.join(f'{quoted(mark + name)} {leaf}' for name in names)}>>"
+        fields = (f"{quoted(mark + name)} {leaf}" for name in (*self.features, WIRE_LABEL))
+        return f"ARRAY<STRUCT<{', '.join(fields)}>>"
 
-    def _lists(self, body: Column, mark: str = "") -> Column:
-        vectors = F.transform(body, lambda row: F.array([row[mark + n] for n in self.features]))
-        return _pair(vectors, body[mark + WIRE_LABEL])
+    def _lists(self, body: str, mark: str = "") -> str:
+        values = ", ".join(f"record.{quoted(mark + name)}" for name in self.features)
+        vectors = f"transform({body}, record -> array({values}))"
+        return f"struct({vectors} AS items, {body}.{quoted(mark + WIRE_LABEL)} AS labels)"
 
-    def _marked_lists(self, marked: Column) -> Column:
-        rows = F.from_json(marked, self._json_type("STRING", _MARK), _JSON_OPTIONS)
-        texts = _let(rows, lambda body: self._lists(body, _MARK))
-        return texts.try_cast("STRUCT<items ARRAY<ARRAY<DOUBLE>>, labels ARRAY<DOUBLE>>")
+    def _marked_lists(self, marked: str) -> str:
+        records = _parse(marked, self._json_type("STRING", _MARK))
+        texts = _let("records", records, self._lists("records", _MARK))
+        return f"try_cast({texts} AS STRUCT<items {self._items_type}, labels ARRAY<DOUBLE>>)"
 
 
 class _TwoListFormat(MessageFormat):
     """An object that holds the list named by ``items`` and the list ``y_true``."""
 
-    _item_type = ""
+    _sent_items_type = "ARRAY<ARRAY<DOUBLE>>"
+
+    def encode(self, items: Column, labels: Column) -> Column:
+        """The payload for the two lists."""
+        return to_payload(F.struct(items.alias(self.items), labels.alias("y_true")))
 
     def _json_type(self) -> str:
-        return f"STRUCT<{self.items} ARRAY<{self._item_type}>, y_true ARRAY<DOUBLE>>"
+        return f"STRUCT<{self.items} {self._sent_items_type}, y_true ARRAY<DOUBLE>>"
 
-    def _lists(self, body: Column) -> Column:
-        return _pair(body[self.items], body["y_true"])
+    def _lists(self, body: str) -> str:
+        return f"struct({body}.{self.items} AS items, {body}.y_true AS labels)"
 
-    def _marked_lists(self, marked: Column) -> Column:
+    def _marked_lists(self, marked: str) -> str:
         # Fields are taken as text first, so the last of a repeated field wins whatever its type.
-        items, labels = _MARK + self.items, _MARK + "y_true"
+        items, labels = quoted(_MARK + self.items), quoted(_MARK + "y_true")
         return _let(
-            F.from_json(marked, f"`{items}` STRING, `{labels}` STRING", _JSON_OPTIONS),
-            lambda fields: _pair(
-                F.from_json(fields[items], f"ARRAY<{self._item_type}>", _JSON_OPTIONS),
-                F.from_json(fields[labels], "ARRAY<DOUBLE>", _JSON_OPTIONS),
-            ),
+            "texts",
+            _parse(marked, f"{items} STRING, {labels} STRING"),
+            f"""struct({_parse(f"texts.{items}", self._sent_items_type)} AS items,
+                {_parse(f"texts.{labels}", "ARRAY<DOUBLE>")} AS labels)""",
         )
 
-    def encode(self, items: Column, labels: Column) -> Column:
-        """The payload for the two lists."""
-        return to_payload(F.struct(items.alias(self.items), labels.alias("y_true")))
-
 
 class ProcessedFormat(_TwoListFormat):
     """Standardised vectors of numbers and nulls, and their labels."""
 
     items = "normalized_features"
-    _item_type = "ARRAY<DOUBLE>"
-    _doubtful = (*MessageFormat._doubtful, '"NaN"', "\\u")
+    _doubtful = (*MessageFormat._doubtful, '"NaN"', r"\u")
 
 
 class ResultFormat(_TwoListFormat):
     """Predicted labels and true labels."""
 
     items = "y_pred"
-    _item_type = "DOUBLE"
-
-    def _is_item(self, item: Column) -> Column:
-        return is_whole(item)
+    _items_type = "ARRAY<BIGINT>"
+    _sent_items_type = "ARRAY<DOUBLE>"
 
-    def _typed_items(self, items: Column) -> Column:
-        return items.cast("array<bigint>")
+    def _is_item(self, item: str) -> str:
+        return is_whole_sql(item)
 
 
 RAW = RawFormat()
@@ -190,26 +183,25 @@ def to_payload(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"}).cast("binary")
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
+def _let(name: str, value: str, body: str) -> str:
+    """The body, with the value computed once however often the body uses its name."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _pair(items: Column, labels: Column) -> Column:
-    return F.struct(items.alias("items"), labels.alias("labels"))
+def _parse(text: str, json_type: str) -> str:
+    return f"from_json({text}, {literal(json_type)}, {_JSON_OPTIONS})"
 
 
-def _verdict(status: Column, lists: Column) -> Column:
-    return F.struct(status.alias("status"), lists.alias("lists"))
+def _parse_whole(text: str, json_type: str) -> str:
+    """Parse the text as the first of two fields; the second is reached only past all of it."""
+    wrapped = f"""concat('{{"parts":{{"{_BEFORE}":', {text}, ',"{_AFTER}":null}}}}')"""
+    return _parse(wrapped, f"parts MAP<STRING, {json_type}>, error STRING")
 
 
-def _parse_whole(text: Column, json_type: str) -> Column:
-    """Parse the text inside a wrapper, whose last field is reached only past all of the text."""
-    wrapped = F.concat(F.lit('{"body":['), text, F.lit('],"complete":true}'))
-    schema = f"body ARRAY<{json_type}>, complete BOOLEAN, error STRING"
-    return F.from_json(wrapped, schema, _JSON_OPTIONS)
+def _is_one_value(parsed: str) -> str:
+    fields = f"array('{_BEFORE}', '{_AFTER}')"
+    return f"({parsed}.error IS NULL AND map_keys({parsed}.parts) <=> {fields})"
 
 
-def _is_one_value(parsed: Column) -> Column:
-    clean = parsed["error"].isNull() & parsed["complete"].isNotNull()
-    return clean & F.size(parsed["body"]).eqNullSafe(1)
+def _body(parsed: str) -> str:
+    return f"{parsed}.parts['{_BEFORE}']"

@@ -20,6 +20,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """A text as an SQL constant."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def array_of(expressions: Iterable[str]) -> Column:
     """An array of the given SQL expressions."""
     return F.expr(f"array({', '.join(expressions)})")
@@ -27,7 +32,7 @@ def array_of(expressions: Iterable[str]) -> Column:
 
 def text_array(texts: Iterable[str]) -> Column:
     """A constant array of the given texts."""
-    return array_of("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
+    return array_of(map(literal, texts))
 
 
 def finite(value: Column) -> Column:
@@ -40,9 +45,9 @@ def finite_sql(expression: str) -> str:
     return f"if(abs(double({expression})) < double('inf'), {expression}, NULL)"
 
 
-def is_whole(value: Column) -> Column:
-    """Whether the value has no fraction and is small enough for a label. Never null."""
-    return value.isNotNull() & (F.abs(value) < WHOLE_NUMBER_LIMIT) & (value == F.rint(value))
+def is_whole_sql(number: str) -> str:
+    """Whether the number has no fraction and is small enough for a label. Never null."""
+    return f"coalesce(abs({number}) < {WHOLE_NUMBER_LIMIT}D AND {number} = rint({number}), false)"
 
 
 def is_class(label: str) -> Column:

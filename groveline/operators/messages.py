@@ -20,7 +20,7 @@ def decode(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
     """Add ``status`` and the format's two lists, which are null unless it is well-formed."""
     # Behind a generator the payload is parsed once. Behind a projection, every filter on the
     # result would be pushed down with a copy of the parse.
-    return messages.select("*", F.inline(F.array(message_format.decode(F.col("payload")))))
+    return messages.select("*", F.inline(F.array(message_format.decode("payload"))))
 
 
 def well_formed(decoded: DataFrame) -> DataFrame:
