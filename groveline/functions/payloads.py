@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from groveline.functions.values import is_whole_sql, literal, quoted
+from groveline.functions.values import WHOLE_NUMBER_LIMIT, is_whole_sql, literal, quoted
 from groveline.schema import FEATURES, PROCESSED_TOPIC, RAW_TOPIC, RESULT_TOPIC, WIRE_LABEL
 
 WELL_FORMED = "well_formed"
@@ -50,21 +50,21 @@ class MessageFormat(ABC):
 
         The two lists are null unless the payload is well-formed.
         """
-        text = f"try_validate_utf8(string({quoted(payload)}))"
-        beyond_doubt = " AND ".join(f"NOT contains(text, r'{part}')" for part in self._doubtful)
-        typed_lists = _let(
-            "parsed",
-            _parse_whole("text", self._json_type()),
-            f"if({_is_one_value('parsed')} AND {beyond_doubt}, {self._lists(_body('parsed'))}, NULL)",
+        text = f"string({quoted(payload)})"
+        beyond_doubt = " AND ".join(
+            [_is_one_value("parsed"), f"is_valid_utf8({text})"]
+            + [f"NOT contains({text}, {literal(part)})" for part in self._doubtful]
         )
-        accepted = f"if({self._is_valid('lists')}, {self._accept('lists')}, {self._examine()})"
-        return F.expr(_let("text", text, _let("lists", typed_lists, accepted)))
+        parsed = _parse_whole(text, self._json_type())
+        lists = _let("parsed", parsed, f"if({beyond_doubt}, {self._lists(_body('parsed'))}, NULL)")
+        verdict = f"if({self._is_regular('lists')}, {self._accept('lists')}, {self._examine(text)})"
+        return F.expr(_let("lists", lists, verdict))
 
-    def _examine(self) -> str:
-        """The verdict on any ``text``."""
+    def _examine(self, text: str) -> str:
+        """The verdict on any text."""
         verdict = f"""CASE
-            WHEN NOT {_is_one_value("outline")}
-                OR regexp_replace(text, r'{_JSON_STRING}', '') RLIKE r'{_FOREIGN_INFINITY}'
+            WHEN NOT ({_is_one_value("outline")} AND is_valid_utf8({text}))
+                OR regexp_replace(marked, r'{_JSON_STRING}', '') RLIKE r'{_FOREIGN_INFINITY}'
                 THEN {self._reject(UNDECODABLE)}
             WHEN coalesce({_body("outline")} RLIKE r'{_EMPTY_CONTAINER}', true)
                 OR size(found.items) = 0 AND size(found.labels) = 0
@@ -74,14 +74,17 @@ class MessageFormat(ABC):
         END"""
         with_lists = _let("found", self._marked_lists("marked"), verdict)
         with_outline = _let("outline", _parse_whole("marked", "STRING"), with_lists)
-        marked = f"regexp_replace(text, r'{_JSON_STRING}', '\"{_MARK}$1\"')"
+        marked = f"""regexp_replace({text}, r'{_JSON_STRING}', '"{_MARK}$1"')"""
         return _let("marked", marked, with_outline)
 
     def _is_valid(self, lists: str) -> str:
-        return f"""size({lists}.labels) > 0 AND size({lists}.items) = size({lists}.labels)
-            AND forall({lists}.labels, label -> {is_whole_sql("label")})
+        return f"""{_is_paired(lists)} AND forall({lists}.labels, label -> {is_whole_sql("label")})
             AND forall({lists}.items, item -> {self._is_item("item")})"""
 
+    def _is_regular(self, lists: str) -> str:
+        """``_is_valid`` for the lists of the typed parse."""
+        return self._is_valid(lists)
+
     def _accept(self, lists: str) -> str:
         return self._verdict(WELL_FORMED, f"{lists}.items", f"{lists}.labels")
 
@@ -167,10 +170,23 @@ class ResultFormat(_TwoListFormat):
     items = "y_pred"
     _items_type = "ARRAY<BIGINT>"
     _sent_items_type = "ARRAY<DOUBLE>"
+    _doubtful = (*MessageFormat._doubtful, "null")
+
+    def _json_type(self) -> str:
+        return "STRUCT<y_pred ARRAY<BIGINT>, y_true ARRAY<BIGINT>>"
 
     def _is_item(self, item: str) -> str:
         return is_whole_sql(item)
 
+    def _is_regular(self, lists: str) -> str:
+        # The typed parse has let only integers through, so the extremes settle it.
+        in_range = (
+            f"array_min({numbers}) > -{WHOLE_NUMBER_LIMIT} "
+            f"AND array_max({numbers}) < {WHOLE_NUMBER_LIMIT}"
+            for numbers in (f"{lists}.items", f"{lists}.labels")
+        )
+        return " AND ".join([_is_paired(lists), *in_range])
+
 
 RAW = RawFormat()
 PROCESSED = ProcessedFormat()
@@ -203,5 +219,9 @@ def _is_one_value(parsed: str) -> str:
     return f"({parsed}.error IS NULL AND map_keys({parsed}.parts) <=> {fields})"
 
 
+def _is_paired(lists: str) -> str:
+    return f"size({lists}.labels) > 0 AND size({lists}.items) = size({lists}.labels)"
+
+
 def _body(parsed: str) -> str:
     return f"{parsed}.parts['{_BEFORE}']"

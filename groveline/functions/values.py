@@ -10,9 +10,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from groveline.schema import CLASSES, DEFAULT_SEED, FEATURES
+from groveline.schema import CLASSES, FEATURES
 
-WHOLE_NUMBER_LIMIT = 1e9
+WHOLE_NUMBER_LIMIT = 1_000_000_000
 
 
 def quoted(name: str) -> str:
@@ -47,12 +47,17 @@ def finite_sql(expression: str) -> str:
 
 def is_whole_sql(number: str) -> str:
     """Whether the number has no fraction and is small enough for a label. Never null."""
-    return f"coalesce(abs({number}) < {WHOLE_NUMBER_LIMIT}D AND {number} = rint({number}), false)"
+    return f"coalesce(abs({number}) < {WHOLE_NUMBER_LIMIT} AND {number} = rint({number}), false)"
 
 
 def is_class(label: str) -> Column:
     """Whether the named column holds one of the known classes. Never null."""
-    return F.col(label).isNotNull() & F.col(label).between(CLASSES[0], CLASSES[-1])
+    return F.expr(f"{label} IS NOT NULL AND {label} >= {CLASSES[0]} AND {label} <= {CLASSES[-1]}")
+
+
+def raw_vector(features: Sequence[str] = FEATURES) -> Column:
+    """The named columns as one array of doubles, values unchanged."""
+    return array_of(f"double({quoted(name)})" for name in features)
 
 
 def feature_vector(features: Sequence[str] = FEATURES) -> Column:
@@ -60,9 +65,9 @@ def feature_vector(features: Sequence[str] = FEATURES) -> Column:
     return array_of(finite_sql(f"double({quoted(name)})") for name in features)
 
 
-def random_key(row_id: str, seed: int = DEFAULT_SEED) -> Column:
+def random_key_sql(row_id: str, seed: int) -> str:
     """A uniform 64-bit number that depends on seed and id only, never on partitioning.
 
     XXH64 permutes 64-bit integers, so different ids never share a key.
     """
-    return F.xxhash64(F.lit(seed), F.col(row_id).cast("bigint"))
+    return f"xxhash64({seed}, bigint({row_id}))"

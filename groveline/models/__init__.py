@@ -1,8 +1,8 @@
 """Classifiers: fitting them on Spark, storing them and applying them to columns."""
 
-import sys
-
 from pyspark import cloudpickle
 
-# The NumPy helpers of this package travel with their tasks: executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import groveline
+
+# The NumPy helpers travel with their tasks, so executors need no installed copy of the library.
+cloudpickle.register_pickle_by_value(groveline)

@@ -4,9 +4,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groveline.functions.values import is_class
+from groveline.functions.values import is_class, raw_vector
 from groveline.models.arrays import map_vectors
-from groveline.operators.scaling import Scaler
+from groveline.operators.scaling import Scaler, feature_values
 from groveline.schema import LABEL
 
 CENTRE_SCHEMA = f"{LABEL} BIGINT, feature_no INT, centre DOUBLE"
@@ -14,9 +14,14 @@ CENTRE_SCHEMA = f"{LABEL} BIGINT, feature_no INT, centre DOUBLE"
 
 def class_centres(cells: DataFrame, scaler: Scaler) -> DataFrame:
     """The mean standardised value per known class and feature, a missing value counting as 0."""
-    values = F.posexplode(scaler.vector(fill_missing=True)).alias("feature_no", "value")
-    long_form = cells.where(is_class(LABEL)).select(LABEL, values)
-    return long_form.groupBy(LABEL, "feature_no").agg(F.avg("value").alias("centre"))
+    sums = (
+        feature_values(cells.where(is_class(LABEL)), scaler.features, by=[LABEL])
+        .groupBy(LABEL, "feature_no")
+        .agg(F.avg("value").alias("class_mean"), F.expr("count(value) / count(*) AS present"))
+    )
+    statistics = cells.sparkSession.createDataFrame(scaler.statistics)
+    centre = "coalesce(present * (class_mean - mean_value) / scale_value, 0) AS centre"
+    return sums.join(statistics, "feature_no").selectExpr(LABEL, "feature_no", centre)
 
 
 def nearest_centre(rows: DataFrame, scaler: Scaler, centres: DataFrame) -> DataFrame:
@@ -25,12 +30,12 @@ def nearest_centre(rows: DataFrame, scaler: Scaler, centres: DataFrame) -> DataF
     labels, points = table.index.tolist(), table.to_numpy()
 
     def distances_to_centres(matrix: np.ndarray) -> np.ndarray:
-        distances = [np.linalg.norm(matrix - point, axis=1) for point in points]
-        return np.reshape(distances, (len(points), len(matrix))).T
+        samples = np.nan_to_num(scaler.transform(matrix))
+        squares = [np.einsum("sf,sf->s", gap, gap) for gap in (samples - point for point in points)]
+        return np.sqrt(squares).reshape(len(points), len(matrix)).T
 
-    measured = rows.withColumn(
-        "distances", map_vectors(scaler.vector(fill_missing=True), distances_to_centres)
-    )
+    distances = map_vectors(raw_vector(scaler.features), distances_to_centres)
+    measured = rows.withColumn("distances", distances)
     nearest = F.array_min("distances")
     place = F.array_position("distances", nearest).cast("int") - 1
     y_pred = F.get(F.lit(labels).cast("array<bigint>"), place)

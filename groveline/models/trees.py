@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groveline.models.arrays import classify_lists, map_vectors, to_matrix, to_vectors
+from groveline.operators.scaling import Scaler
 from groveline.schema import CLASSES, TREE_SCHEMA
 
 MODEL_BROADCAST_LIMIT_BYTES = 256 << 20
@@ -79,10 +80,14 @@ class Ensemble:
 
 
 class TreeModel:
-    """An ensemble that executors can reach, piece by piece, and the columns it computes."""
+    """An ensemble that executors can reach, piece by piece, and the columns it computes.
 
-    def __init__(self, pieces: Callable[[], Iterable[Ensemble]]):
+    It takes standardised vectors, unless it has been put ``behind`` a scaler.
+    """
+
+    def __init__(self, pieces: Callable[[], Iterable[Ensemble]], scaler: Scaler | None = None):
         self._pieces = pieces
+        self._scaler = scaler
 
     @classmethod
     def of(cls, spark: SparkSession, ensemble: Ensemble) -> Self:
@@ -101,26 +106,14 @@ class TreeModel:
             return cls.of(spark, Ensemble.from_arrow(trees.toArrow()))
         return cls(lambda: _stream_pieces(path))
 
-    @classmethod
-    def first_trees(cls, trees: DataFrame, n_trees: int) -> Self:
-        """The model as it stood after that many rounds of boosting."""
-        first = trees.orderBy("tree_id").limit(n_trees)
-        return cls.of(trees.sparkSession, Ensemble.from_arrow(first.toArrow()))
+    def behind(self, scaler: Scaler) -> Self:
+        """The same model for raw vectors, which it standardises itself."""
+        return type(self)(self._pieces, scaler)
 
     def scores(self, vector: Column) -> Column:
-        """The score of every class for a standardised vector."""
+        """The score of every class for a vector."""
         return map_vectors(vector, self._score_matrix)
 
-    def staged_scores(self, vector: Column, stages: Sequence[int]) -> Column:
-        """The scores after each of the rising tree counts, end to end in one array."""
-
-        def score_in_stages(matrix: np.ndarray) -> np.ndarray:
-            (ensemble,) = self._pieces()
-            gains = [ensemble[start:end].scores(matrix) for start, end in pairwise((0, *stages))]
-            return np.hstack(np.cumsum(gains, axis=0))
-
-        return map_vectors(vector, score_in_stages)
-
     def predict_lists(self, vectors: Column) -> Column:
         """The best class for each vector of a list, the lowest one on ties."""
 
@@ -130,7 +123,21 @@ class TreeModel:
         return classify_lists(vectors, lambda: predict)
 
     def _score_matrix(self, matrix: np.ndarray) -> np.ndarray:
-        return sum(piece.scores(matrix) for piece in self._pieces())
+        standardised = self._scaler.transform(matrix) if self._scaler else matrix
+        return sum(piece.scores(standardised) for piece in self._pieces())
+
+
+def staged_scores(vector: Column, trees: DataFrame, tree_counts: Sequence[int]) -> Column:
+    """The scores from only the first so many trees, for rising counts, end to end in one array."""
+    first = trees.orderBy("tree_id").limit(tree_counts[-1])
+    shared = trees.sparkSession.sparkContext.broadcast(vars(Ensemble.from_arrow(first.toArrow())))
+
+    def score_in_stages(matrix: np.ndarray) -> np.ndarray:
+        ensemble = Ensemble(**shared.value)
+        gains = [ensemble[start:end].scores(matrix) for start, end in pairwise((0, *tree_counts))]
+        return np.hstack(np.cumsum(gains, axis=0))
+
+    return map_vectors(vector, score_in_stages)
 
 
 def _stream_pieces(path: str) -> Iterable[Ensemble]:

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from groveline.functions.values import array_of
+from groveline.functions.values import quoted
 from groveline.session import shuffle_width
 
-SLICES_PER_TASK = 16
-MAX_SLICES = 1 << 17
+DRAWS_PER_SLICE = 32
+MAX_DRAWS = 1 << 18
 
 
 def number_rows(
@@ -42,7 +42,8 @@ def running_sums(
     """
     totals = totals or {}
     cell = [*group, "_slice"]
-    sliced = rows.withColumns({"_slice": _slice_no(rows, order, group), "_is_row": F.lit(True)})
+    n_slices = shuffle_width(rows.sparkSession)
+    sliced = _with_slice(rows, order, group, n_slices).withColumn("_is_row", F.lit(True))
 
     in_group = f"PARTITION BY {', '.join(group)}" if group else ""
     earlier_slices = f"{in_group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -59,37 +60,49 @@ def running_sums(
         f"PARTITION BY {', '.join(cell)} ORDER BY _is_row, {', '.join(order)} "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
     )
-    summed = sliced.unionByName(carried, allowMissingColumns=True).selectExpr(
+    together = sliced.unionByName(carried, allowMissingColumns=True)
+    summed = together.repartitionById(n_slices, "_slice").selectExpr(
         "_is_row",
-        *(f"sum({n}) OVER ({so_far}) AS {n}" if n in columns else f"`{n}`" for n in rows.columns),
+        *(f"sum({n}) OVER ({so_far}) AS {n}" if n in columns else quoted(n) for n in rows.columns),
         *(f"first({name}) OVER ({so_far}) AS {name}" for name in totals),
     )
     return summed.where("_is_row").drop("_is_row")
 
 
-def _slice_no(rows: DataFrame, order: Sequence[str], group: Sequence[str]) -> Column:
-    """A number that never falls along a group's order and that few rows share.
+def _with_slice(
+    rows: DataFrame, order: Sequence[str], group: Sequence[str], n_slices: int
+) -> DataFrame:
+    """Add ``_slice``, which never falls along a group's order: the cut points up to the row."""
+    parts = [f"xxhash64({', '.join(group)}) AS _group", *order] if group else order
+    keyed = rows.select(
+        "*",
+        F.expr(f"struct({', '.join(parts)})").alias("_key"),
+        _cut_points(rows.selectExpr(*parts), n_slices).alias("_cuts"),
+    )
+    # A binary search, unrolled so that it compiles to plain comparisons.
+    count, steps = "0", []
+    for bit in reversed(range((n_slices - 1).bit_length())):
+        raised = f"{count} + {1 << bit}"
+        steps.append(f"if(get(_cuts, {raised} - 1) <= _key, {raised}, {count}) AS _step_{bit}")
+        count = f"_step_{bit}"
+    kept = (quoted(name) for name in rows.columns)
+    return keyed.selectExpr("*", *steps).selectExpr(*kept, f"{count} AS _slice")
+
 
-    It counts the cut points at or below the row, by binary search. The cut points are the keys
-    of randomly drawn rows, so they follow the data through hot groups, ties and gaps.
+def _cut_points(keys: DataFrame, n_slices: int) -> Column:
+    """A constant, sorted array of keys that cut the rows into slices of similar size.
+
+    They are quantiles of randomly drawn rows, so they follow hot groups, ties and gaps.
     """
-    parts = [F.xxhash64(*group).alias("_group")] if group else []
-    parts += [F.col(name) for name in order]
-    keys = rows.select(*parts)
-    n_cuts = min(SLICES_PER_TASK * shuffle_width(rows.sparkSession), MAX_SLICES) - 1
-    lot = F.xxhash64(*keys.columns)
+    n_draws = min(DRAWS_PER_SLICE * n_slices, MAX_DRAWS)
+    lot = f"xxhash64({', '.join(keys.columns)})"
     drawn = (
-        keys.groupBy(F.pmod(lot, F.lit(n_cuts)))
-        .agg(*(F.min_by(name, lot).alias(name) for name in keys.columns))
-        .select(F.to_json(F.struct(*keys.columns)))
-        .collect()
+        keys.groupBy(F.expr(f"pmod({lot}, {n_draws})"))
+        .agg(*(F.expr(f"min_by({name}, {lot}) AS {name}") for name in keys.columns))
+        .selectExpr(*keys.columns, f"to_json(struct({', '.join(keys.columns)})) AS _json")
+        .toArrow()
+        .sort_by([(name, "ascending") for name in keys.columns])["_json"]
+        .to_pylist()
     )
-    as_json = F.lit(f"[{','.join(row[0] for row in drawn)}]")
-    cuts = F.sort_array(F.from_json(as_json, ArrayType(keys.schema)))
-    key = F.struct(*parts)
-
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, count + stride - 1) <= key, count + stride).otherwise(count)
-
-    strides = array_of(str(1 << bit) for bit in reversed(range(n_cuts.bit_length())))
-    return F.aggregate(strides, F.lit(0), advance)
+    cuts = [drawn[len(drawn) * number // n_slices] for number in range(1, n_slices) if drawn]
+    return F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(keys.schema)))

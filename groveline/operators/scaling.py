@@ -1,14 +1,14 @@
 """The standard scaler: per-feature statistics that can be merged, stored and applied."""
 
-from __future__ import annotations
-
 from collections.abc import Sequence
+from typing import Self
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from groveline.functions.values import array_of, finite, finite_sql, quoted, text_array
+from groveline.functions.values import array_of, finite, finite_sql, quoted, raw_vector, text_array
 from groveline.schema import FEATURES
 
 STATISTICS_SCHEMA = (
@@ -22,7 +22,7 @@ def feature_values(rows: DataFrame, features: Sequence[str], by: Sequence[str] =
 
     Without ``by``, every feature gets one more null, so that an empty table lists them all too.
     """
-    vectors = rows.select(*by, array_of(f"double({quoted(n)})" for n in features).alias("vector"))
+    vectors = rows.select(*by, raw_vector(features).alias("vector"))
     if not by:
         blank = F.array_repeat(F.lit(None).cast("double"), len(features))
         vectors = vectors.union(rows.sparkSession.range(0, 1, numPartitions=1).select(blank))
@@ -30,22 +30,31 @@ def feature_values(rows: DataFrame, features: Sequence[str], by: Sequence[str] =
     return values.withColumn("value", finite(F.col("value")))
 
 
+def moments(value: str) -> list[Column]:
+    """Aggregates of a column: count, mean, population variance and extremes.
+
+    Most values are the zeros of one-hot flags. Those are only counted, and folded in at the end.
+    """
+    others = f"if({value} = 0, NULL, {value})"
+    share = f"try_divide(count({others}), count({value}))"
+    a_zero = f"if(count({others}) < count({value}), 0D, NULL)"
+    variance = f"{share} * (var_pop({others}) + (1 - {share}) * pow(avg({others}), 2))"
+    return [
+        F.expr(f"count({value}) AS n_values"),
+        F.expr(f"coalesce({share} * avg({others}), {a_zero}) AS mean_value"),
+        F.expr(f"coalesce({variance}, {a_zero}) AS variance"),
+        F.expr(f"least(min({others}), {a_zero}) AS min_value"),
+        F.expr(f"greatest(max({others}), {a_zero}) AS max_value"),
+    ]
+
+
 def feature_statistics(
     rows: DataFrame, features: Sequence[str] = FEATURES, by: Sequence[str] = ()
 ) -> DataFrame:
     """``STATISTICS_SCHEMA`` per feature and group, over the values that are not missing."""
-    moments = (
-        feature_values(rows, features, by)
-        .groupBy(*by, "feature_no")
-        .agg(
-            F.count("value").alias("n_values"),
-            F.avg("value").alias("mean_value"),
-            F.var_pop("value").alias("variance"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
-    )
-    return _with_scale(moments.withColumn("feature", text_array(features)[F.col("feature_no")]), by)
+    per_feature = feature_values(rows, features, by).groupBy(*by, "feature_no")
+    name = text_array(features)[F.col("feature_no")].alias("feature")
+    return _with_scale(per_feature.agg(name, *moments("value")), by)
 
 
 def merge_statistics(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -55,7 +64,7 @@ def merge_statistics(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     same_feature = Window.partitionBy(*keys)
     joint_mean = F.try_divide(F.sum(n * mean).over(same_feature), F.sum(n).over(same_feature))
     squares = n * (F.col("variance") + (mean - F.col("joint_mean")) ** 2)
-    moments = (
+    merged = (
         parts.withColumn("joint_mean", joint_mean)
         .groupBy(*keys)
         .agg(
@@ -66,12 +75,12 @@ def merge_statistics(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.max("max_value").alias("max_value"),
         )
     )
-    return _with_scale(moments, by)
+    return _with_scale(merged, by)
 
 
-def _with_scale(moments: DataFrame, by: Sequence[str]) -> DataFrame:
+def _with_scale(summary: DataFrame, by: Sequence[str]) -> DataFrame:
     # Constant features are told by their extremes, which rounding cannot disturb.
-    return moments.selectExpr(
+    return summary.selectExpr(
         *by,
         "feature_no",
         "feature",
@@ -94,14 +103,16 @@ class Scaler:
     def __init__(self, statistics: pa.Table):
         self.statistics = statistics.sort_by("feature_no")
         self.features = tuple(self.statistics["feature"].to_pylist())
+        self.means = self.statistics["mean_value"].to_numpy()
+        self.scales = self.statistics["scale_value"].to_numpy()
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> Scaler:
+    def fit(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> Self:
         """Fit on the named columns, in one pass."""
         return cls(feature_statistics(rows, features).toArrow())
 
     @classmethod
-    def read(cls, spark: SparkSession, path: str) -> Scaler:
+    def read(cls, spark: SparkSession, path: str) -> Self:
         """Read a Parquet table of statistics."""
         return cls(spark.read.schema(STATISTICS_SCHEMA).parquet(path).toArrow())
 
@@ -119,12 +130,14 @@ class Scaler:
         terms = self._terms([f"vector[{position}]" for position in range(len(self.features))])
         return F.expr(f"transform({quoted(column)}, vector -> array({', '.join(terms)}))")
 
+    def transform(self, matrix: np.ndarray) -> np.ndarray:
+        """The same arithmetic for tasks that hold raw vectors in NumPy, with NaN for null."""
+        return (matrix - self.means) / self.scales
+
     def _terms(self, values: Sequence[str]) -> list[str]:
-        means = self.statistics["mean_value"].to_pylist()
-        scales = self.statistics["scale_value"].to_pylist()
         return [
             "double(NULL)"
-            if mean is None
-            else f"({finite_sql(value)} - double('{mean!r}')) / double('{scale!r}')"
-            for value, mean, scale in zip(values, means, scales, strict=True)
+            if np.isnan(mean)
+            else f"({finite_sql(value)} - double('{mean}')) / double('{scale}')"
+            for value, mean, scale in zip(values, self.means, self.scales, strict=True)
         ]

@@ -42,6 +42,7 @@ FEATURE_SCHEMA = ", ".join(f"{name} {'DOUBLE' if name in MEASURES else 'INT'}" f
 DELIVERY_SCHEMA = (
     "partition_no INT, msg_offset BIGINT, msg_key STRING, sent_at TIMESTAMP_NTZ, payload BINARY"
 )
+HEADERS_TYPE = "MAP<STRING, STRING>"
 TREE_SCHEMA = (
     "tree_id BIGINT, split_features ARRAY<INT>, split_borders ARRAY<DOUBLE>, "
     "leaf_values ARRAY<DOUBLE>"

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groveline.operators.ordering import number_rows
-from groveline.schema import DELIVERY_SCHEMA, TOPIC_PARTITIONS
+from groveline.schema import DELIVERY_SCHEMA, HEADERS_TYPE, TOPIC_PARTITIONS
 from groveline.session import shuffle_width, tune
 from groveline.sources.storage import Folder
 
-ENVELOPE_SCHEMA = f"{DELIVERY_SCHEMA}, headers MAP<STRING, STRING>"
+ENVELOPE_SCHEMA = f"{DELIVERY_SCHEMA}, headers {HEADERS_TYPE}"
 ENVELOPE = ("partition_no", "msg_offset", "msg_key", "sent_at", "payload", "headers")
 
 # Up to this many keys, a publication is numbered without shuffling its payloads.
@@ -185,7 +185,7 @@ class KafkaTopic(Topic):
         # Kafka allows a header to be repeated, and a map doesn't: the first one counts.
         headers = "filter(headers, (entry, at) -> array_position(headers.key, entry.key) = at + 1)"
         records = reader.format("kafka").options(**options).load()
-        as_map = F.expr(f"CAST(map_from_entries({headers}) AS MAP<STRING, STRING>)")
+        as_map = F.expr(f"CAST(map_from_entries({headers}) AS {HEADERS_TYPE})")
         return records.withColumn("headers", as_map).select(
             F.expr("coalesce(try_cast(headers.partition_no AS INT), partition) AS partition_no"),
             F.expr("coalesce(try_cast(headers.msg_offset AS BIGINT), `offset`) AS msg_offset"),

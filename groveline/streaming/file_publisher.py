@@ -3,10 +3,9 @@
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from groveline.operators.batching import assign_batches, pack_batches
+from groveline.operators.batching import pack_batches
 from groveline.operators.csv_parsing import (
     REJECTED_LINE_SCHEMA,
     parse_lines,
@@ -48,11 +47,10 @@ class _FilePublisher(Consumer):
 
     def _publish(self, arrived: DataFrame, step: int) -> None:
         parsed = cut_lineage(parse_lines(self._numbered(arrived)))
-        batched = assign_batches(typed_rows(parsed), "file_name", ["line_no"])
-        batches = pack_batches(batched, F.col("file_name"), "line_no")
+        rows = typed_rows(parsed).withColumnRenamed("file_name", "msg_key")
         run_together(
             arrived.sparkSession,
-            lambda: self.target.publish(batches, self.step_name(step)),
+            lambda: self.target.publish(pack_batches(rows, "line_no"), self.step_name(step)),
             lambda: self.quarantine.append(rejected_lines(parsed).hint("rebalance"), step),
         )
 
