@@ -18,6 +18,11 @@ class MessageClassifier(Protocol):
         """A class for each standardised vector of a list; null for a null list."""
 
 
+def slices(length: int, size: int) -> list[slice]:
+    """Consecutive slices of the given size that cover the length."""
+    return [slice(start, start + size) for start in range(0, length, size)]
+
+
 def to_matrix(vectors: pa.Array) -> np.ndarray:
     """Equally long vectors as the rows of a matrix, with NaN for every missing value."""
     values = vectors.flatten().to_numpy(zero_copy_only=False)

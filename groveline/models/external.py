@@ -10,7 +10,7 @@ from pathlib import PurePosixPath
 import numpy as np
 from pyspark.sql import Column, SparkSession
 
-from groveline.models.arrays import MatrixFunction, classify_lists
+from groveline.models.arrays import MatrixFunction, classify_lists, slices
 from groveline.models.trees import MODEL_BROADCAST_LIMIT_BYTES
 from groveline.schema import CLASSES
 
@@ -75,8 +75,8 @@ class ExternalModel:
         run = self._open(self._content())
 
         def predict(matrix: np.ndarray) -> np.ndarray:
-            calls = np.split(matrix, range(_SAMPLES_PER_CALL, len(matrix), _SAMPLES_PER_CALL))
-            output = np.concatenate([run(part) for part in calls]).reshape(len(matrix), -1)
+            outputs = [run(matrix[rows]) for rows in slices(len(matrix), _SAMPLES_PER_CALL)]
+            output = np.concatenate(outputs).reshape(len(matrix), -1)
             if output.shape[1] not in (1, len(CLASSES)):
                 raise ValueError(f"the model gives {output.shape[1]} values per sample")
             return output[:, 0] if output.shape[1] == 1 else np.take(CLASSES, output.argmax(axis=1))

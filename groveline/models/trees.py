@@ -15,14 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groveline.models.arrays import classify_lists, map_vectors, to_matrix, to_vectors
+from groveline.models.arrays import classify_lists, map_vectors, slices, to_matrix, to_vectors
 from groveline.operators.scaling import Scaler
 from groveline.schema import CLASSES, TREE_SCHEMA
 
 MODEL_BROADCAST_LIMIT_BYTES = 256 << 20
 
-# Samples are scored in blocks whose running scores stay in the processor's cache.
-_BLOCK_ROWS = 4096
+# Samples and trees meet in blocks whose leaves and scores stay in the processor's cache.
+_BLOCK_ROWS = 2500
+_BLOCK_TREES = 64
 _TREES_PER_PIECE = 1000
 
 
@@ -66,16 +67,20 @@ class Ensemble:
         return type(self)(self.positions[trees], self.borders[trees], self.values[trees])
 
     def scores(self, matrix: np.ndarray) -> np.ndarray:
-        """Each sample's score per class, summed in tree order."""
+        """Each sample's score per class, summed in tree order.
+
+        Trees share most of their tests, so each distinct test is evaluated once.
+        """
+        all_tests = np.rec.fromarrays([self.positions, self.borders], names="position, border")
+        tests, test_nos = np.unique(all_tests, return_inverse=True)
         scores = np.zeros((len(matrix), len(CLASSES)))
-        depth = self.positions.shape[1]
-        bits = (1 << np.arange(depth)).astype(np.min_scalar_type((1 << depth) - 1))[:, None]
-        for start in range(0, len(matrix), _BLOCK_ROWS):
-            columns = np.ascontiguousarray(matrix[start : start + _BLOCK_ROWS].T)
-            block = scores[start : start + _BLOCK_ROWS]
-            for positions, borders, values in zip(self.positions, self.borders, self.values):
-                holds = columns[positions] > borders[:, None]
-                block += values.take((holds * bits).sum(axis=0, dtype=bits.dtype), axis=0)
+        for rows in slices(len(matrix), _BLOCK_ROWS):
+            columns = np.ascontiguousarray(matrix[rows].T)
+            holds = columns[tests["position"]] > tests["border"][:, None]
+            block = scores[rows]
+            for trees in slices(len(self), _BLOCK_TREES):
+                for values, leaves in zip(self.values[trees], _leaves(holds, test_nos[trees])):
+                    block += values.take(leaves, axis=0)
         return scores
 
 
@@ -140,6 +145,16 @@ def staged_scores(vector: Column, trees: DataFrame, tree_counts: Sequence[int])
     return map_vectors(vector, score_in_stages)
 
 
+def _leaves(holds: np.ndarray, test_nos: np.ndarray) -> np.ndarray:
+    """The leaf per tree and sample, from the outcome per test and sample and each tree's tests."""
+    n_trees, depth = test_nos.shape
+    leaves = np.zeros((n_trees, holds.shape[1]), np.min_scalar_type((1 << depth) - 1))
+    for level in reversed(range(depth)):
+        leaves += leaves
+        leaves += holds[test_nos[:, level]].view(np.uint8)
+    return leaves
+
+
 def _stream_pieces(path: str) -> Iterable[Ensemble]:
     from pyarrow import dataset
 
