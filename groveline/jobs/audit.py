@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groveline.functions.payloads import WELL_FORMED
-from groveline.operators.traffic import topic_outcomes
+from groveline.operators.traffic import OUTCOME_COUNT_SCHEMA, count_outcomes, topic_outcomes
 from groveline.schema import MESSAGE_ID
 from groveline.session import run_together
 from groveline.sources.outputs import SnapshotTable
@@ -16,7 +16,6 @@ SET_ASIDE_SCHEMA = (
     "topic STRING, partition_no INT, msg_offset BIGINT, msg_key STRING, reason STRING, "
     "payload_bytes BIGINT, n_deliveries BIGINT, payload BINARY"
 )
-COUNT_SCHEMA = "topic STRING, status STRING, n_messages BIGINT"
 
 
 class TopicAudit:
@@ -25,12 +24,11 @@ class TopicAudit:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.set_aside = SnapshotTable(spark, f"{path}/set_aside", SET_ASIDE_SCHEMA)
-        self.counts = SnapshotTable(spark, f"{path}/counts", COUNT_SCHEMA)
+        self.counts = SnapshotTable(spark, f"{path}/counts", OUTCOME_COUNT_SCHEMA)
 
     def run(self, topics: Mapping[str, DataFrame]) -> None:
         """Check the deliveries of the named topics, replacing the findings of an earlier run."""
         outcomes = cut_lineage(topic_outcomes(topics))
-        counts = outcomes.groupBy("topic", "status").agg(F.count("*").alias("n_messages"))
         unusable = outcomes.where(F.col("status") != WELL_FORMED).selectExpr(
             "topic",
             *MESSAGE_ID,
@@ -43,5 +41,5 @@ class TopicAudit:
         run_together(
             self.spark,
             lambda: self.set_aside.replace(unusable.hint("rebalance")),
-            lambda: self.counts.replace(counts),
+            lambda: self.counts.replace(count_outcomes(outcomes)),
         )

@@ -1,10 +1,15 @@
-"""Scoring a table offline."""
+"""Scoring offline: a table of rows, or the recorded history of the raw topic."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from groveline.functions.payloads import RawFormat
 from groveline.models.evaluation import predict_rows
 from groveline.models.store import load_trees
+from groveline.models.trees import TreeModel
+from groveline.operators.messages import decode, once, well_formed
 from groveline.operators.scaling import Scaler
+from groveline.schema import MESSAGE_ID
 from groveline.sources.outputs import SnapshotTable
 
 
@@ -18,3 +23,13 @@ def score_table(rows: DataFrame, scaler: Scaler, model_path: str, output: str) -
     table = SnapshotTable(spark, output, predictions.schema)
     table.upsert(predictions, ["row_id"])
     return table.read()
+
+
+def score_history(deliveries: DataFrame, scaler: Scaler, model: TreeModel) -> DataFrame:
+    """The results that the live stages would give for recorded raw messages, in one batch job.
+
+    Redeliveries are dropped after scoring, so the only shuffle carries labels, not features.
+    """
+    messages = well_formed(decode(deliveries, RawFormat(scaler.features)))
+    y_pred = model.behind(scaler).predict_lists(F.col("features")).alias("y_pred")
+    return once(messages.select(*MESSAGE_ID, "msg_key", y_pred, "y_true"))

@@ -23,6 +23,12 @@ def decode(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
     return messages.select("*", F.inline(F.array(message_format.decode("payload"))))
 
 
+def contents(deliveries: DataFrame, message_format: MessageFormat) -> DataFrame:
+    """Id, key and the two lists of every delivery. Nothing is dropped, so repeats would show."""
+    decoded = decode(deliveries, message_format)
+    return decoded.select(*MESSAGE_ID, "msg_key", message_format.items, "y_true")
+
+
 def well_formed(decoded: DataFrame) -> DataFrame:
     """The decoded messages that a stage can use."""
     return decoded.where(F.col("status") == WELL_FORMED).drop("status")
@@ -47,7 +53,8 @@ def samples(messages: DataFrame, message_format: MessageFormat, *keep: str) -> D
 def unpack_vectors(deliveries: DataFrame, message_format: MessageFormat) -> DataFrame:
     """A topic of feature vectors as one row per sample, with null for missing values."""
     name = message_format.items
-    rows = samples(usable_messages(deliveries, message_format), message_format, *MESSAGE_ID, "msg_key")
+    messages = usable_messages(deliveries, message_format)
+    rows = samples(messages, message_format, *MESSAGE_ID, "msg_key")
     positions = range(len(message_format.features))
     vector = array_of(finite_sql(f"{name}[{position}]") for position in positions)
     return rows.select(*MESSAGE_ID, "row_idx", "msg_key", vector.alias(name), "y_true")

@@ -96,6 +96,12 @@ def confusion_cells(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return add_pairs(known.union(blanks), by)
 
 
+def named_confusion(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """``confusion_cells`` over all pairs, with the names of both classes."""
+    cells = with_pair_names(confusion_cells(pairs), classes)
+    return cells.select("y_true", "y_pred", "true_name", "pred_name", "n_samples")
+
+
 def confusion_grid(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """The matrix with a named row per true class and a column per predicted class."""
     columns = [F.expr(f"sum(if(y_pred = {c}, n_samples, 0)) AS pred_{c}") for c in CLASSES]

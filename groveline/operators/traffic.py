@@ -16,6 +16,9 @@ from groveline.sources.storage import cut_lineage
 
 PARTITION = ("topic", "partition_no")
 GROUP_PARTITION = ("group_name", *PARTITION)
+OUTCOME_COUNT_SCHEMA = (
+    "topic STRING, status STRING, n_messages BIGINT, n_deliveries BIGINT, n_samples BIGINT"
+)
 
 
 def across_topics(topics: Mapping[str, DataFrame]) -> DataFrame:
@@ -43,6 +46,15 @@ def topic_outcomes(topics: Mapping[str, DataFrame]) -> DataFrame:
     return judged.groupBy(*judged.columns).agg(F.count("*").alias("n_deliveries"))
 
 
+def count_outcomes(outcomes: DataFrame) -> DataFrame:
+    """``OUTCOME_COUNT_SCHEMA`` per topic and status."""
+    return outcomes.groupBy("topic", "status").agg(
+        F.count("*").alias("n_messages"),
+        F.sum("n_deliveries").alias("n_deliveries"),
+        F.zeroifnull(F.sum("n_samples")).alias("n_samples"),
+    )
+
+
 def strict_stops(outcomes: DataFrame) -> DataFrame:
     """Per topic and partition, the first faulty message, what passes and what waits behind it."""
     outcomes = cut_lineage(outcomes.select(*PARTITION, "msg_offset", "status", "n_samples"))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groveline.functions.values import feature_vector
 from groveline.jobs.exports import export_feeds
-from groveline.jobs.ingest import LINE_ID, CsvIngest
+from groveline.jobs.ingest import CsvIngest
 from groveline.operators import csv_parsing
 from groveline.operators.batching import trace_batches
-from groveline.schema import LABEL, RAW_TOPIC
+from groveline.schema import LABEL, LINE_ID, RAW_TOPIC
 from groveline.sources.storage import scratch_path
 from groveline.sources.tables import read_table, table_path
 from groveline.sources.topics import FolderTopic

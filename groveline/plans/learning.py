@@ -1,11 +1,11 @@
 """Training, comparing and applying classifiers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groveline.functions.values import is_class
 from groveline.jobs import training
-from groveline.jobs.scoring import score_table
+from groveline.jobs.scoring import score_history, score_table
 from groveline.jobs.serving import deployed_model, replay_holdout
 from groveline.models import centroid, evaluation, selection
 from groveline.models.forest import Forest
@@ -83,15 +83,29 @@ def batch_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backfill_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scale and score the raw topic's whole history in one batch job, as after a model change."""
+    history = read_table(spark, data_dir, "raw_messages")
+    return score_history(history, *deployed_model(spark, data_dir))
+
+
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model's accuracy on all feed rows that have a label."""
-    labelled = read_table(spark, data_dir, "feed_rows").where(F.col(LABEL).isNotNull())
-    return metrics.accuracy(evaluation.predict_rows(labelled, *deployed_model(spark, data_dir)))
+    return metrics.accuracy(_scored_feed(spark, data_dir, F.col(LABEL).isNotNull()))
+
+
+def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deployed model's precision, recall, F1 and support on the feed rows with a label."""
+    predictions = _scored_feed(spark, data_dir, F.col(LABEL).isNotNull())
+    return metrics.classification_report(metrics.count_pairs(predictions))
 
 
 def misclassified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each kind of confusion, the ten feed rows that the deployed model gets most wrong."""
-    labelled = read_table(spark, data_dir, "feed_rows").where(is_class(LABEL))
-    predictions = evaluation.predict_rows(labelled, *deployed_model(spark, data_dir))
-    misses = evaluation.widest_misses(predictions)
+    misses = evaluation.widest_misses(_scored_feed(spark, data_dir, is_class(LABEL)))
     return misses.select("y_true", "y_pred", "place", "row_id", "producer_id", "margin")
+
+
+def _scored_feed(spark: SparkSession, data_dir: str, wanted: Column) -> DataFrame:
+    rows = read_table(spark, data_dir, "feed_rows").where(wanted)
+    return evaluation.predict_rows(rows, *deployed_model(spark, data_dir))

@@ -3,55 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from groveline.functions.payloads import PROCESSED, RESULT
-from groveline.jobs.serving import deployed_model, run_live_system
-from groveline.models.arrays import MessageClassifier
-from groveline.models.store import load_trees
-from groveline.operators.messages import decode, samples
+from groveline.jobs import serving
+from groveline.operators.messages import contents, decode, samples
 from groveline.operators.scaling import Scaler
 from groveline.schema import MESSAGE_ID, PROCESSED_TOPIC, RESULT_TOPIC
 from groveline.sources.storage import scratch_path
 from groveline.sources.tables import read_table, table_path
-from groveline.sources.topics import FolderTopic, Topic
+from groveline.sources.topics import FolderTopic
 from groveline.streaming import monitors
 from groveline.streaming.archive import TopicArchive
-from groveline.streaming.dashboard import Dashboard
 from groveline.streaming.producer_series import ProducerSeries
-from groveline.streaming.stages import FusedScoring, ScalingStage, ScoringStage
+from groveline.streaming.stages import FusedScoring
 from groveline.streaming.takeover import MetricsTakeover
 
 
 def scale_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scaling stage, and give every sample of the messages that it published."""
     folder = scratch_path(spark, "scaling")
-    scaler = Scaler.fit(read_table(spark, data_dir, "cover_cells"))
-    target = FolderTopic(spark, f"{folder}/{PROCESSED_TOPIC}")
-    ScalingStage(scaler, _recorded(spark, data_dir, "raw"), target, f"{folder}/stage").drain()
-    published = samples(decode(target.read(), PROCESSED), PROCESSED, *MESSAGE_ID, "msg_key")
+    source, target = table_path(data_dir, "raw_messages"), f"{folder}/{PROCESSED_TOPIC}"
+    stage = serving.scaling_stage(spark, data_dir, source, target, f"{folder}/stage").drain()
+    published = samples(decode(stage.target.read(), PROCESSED), PROCESSED, *MESSAGE_ID, "msg_key")
     return published.select(*MESSAGE_ID, "row_idx", "msg_key", "normalized_features", "y_true")
 
 
 def score_stream_job(
-    spark: SparkSession, data_dir: str, model: MessageClassifier | None = None
+    spark: SparkSession, data_dir: str, model_path: str | None = None
 ) -> DataFrame:
     """Run the scoring stage, by default with the deployed model, and give what it published."""
     folder = scratch_path(spark, "scoring")
-    source = _recorded(spark, data_dir, "processed")
-    target = FolderTopic(spark, f"{folder}/{RESULT_TOPIC}")
-    model = model or load_trees(spark, table_path(data_dir, "model_trees"))
-    ScoringStage(model, source, target, f"{folder}/stage").drain()
-    return published_results(target)
+    model_path = model_path or table_path(data_dir, "model_trees")
+    source, target = table_path(data_dir, "processed_messages"), f"{folder}/{RESULT_TOPIC}"
+    stage = serving.scoring_stage(spark, model_path, source, target, f"{folder}/stage").drain()
+    return contents(stage.target.read(), RESULT)
 
 
 def dashboard_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the metrics stage, and give every point of the dashboard's charts."""
     classes = read_table(spark, data_dir, "cover_classes")
-    source = _recorded(spark, data_dir, "result")
-    return Dashboard(source, classes, scratch_path(spark, "dashboard")).drain().chart_points()
+    source, folder = table_path(data_dir, "result_messages"), scratch_path(spark, "dashboard")
+    return serving.metrics_stage(spark, source, folder, classes).drain().chart_points()
 
 
 def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the feed through producers and all three stages, and give each batch's metrics."""
-    dashboard = run_live_system(spark, data_dir, scratch_path(spark, "live"))
+    dashboard = serving.run_live_system(spark, data_dir, scratch_path(spark, "live"))
     return dashboard.series.read().selectExpr(
         "msg_key", "batch_no", "n_samples AS n_rows", "n_correct", "accuracy", "f1_micro"
     )
@@ -59,9 +54,9 @@ def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fused_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale and score raw messages in one query, and count samples per pair of labels."""
+    scaler, model = serving.deployed_model(spark, data_dir)
     source = _recorded(spark, data_dir, "raw")
-    fused = FusedScoring(*deployed_model(spark, data_dir), source, scratch_path(spark, "fused"))
-    return fused.drain().pairs.read()
+    return FusedScoring(scaler, model, source, scratch_path(spark, "fused")).drain().pairs.read()
 
 
 def resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +75,14 @@ def stream_class_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.drain().current()
 
 
+def stream_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live confusion matrix of all producers together, zeros and class names included."""
+    classes = read_table(spark, data_dir, "cover_classes")
+    source = _recorded(spark, data_dir, "result")
+    monitor = monitors.ConfusionMatrix(source, classes, scratch_path(spark, "matrix"))
+    return monitor.drain().current()
+
+
 def stream_confusion_by_producer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live confusion matrix of every producer, zeros included."""
     source = _recorded(spark, data_dir, "result")
@@ -119,10 +122,5 @@ def stream_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.drain().read().selectExpr(*MESSAGE_ID, "msg_key", "sent_at", "sent_on", size)
 
 
-def published_results(topic: Topic) -> DataFrame:
-    """Every delivery in a result topic, decoded. Repeats would show, as none are dropped."""
-    return decode(topic.read(), RESULT).select(*MESSAGE_ID, "msg_key", "y_pred", "y_true")
-
-
 def _recorded(spark: SparkSession, data_dir: str, kind: str) -> FolderTopic:
     return FolderTopic(spark, table_path(data_dir, f"{kind}_messages"))

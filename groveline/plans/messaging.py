@@ -81,13 +81,18 @@ def unpack_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside every message of the three topics that a stage cannot use, with the reason."""
     audit = TopicAudit(spark, scratch_path(spark, "audit"))
-    audit.run(_histories(spark, data_dir, *TOPIC_TABLES))
+    audit.run(_histories(spark, data_dir))
     return audit.set_aside.read().drop("payload")
 
 
+def message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, deliveries and samples per topic and outcome: what the stages use and skip."""
+    return traffic.count_outcomes(traffic.topic_outcomes(_histories(spark, data_dir)))
+
+
 def strict_decode_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where stages in strict mode would stop in each partition, and what would wait there."""
-    topics = _histories(spark, data_dir, RAW_TOPIC, PROCESSED_TOPIC)
+    topics = _histories(spark, data_dir, (RAW_TOPIC, PROCESSED_TOPIC))
     return traffic.strict_stops(traffic.topic_outcomes(topics))
 
 
@@ -98,14 +103,16 @@ def resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How keys spread messages and bytes over the partitions of each topic."""
-    return traffic.partition_load(traffic.across_topics(_histories(spark, data_dir, *TOPIC_TABLES)))
+    return traffic.partition_load(traffic.across_topics(_histories(spark, data_dir)))
 
 
 def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each consumer group would resume, and how many messages wait for it."""
-    deliveries = traffic.across_topics(_histories(spark, data_dir, *TOPIC_TABLES))
+    deliveries = traffic.across_topics(_histories(spark, data_dir))
     return traffic.backlog(read_table(spark, data_dir, "group_commits"), deliveries)
 
 
-def _histories(spark: SparkSession, data_dir: str, *topics: str) -> dict[str, DataFrame]:
+def _histories(
+    spark: SparkSession, data_dir: str, topics: tuple[str, ...] = tuple(TOPIC_TABLES)
+) -> dict[str, DataFrame]:
     return {topic: read_table(spark, data_dir, TOPIC_TABLES[topic]) for topic in topics}

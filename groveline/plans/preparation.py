@@ -21,6 +21,13 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.select("row_id", LABEL, "split_name")
 
 
+def split_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the exact split gives each class per split, to see that rare ones suffice."""
+    per_split = (F.count_if(F.col("split_name") == s).alias(f"n_{s}") for s in splitting.SPLITS)
+    classes = stratified_split(spark, data_dir).groupBy(LABEL)
+    return classes.agg(F.count("*").alias("n_rows"), *per_split)
+
+
 def stratified_split_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """An 80/10/10 split by id alone, which stays put as the table grows."""
     split = splitting.split_by_hash(read_table(spark, data_dir, "cover_cells"))

@@ -20,6 +20,16 @@ FLAG_GROUPS = {
 }
 FEATURES = MEASURES + FLAG_GROUPS["area"] + FLAG_GROUPS["soil"]
 CLASSES = tuple(range(1, 8))
+# The names of classes 1 to 7 in the public forest cover type data, for data without a dictionary.
+CLASS_NAMES = (
+    "Spruce/Fir",
+    "Lodgepole Pine",
+    "Ponderosa Pine",
+    "Cottonwood/Willow",
+    "Aspen",
+    "Douglas-fir",
+    "Krummholz",
+)
 
 # The label's name in tables, and in CSV headers and JSON messages.
 LABEL = "cover_type"
@@ -35,6 +45,7 @@ RESULT_TOPIC = "ml_results"
 TOPIC_PARTITIONS = 3
 
 MESSAGE_ID = ("partition_no", "msg_offset")
+LINE_ID = ("file_name", "line_no")
 DEFAULT_BATCH_SIZE = 32
 DEFAULT_SEED = 42
 
@@ -49,7 +60,7 @@ TREE_SCHEMA = (
 )
 
 # Spark's CSV reader calls a first column without a header "_c0".
-_NOT_FEATURES = {"row_id", "producer_id", LABEL, WIRE_LABEL, "_c0", *INDEX_HEADERS}
+_NOT_FEATURES = {"row_id", "producer_id", *LINE_ID, LABEL, WIRE_LABEL, "_c0", *INDEX_HEADERS}
 
 
 def feature_columns(columns: Iterable[str]) -> tuple[str, ...]:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from groveline.functions.values import quoted
 from groveline.sources.storage import Folder
 
 # A long run keeps this many of its own versions for readers that are still at work on them.
@@ -114,7 +115,7 @@ class AppendTable:
         """Add the rows, unless that step has been stored already."""
         if not self.folder.has(f"step={step}"):
             with self.folder.creating(f"step={step}") as path:
-                rows.select(*StructType.fromDDL(self.schema).names).write.parquet(path)
+                rows.select(*map(quoted, StructType.fromDDL(self.schema).names)).write.parquet(path)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys are not stored yet, as a further step."""

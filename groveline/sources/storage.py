@@ -40,14 +40,25 @@ class Folder:
         if not self._fs.exists(self._at()):
             self._fs.mkdirs(self._at())
 
-    def watch(self, file_format: str, schema: str, max_files: int | None = None) -> DataFrame:
-        """A stream of all files here and below, now and later. The path may be one file, too."""
+    def watch(
+        self,
+        file_format: str,
+        schema: str,
+        max_files: int | None = None,
+        max_bytes: int | None = None,
+    ) -> DataFrame:
+        """A stream of all files here and below, now and later. The path may be one file, too.
+
+        A step takes whole files: up to ``max_files`` of them, or else up to ``max_bytes``.
+        """
         self.create()
         reader = self.spark.readStream.format(file_format).schema(schema)
         # By default, files that are a week older than the newest one would be skipped.
         reader.options(recursiveFileLookup=True, maxFileAge="36500d")
         if max_files:
             reader.option("maxFilesPerTrigger", max_files)
+        elif max_bytes:
+            reader.option("maxBytesPerTrigger", max_bytes)
         # The file source takes a single file only when a pattern names it.
         parent, slash, name = self.path.rpartition("/")
         is_file = self._fs.getFileStatus(self._at()).isFile()
@@ -135,3 +146,11 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_root(rows.sparkSession))
     return rows.checkpoint()
+
+
+def as_table(rows: DataFrame) -> DataFrame:
+    """Like ``cut_lineage``, but as Parquet, for rows of which many scans read a few columns."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

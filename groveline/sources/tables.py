@@ -1,8 +1,16 @@
 """The input tables of a data folder."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from groveline.schema import DELIVERY_SCHEMA, FEATURE_SCHEMA, TREE_SCHEMA
+from groveline.schema import (
+    CLASS_NAMES,
+    CLASSES,
+    DELIVERY_SCHEMA,
+    FEATURE_SCHEMA,
+    LABEL,
+    TREE_SCHEMA,
+)
 from groveline.session import tune
 
 TABLE_SCHEMAS = {
@@ -36,3 +44,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, infer: bool = Fals
     if not infer:
         reader = reader.schema(TABLE_SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
+
+
+def standard_classes(spark: SparkSession) -> DataFrame:
+    """``CLASS_NAMES`` in the form of the table ``cover_classes``."""
+    return spark.createDataFrame(pa.table({LABEL: CLASSES, "class_name": CLASS_NAMES}))

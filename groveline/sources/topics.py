@@ -23,6 +23,9 @@ ENVELOPE = ("partition_no", "msg_offset", "msg_key", "sent_at", "payload", "head
 
 # Up to this many keys, a publication is numbered without shuffling its payloads.
 MAX_BROADCAST_KEYS = 200_000
+# What a stream step takes by default, per task: stored bytes of a folder, messages of a broker.
+STEP_BYTES_PER_TASK = 64 << 20
+STEP_MESSAGES_PER_TASK = 50_000
 
 
 class OffsetLedger:
@@ -67,8 +70,12 @@ class Topic(ABC):
         """All deliveries so far."""
 
     @abstractmethod
-    def read_stream(self, max_per_step: int | None = None) -> DataFrame:
-        """Deliveries from the earliest on, with a limit on the messages per step."""
+    def read_stream(self, max_per_step: int | None = None, bounded: bool = True) -> DataFrame:
+        """Deliveries from the earliest on, with a limit on the messages per step.
+
+        Without one, a backlog is still taken in steps that fit the cluster, so that progress is
+        recorded on the way. Only if ``bounded`` is false does one step take all of it.
+        """
 
     @abstractmethod
     def send(self, messages: DataFrame, name: str) -> None:
@@ -120,9 +127,10 @@ class FolderTopic(Topic):
         reader = self.spark.read.schema(ENVELOPE_SCHEMA)
         return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
-    def read_stream(self, max_per_step: int | None = None) -> DataFrame:
-        max_files = max_per_step and max(max_per_step // self.messages_per_file, 1)
-        return self.folder.watch("parquet", ENVELOPE_SCHEMA, max_files)
+    def read_stream(self, max_per_step: int | None = None, bounded: bool = True) -> DataFrame:
+        max_files = max(max_per_step // self.messages_per_file, 1) if max_per_step else None
+        max_bytes = STEP_BYTES_PER_TASK * shuffle_width(self.spark) if bounded else None
+        return self.folder.watch("parquet", ENVELOPE_SCHEMA, max_files, max_bytes)
 
     def send(self, messages: DataFrame, name: str) -> None:
         if not self.folder.has(f"segment-{name}"):
@@ -159,7 +167,9 @@ class KafkaTopic(Topic):
     def read(self) -> DataFrame:
         return self._load(self.spark.read, {})
 
-    def read_stream(self, max_per_step: int | None = None) -> DataFrame:
+    def read_stream(self, max_per_step: int | None = None, bounded: bool = True) -> DataFrame:
+        if bounded and not max_per_step:
+            max_per_step = STEP_MESSAGES_PER_TASK * shuffle_width(self.spark)
         limit = {"maxOffsetsPerTrigger": max_per_step} if max_per_step else {}
         return self._load(self.spark.readStream, limit)
 

@@ -80,6 +80,10 @@ class MessageConsumer(Consumer):
     ``after_step`` is called with a step's number once its output is stored.
     """
 
+    # Whether ``_transform`` leaves a small fraction of each message. Redeliveries are then dropped
+    # after it, so that the shuffle carries no feature vectors.
+    condenses = False
+
     def __init__(
         self,
         source: Topic,
@@ -115,11 +119,18 @@ class MessageConsumer(Consumer):
         """Store the output of a step. The same step may come again after a failure."""
 
     def _writer(self, max_per_step: int | None) -> DataStreamWriter:
-        decoded = decode(once(self._deliveries(max_per_step)), self.message_format)
-        faulty_payload = F.when(F.col("status").isin(*FAULTS), F.col("payload"))
-        messages = self._transform(decoded.withColumn("payload", faulty_payload))
+        deliveries = self._deliveries(max_per_step)
+        if self.condenses:
+            messages = once(self._handle(deliveries))
+        else:
+            messages = self._handle(once(deliveries))
         return messages.writeStream.foreachBatch(self._run_step)
 
+    def _handle(self, deliveries: DataFrame) -> DataFrame:
+        decoded = decode(deliveries, self.message_format)
+        faulty_payload = F.when(F.col("status").isin(*FAULTS), F.col("payload"))
+        return self._transform(decoded.withColumn("payload", faulty_payload))
+
     def _run_step(self, messages: DataFrame, step: int) -> None:
         messages.persist()
         try:

@@ -1,5 +1,7 @@
 """The metrics stage: the tables behind the dashboard's charts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,16 +56,11 @@ class Dashboard(MessageConsumer):
         batch_no = F.col("headers")["batch_no"].try_cast("bigint")
         scores = metrics.score_messages(results).withColumn("batch_no", batch_no)
         pairs = metrics.count_message_pairs(results)
+        as_histogram = partial(metrics.histogram, classes=self.classes)
+        as_matrix = partial(metrics.named_confusion, classes=self.classes)
         run_together(
             messages.sparkSession,
             lambda: self.series.append(scores, step),
-            lambda: self.histogram.merge(pairs.drop("y_pred"), self._as_histogram, step),
-            lambda: self.confusion.merge(pairs, self._as_matrix, step),
+            lambda: self.histogram.merge(pairs.drop("y_pred"), as_histogram, step),
+            lambda: self.confusion.merge(pairs, as_matrix, step),
         )
-
-    def _as_histogram(self, counts: DataFrame) -> DataFrame:
-        return metrics.histogram(counts, self.classes)
-
-    def _as_matrix(self, pairs: DataFrame) -> DataFrame:
-        cells = metrics.with_pair_names(metrics.confusion_cells(pairs), self.classes)
-        return cells.select("y_true", "y_pred", "true_name", "pred_name", "n_samples")

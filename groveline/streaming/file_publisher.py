@@ -1,6 +1,7 @@
 """Publishing CSV files as they appear."""
 
 from abc import abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,6 +13,7 @@ from groveline.operators.csv_parsing import (
     rejected_lines,
     typed_rows,
 )
+from groveline.schema import FEATURES, LINE_ID
 from groveline.session import run_together
 from groveline.sources.csv_files import located_lines, number_lines
 from groveline.sources.outputs import AppendTable
@@ -28,8 +30,11 @@ class _FilePublisher(Consumer):
     The limit per step counts files.
     """
 
-    def __init__(self, watched: str, target: Topic, folder: str):
+    def __init__(
+        self, watched: str, target: Topic, folder: str, features: Sequence[str] = FEATURES
+    ):
         super().__init__(target.spark, folder)
+        self.features = features
         self.watched = Folder(self.spark, watched)
         self.target = target
         self.quarantine = AppendTable(self.spark, f"{folder}/quarantine", REJECTED_LINE_SCHEMA)
@@ -46,11 +51,12 @@ class _FilePublisher(Consumer):
         return self._arrivals(max_per_step).writeStream.foreachBatch(self._publish)
 
     def _publish(self, arrived: DataFrame, step: int) -> None:
-        parsed = cut_lineage(parse_lines(self._numbered(arrived)))
-        rows = typed_rows(parsed).withColumnRenamed("file_name", "msg_key")
+        parsed = cut_lineage(parse_lines(self._numbered(arrived), self.features))
+        rows = typed_rows(parsed, self.features).withColumnRenamed("file_name", "msg_key")
+        batches = pack_batches(rows, ["line_no"], features=self.features)
         run_together(
             arrived.sparkSession,
-            lambda: self.target.publish(pack_batches(rows, "line_no"), self.step_name(step)),
+            lambda: self.target.publish(batches, self.step_name(step)),
             lambda: self.quarantine.append(rejected_lines(parsed).hint("rebalance"), step),
         )
 
@@ -70,4 +76,4 @@ class LineTablePublisher(_FilePublisher):
 
     def _arrivals(self, max_files: int | None) -> DataFrame:
         lines = self.watched.watch("parquet", TABLE_SCHEMAS["csv_lines"], max_files)
-        return lines.repartition("file_name", "line_no")
+        return lines.repartition(*LINE_ID)

@@ -50,6 +50,10 @@ class ProducerSeries(MessageConsumer):
             "num_correct / num_processed AS overall_accuracy",
         )
 
+    def _deliveries(self, max_per_step: int | None) -> DataFrame:
+        # Taken in pieces, a backlog in no order would have its points rewritten by every piece.
+        return self.source.read_stream(max_per_step, bounded=False)
+
     def _transform(self, decoded: DataFrame) -> DataFrame:
         return score_messages(decoded)
 

@@ -1,9 +1,13 @@
 """Helpers for building small inputs and comparing results."""
 
+import csv
 import json
 import math
-from contextlib import contextmanager
+from collections import Counter
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from groveline.schema import CLASSES, FEATURES
 from groveline.sources.tables import TABLE_SCHEMAS, table_path
 from groveline.sources.topics import ENVELOPE_SCHEMA, Topic
 
@@ -31,6 +36,33 @@ def stored_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
 
+def labelled_rows(data_dir: str) -> list[dict]:
+    return [row for row in stored_rows(data_dir, "cover_cells") if row["cover_type"] in CLASSES]
+
+
+def content_of(row) -> tuple:
+    """A row's features, with None for missing ones, and its label."""
+    return *(finite_or_none(row[name]) for name in FEATURES), row["cover_type"]
+
+
+def csv_contents(folder: str, header: list[str]) -> list[tuple]:
+    """The data lines of a folder's CSV files, which must all have the given header."""
+    contents = []
+    for file in sorted(Path(folder).glob("*.csv")):
+        first, *lines = csv.reader(file.read_text().splitlines())
+        assert first == header
+        contents += [tuple(float(cell) if cell else None for cell in line) for line in lines]
+    return contents
+
+
+def accuracy(predictions: list) -> float:
+    return sum(row.y_true == row.y_pred for row in predictions) / len(predictions)
+
+
+def largest_class_share(labels: list) -> float:
+    return max(Counter(labels).values()) / len(labels)
+
+
 def message(offset: int, payload, key: str | None = "producer_0", partition=0, minute=0) -> dict:
     """A delivery. A payload that is neither bytes nor None is sent as JSON."""
     if payload is not None and not isinstance(payload, bytes):
@@ -62,6 +94,12 @@ def setting(spark: SparkSession, key: str, value: str):
         spark.conf.set(key, before)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
