@@ -4,6 +4,7 @@ import json
 import math
 import random
 from datetime import timedelta
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -87,12 +88,13 @@ def write_tables(tables: dict[str, list[dict]], folder: Path) -> str:
 def _topic(rng: random.Random, n_messages: int, make_payload) -> list[dict]:
     """Tied and late times, huge offsets, redeliveries, and one payload resent over and over."""
     resent = make_payload(rng)
+    unusable = cycle((*BAD_PAYLOADS, json.dumps(resent).encode()[:-1]))
     messages = []
     for number in range(n_messages):
-        partition, draw = number % 3, rng.random()
-        payload = resent if draw < 0.3 else make_payload(rng)
-        if draw > 0.8 and partition != 1 and number > 8:
-            payload = rng.choice((*BAD_PAYLOADS, json.dumps(resent).encode()[:-1]))
+        partition = number % 3
+        payload = resent if rng.random() < 0.3 else make_payload(rng)
+        if number % 5 > 2 and partition != 1 and number > 8:
+            payload = next(unusable)
         offset = number // 3 * 2 + (2**40 if partition == 2 else 0)
         minute = rng.choice((60, 60, 60, 119, 120, rng.randint(-200, 2000)))
         messages.append(message(offset, payload, rng.choice(KEYS), partition, minute))
