@@ -195,7 +195,7 @@ def _live(spark: SparkSession, args: Namespace) -> None:
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
-    """Stream a saved model's holdout through the stages; fail unless it scores as it did offline."""
+    """Stream a saved model's holdout through the stages; fail if it scores otherwise offline."""
     matrices = serving.replay_holdout(spark, args.model, args.folder)
     differing = matrices.where("n_live != n_offline")
     if not differing.isEmpty():

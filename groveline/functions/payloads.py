@@ -1,19 +1,21 @@
 """The JSON formats of the three topics, decoded and encoded inside the JVM.
 
-``from_json`` alone is too forgiving to validate with. It ignores text after the first value,
-takes the string ``"NaN"`` for a number, and doesn't tell broken syntax from a wrong type. So
-a payload is first parsed with its exact types, which settles nearly all traffic in one pass.
-Only what that parse doesn't accept beyond doubt is examined again, more slowly.
+Decoding has a quick way and a thorough one. The quick way parses a payload once, with its exact
+types, and accepts it if nothing is in doubt. That settles nearly all traffic. The rest goes the
+thorough way, which gives the verdict on any bytes at several times the cost.
+
+Both ways first bring a payload into a common shape, a struct of ``items`` and ``labels``.
 """
 
-import uuid
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from groveline.functions.values import WHOLE_NUMBER_LIMIT, is_whole_sql, literal, quoted
+from groveline.functions import strict_json
+from groveline.functions.strict_json import MARK, is_one_value, let, parse, parse_whole
+from groveline.functions.values import is_whole_sql, literal, quoted
 from groveline.schema import FEATURES, PROCESSED_TOPIC, RAW_TOPIC, RESULT_TOPIC, WIRE_LABEL
 
 WELL_FORMED = "well_formed"
@@ -22,16 +24,6 @@ UNDECODABLE = "undecodable"
 MISSHAPEN = "misshapen"
 FAULTS = (UNDECODABLE, MISSHAPEN)
 
-_JSON_OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'error')"
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_EMPTY_CONTAINER = r"\A[\[{]\s*[\]}]\z"
-# Spellings of infinity that Spark's parser accepts and the message formats don't.
-_FOREIGN_INFINITY = r"INF|\+Infinity"
-# Put in front of every string's text, so that no string can pass for a number.
-_MARK = "~"
-# Names of the fields around a payload while it is parsed, which no payload can imitate.
-_BEFORE, _AFTER = uuid.uuid4().hex, uuid.uuid4().hex
-
 
 @dataclass(frozen=True)
 class MessageFormat(ABC):
@@ -42,49 +34,56 @@ class MessageFormat(ABC):
     # Name and type of the decoded column that holds the items.
     items = ""
     _items_type = "ARRAY<ARRAY<DOUBLE>>"
-    # Text that may lead the typed parse to accept a payload wrongly.
-    _doubtful = ("INF", "Infinity")
+    # Text that may lead the quick way to accept a payload wrongly.
+    _doubtful = strict_json.FOREIGN_INFINITIES
 
     def decode(self, payload: str) -> Column:
-        """For the named column, a struct of ``status``, the items and ``y_true``.
+        """For the named binary column, a struct of ``status``, the items and ``y_true``.
 
         The two lists are null unless the payload is well-formed.
         """
-        text = f"string({quoted(payload)})"
-        beyond_doubt = " AND ".join(
-            [_is_one_value("parsed"), f"is_valid_utf8({text})"]
-            + [f"NOT contains({text}, {literal(part)})" for part in self._doubtful]
-        )
-        parsed = _parse_whole(text, self._json_type())
-        lists = _let("parsed", parsed, f"if({beyond_doubt}, {self._lists(_body('parsed'))}, NULL)")
-        verdict = f"if({self._is_regular('lists')}, {self._accept('lists')}, {self._examine(text)})"
-        return F.expr(_let("lists", lists, verdict))
-
-    def _examine(self, text: str) -> str:
-        """The verdict on any text."""
+        content = quoted(payload)
+        verdict = f"""CASE
+            WHEN {self._is_regular("lists")} THEN {self._accept("lists")}
+            ELSE {self._thorough_verdict(f"string({content})")}
+        END"""
+        return F.expr(let("lists", self._quick_lists(content), verdict))
+
+    def _quick_lists(self, content: str) -> str:
+        """The lists of a payload that has just the regular types, and otherwise null."""
+        text = f"string({content})"
+        conditions = [is_one_value("parsed"), f"is_valid_utf8({text})"]
+        conditions += [f"NOT contains({content}, binary({literal(d)}))" for d in self._doubtful]
+        lists = self._typed_lists(strict_json.value_of("parsed"))
+        if_beyond_doubt = f"if({' AND '.join(conditions)}, {lists}, NULL)"
+        return let("parsed", parse_whole(text, self._json_type()), if_beyond_doubt)
+
+    def _thorough_verdict(self, text: str) -> str:
         verdict = f"""CASE
-            WHEN NOT ({_is_one_value("outline")} AND is_valid_utf8({text}))
-                OR regexp_replace(marked, r'{_JSON_STRING}', '') RLIKE r'{_FOREIGN_INFINITY}'
+            WHEN NOT ({is_one_value("outline")} AND is_valid_utf8({text}))
+                OR {strict_json.has_foreign_infinity("marked")}
                 THEN {self._reject(UNDECODABLE)}
-            WHEN coalesce({_body("outline")} RLIKE r'{_EMPTY_CONTAINER}', true)
+            WHEN {strict_json.is_empty("outline")}
                 OR size(found.items) = 0 AND size(found.labels) = 0
                 THEN {self._reject(EMPTY)}
             WHEN {self._is_valid("found")} THEN {self._accept("found")}
             ELSE {self._reject(MISSHAPEN)}
         END"""
-        with_lists = _let("found", self._marked_lists("marked"), verdict)
-        with_outline = _let("outline", _parse_whole("marked", "STRING"), with_lists)
-        marked = f"""regexp_replace({text}, r'{_JSON_STRING}', '"{_MARK}$1"')"""
-        return _let("marked", marked, with_outline)
+        with_lists = let("found", self._marked_lists("marked"), verdict)
+        with_outline = let("outline", parse_whole("marked", "STRING"), with_lists)
+        return let("marked", strict_json.mark_strings(text), with_outline)
 
     def _is_valid(self, lists: str) -> str:
         return f"""{_is_paired(lists)} AND forall({lists}.labels, label -> {is_whole_sql("label")})
             AND forall({lists}.items, item -> {self._is_item("item")})"""
 
     def _is_regular(self, lists: str) -> str:
-        """``_is_valid`` for the lists of the typed parse."""
+        """``_is_valid`` for the lists of the quick way."""
         return self._is_valid(lists)
 
+    def _is_item(self, item: str) -> str:
+        return f"{item} IS NOT NULL AND size({item}) = {len(self.features)}"
+
     def _accept(self, lists: str) -> str:
         return self._verdict(WELL_FORMED, f"{lists}.items", f"{lists}.labels")
 
@@ -95,15 +94,12 @@ class MessageFormat(ABC):
         return f"""struct('{status}' AS status, CAST({items} AS {self._items_type}) AS {self.items},
             CAST({labels} AS ARRAY<BIGINT>) AS y_true)"""
 
-    def _is_item(self, item: str) -> str:
-        return f"{item} IS NOT NULL AND size({item}) = {len(self.features)}"
-
     @abstractmethod
     def _json_type(self) -> str:
         """The Spark type of a regular payload."""
 
     @abstractmethod
-    def _lists(self, body: str) -> str:
+    def _typed_lists(self, value: str) -> str:
         """``items`` and ``labels`` of a payload that was parsed as ``_json_type``."""
 
     @abstractmethod
@@ -120,14 +116,14 @@ class RawFormat(MessageFormat):
         fields = (f"{quoted(mark + name)} {leaf}" for name in (*self.features, WIRE_LABEL))
         return f"ARRAY<STRUCT<{', '.join(fields)}>>"
 
-    def _lists(self, body: str, mark: str = "") -> str:
-        values = ", ".join(f"record.{quoted(mark + name)}" for name in self.features)
-        vectors = f"transform({body}, record -> array({values}))"
-        return f"struct({vectors} AS items, {body}.{quoted(mark + WIRE_LABEL)} AS labels)"
+    def _typed_lists(self, value: str, mark: str = "") -> str:
+        numbers = ", ".join(f"record.{quoted(mark + name)}" for name in self.features)
+        vectors = f"transform({value}, record -> array({numbers}))"
+        return f"struct({vectors} AS items, {value}.{quoted(mark + WIRE_LABEL)} AS labels)"
 
     def _marked_lists(self, marked: str) -> str:
-        records = _parse(marked, self._json_type("STRING", _MARK))
-        texts = _let("records", records, self._lists("records", _MARK))
+        records = parse(marked, self._json_type("STRING", MARK))
+        texts = let("records", records, self._typed_lists("records", MARK))
         return f"try_cast({texts} AS STRUCT<items {self._items_type}, labels ARRAY<DOUBLE>>)"
 
 
@@ -136,24 +132,25 @@ class _TwoListFormat(MessageFormat):
 
     _sent_items_type = "ARRAY<ARRAY<DOUBLE>>"
 
-    def encode(self, items: Column, labels: Column) -> Column:
-        """The payload for the two lists."""
-        return to_payload(F.struct(items.alias(self.items), labels.alias("y_true")))
+    def encode(self, items_json: Column, labels: Column) -> Column:
+        """The payload for a list of items, which is JSON text already, and their labels."""
+        opening, between = F.lit(f'{{"{self.items}":'), F.lit(',"y_true":')
+        return F.concat(opening, items_json, between, F.to_json(labels), F.lit("}")).cast("binary")
 
     def _json_type(self) -> str:
         return f"STRUCT<{self.items} {self._sent_items_type}, y_true ARRAY<DOUBLE>>"
 
-    def _lists(self, body: str) -> str:
-        return f"struct({body}.{self.items} AS items, {body}.y_true AS labels)"
+    def _typed_lists(self, value: str) -> str:
+        return f"struct({value}.{self.items} AS items, {value}.y_true AS labels)"
 
     def _marked_lists(self, marked: str) -> str:
         # Fields are taken as text first, so the last of a repeated field wins whatever its type.
-        items, labels = quoted(_MARK + self.items), quoted(_MARK + "y_true")
-        return _let(
+        items, labels = quoted(MARK + self.items), quoted(MARK + "y_true")
+        return let(
             "texts",
-            _parse(marked, f"{items} STRING, {labels} STRING"),
-            f"""struct({_parse(f"texts.{items}", self._sent_items_type)} AS items,
-                {_parse(f"texts.{labels}", "ARRAY<DOUBLE>")} AS labels)""",
+            parse(marked, f"{items} STRING, {labels} STRING"),
+            f"""struct({parse(f"texts.{items}", self._sent_items_type)} AS items,
+                {parse(f"texts.{labels}", "ARRAY<DOUBLE>")} AS labels)""",
         )
 
 
@@ -161,7 +158,7 @@ class ProcessedFormat(_TwoListFormat):
     """Standardised vectors of numbers and nulls, and their labels."""
 
     items = "normalized_features"
-    _doubtful = (*MessageFormat._doubtful, '"NaN"', r"\u")
+    _doubtful = ("INF", "Infinity", 'NaN"', r"\u")
 
 
 class ResultFormat(_TwoListFormat):
@@ -170,22 +167,17 @@ class ResultFormat(_TwoListFormat):
     items = "y_pred"
     _items_type = "ARRAY<BIGINT>"
     _sent_items_type = "ARRAY<DOUBLE>"
-    _doubtful = (*MessageFormat._doubtful, "null")
+    _doubtful = (*strict_json.FOREIGN_INFINITIES, "null")
 
     def _json_type(self) -> str:
-        return "STRUCT<y_pred ARRAY<BIGINT>, y_true ARRAY<BIGINT>>"
+        return "STRUCT<y_pred ARRAY<SMALLINT>, y_true ARRAY<SMALLINT>>"
 
     def _is_item(self, item: str) -> str:
         return is_whole_sql(item)
 
     def _is_regular(self, lists: str) -> str:
-        # The typed parse has let only integers through, so the extremes settle it.
-        in_range = (
-            f"array_min({numbers}) > -{WHOLE_NUMBER_LIMIT} "
-            f"AND array_max({numbers}) < {WHOLE_NUMBER_LIMIT}"
-            for numbers in (f"{lists}.items", f"{lists}.labels")
-        )
-        return " AND ".join([_is_paired(lists), *in_range])
+        # The parse has let nothing but small integers through.
+        return _is_paired(lists)
 
 
 RAW = RawFormat()
@@ -199,29 +191,5 @@ def to_payload(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"}).cast("binary")
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """The body, with the value computed once however often the body uses its name."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
-def _parse(text: str, json_type: str) -> str:
-    return f"from_json({text}, {literal(json_type)}, {_JSON_OPTIONS})"
-
-
-def _parse_whole(text: str, json_type: str) -> str:
-    """Parse the text as the first of two fields; the second is reached only past all of it."""
-    wrapped = f"""concat('{{"parts":{{"{_BEFORE}":', {text}, ',"{_AFTER}":null}}}}')"""
-    return _parse(wrapped, f"parts MAP<STRING, {json_type}>, error STRING")
-
-
-def _is_one_value(parsed: str) -> str:
-    fields = f"array('{_BEFORE}', '{_AFTER}')"
-    return f"({parsed}.error IS NULL AND map_keys({parsed}.parts) <=> {fields})"
-
-
 def _is_paired(lists: str) -> str:
     return f"size({lists}.labels) > 0 AND size({lists}.items) = size({lists}.labels)"
-
-
-def _body(parsed: str) -> str:
-    return f"{parsed}.parts['{_BEFORE}']"

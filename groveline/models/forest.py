@@ -17,6 +17,8 @@ from groveline.session import run_together
 from groveline.sources.outputs import Versions
 
 _FOREST_PART = "forest"
+# Tells MLlib the number of classes, which saves it a pass.
+_LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
 
 
 @dataclass(frozen=True)
@@ -36,15 +38,20 @@ class Forest:
         """Fit scaler and forest on the rows of known classes."""
         labelled = cells.where(is_class(LABEL))
         scaler = Scaler.fit(labelled, feature_columns(cells.columns))
-        examples = labelled.select(
-            (F.col(LABEL) - CLASSES[0]).alias("label"),
+        examples = spread(labelled).select(
+            (F.col(LABEL) - CLASSES[0]).alias("label", metadata=_LABEL_METADATA),
             array_to_vector(scaler.vector(fill_missing=True)).alias("features"),
         )
         # Most features are sparse flags: a node needs a large draw to be offered some measures.
         learner = RandomForestClassifier(
             numTrees=n_trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed
         )
-        return cls(scaler, learner.fit(spread(examples)))
+        # MLlib reads its input several times before it caches a binned copy.
+        examples.persist()
+        try:
+            return cls(scaler, learner.fit(examples))
+        finally:
+            examples.unpersist()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

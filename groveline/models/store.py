@@ -22,6 +22,16 @@ def write_model(spark: SparkSession, model: BoostedTrees, folder: str) -> None:
     )
 
 
+def read_model(spark: SparkSession, folder: str) -> tuple[Scaler, TreeModel]:
+    """What ``write_model`` wrote."""
+    scaler, trees = run_together(
+        spark,
+        lambda: Scaler.read(spark, f"{folder}/{SCALER_PART}"),
+        lambda: TreeModel.read(spark, f"{folder}/{TREES_PART}"),
+    )
+    return scaler, trees
+
+
 def save_model(spark: SparkSession, model: BoostedTrees, path: str) -> None:
     """Make the model the current one under the path."""
     with Versions(spark, path).replacing() as folder:

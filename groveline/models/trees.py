@@ -22,7 +22,7 @@ from groveline.schema import CLASSES, TREE_SCHEMA
 MODEL_BROADCAST_LIMIT_BYTES = 256 << 20
 
 # Samples and trees meet in blocks whose leaves and scores stay in the processor's cache.
-_BLOCK_ROWS = 2500
+BLOCK_ROWS = 2500
 _BLOCK_TREES = 64
 _TREES_PER_PIECE = 1000
 
@@ -73,14 +73,11 @@ class Ensemble:
         """
         all_tests = np.rec.fromarrays([self.positions, self.borders], names="position, border")
         tests, test_nos = np.unique(all_tests, return_inverse=True)
-        scores = np.zeros((len(matrix), len(CLASSES)))
-        for rows in slices(len(matrix), _BLOCK_ROWS):
+        scores = np.empty((len(matrix), len(CLASSES)))
+        for rows in slices(len(matrix), BLOCK_ROWS):
             columns = np.ascontiguousarray(matrix[rows].T)
             holds = columns[tests["position"]] > tests["border"][:, None]
-            block = scores[rows]
-            for trees in slices(len(self), _BLOCK_TREES):
-                for values, leaves in zip(self.values[trees], _leaves(holds, test_nos[trees])):
-                    block += values.take(leaves, axis=0)
+            scores[rows] = sum_leaves(holds, test_nos, self.values)
         return scores
 
 
@@ -145,7 +142,16 @@ def staged_scores(vector: Column, trees: DataFrame, tree_counts: Sequence[int])
     return map_vectors(vector, score_in_stages)
 
 
-def _leaves(holds: np.ndarray, test_nos: np.ndarray) -> np.ndarray:
+def sum_leaves(holds: np.ndarray, test_nos: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Scores by sample and class: the values of the ``leaf_numbers``, summed in tree order."""
+    scores = np.zeros((holds.shape[1], len(CLASSES)))
+    for trees in slices(len(values), _BLOCK_TREES):
+        for leaf_values, leaves in zip(values[trees], leaf_numbers(holds, test_nos[trees])):
+            scores += leaf_values.take(leaves, axis=0, mode="clip")
+    return scores
+
+
+def leaf_numbers(holds: np.ndarray, test_nos: np.ndarray) -> np.ndarray:
     """The leaf per tree and sample, from the outcome per test and sample and each tree's tests."""
     n_trees, depth = test_nos.shape
     leaves = np.zeros((n_trees, holds.shape[1]), np.min_scalar_type((1 << depth) - 1))

@@ -6,25 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groveline.session import shuffle_width
-from groveline.sources.storage import file_size
+from groveline.sources.storage import count_row_groups
 
 BROADCAST_LIMIT_BYTES = 32 << 20
 MAX_SALTS = 256
-_SMALL_INPUT_BYTES_PER_CORE = 1 << 20
+# Up to this many input files, their footers are looked at.
+_MAX_FILES_INSPECTED = 16
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small file's rows out to all cores ahead of costly per-row work.
+    """Deal rows out to all cores ahead of costly per-row work, if their scan would leave most idle.
 
-    Larger inputs have enough splits of their own and are not shuffled.
+    A Parquet row group is read by one task. Large inputs have plenty and are not shuffled.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if not 0 < len(files) < cores:
+    files = [file for file in rows.inputFiles() if file.endswith(".parquet")]
+    if not 0 < len(files) <= min(cores // 2, _MAX_FILES_INSPECTED):
         return rows
-    stored_bytes = sum(file_size(spark, file) for file in files)
-    return rows.repartition(cores) if stored_bytes < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
+    n_tasks = sum(count_row_groups(spark, file) for file in files)
+    return rows.repartition(cores) if n_tasks <= cores // 2 else rows
 
 
 def join_lookup(

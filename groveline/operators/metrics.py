@@ -4,7 +4,7 @@ Samples are reduced once, to ``n_samples`` per pair of ``y_true`` and ``y_pred``
 derives from these pair counts, which add up across partitions and across stream steps.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -129,15 +129,18 @@ def classification_report(pairs: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support per label, then accuracy, macro and weighted averages."""
     support = F.sum("support")
 
-    def row(name: Column, score_of) -> Column:
+    def row(name: Column, score_of: Callable[[str], Column]) -> Column:
         scores = (score_of(score).alias(score) for score in SCORES)
         return F.struct(name.alias("row_name"), *scores, support.alias("support"))
 
+    def weighted_mean(score: str) -> Column:
+        return F.try_divide(F.sum(F.col(score) * F.col("support")), support)
+
     label_row = row(F.col("label").cast("string"), F.avg)
     summary_rows = F.array(
         row(F.lit("accuracy"), lambda _: F.try_divide(F.sum("hits"), support)),
         row(F.lit("macro avg"), F.avg),
-        row(F.lit("weighted avg"), lambda s: F.try_divide(F.sum(F.expr(f"{s} * support")), support)),
+        row(F.lit("weighted avg"), weighted_mean),
     )
     rows = F.when(F.grouping("label") == 1, summary_rows).otherwise(F.array(label_row))
     return label_scores(pairs).rollup("label").agg(rows.alias("rows")).select(F.inline("rows"))

@@ -125,10 +125,20 @@ class Scaler:
         terms = self._terms([quoted(name) for name in self.features])
         return array_of(f"coalesce({term}, 0D)" if fill_missing else term for term in terms)
 
-    def vectors(self, column: str) -> Column:
-        """The standardised form of the named list of vectors."""
-        terms = self._terms([f"vector[{position}]" for position in range(len(self.features))])
-        return F.expr(f"transform({quoted(column)}, vector -> array({', '.join(terms)}))")
+    def vectors_as_json(self, column: str) -> Column:
+        """The standardised form of the named list of vectors, as JSON text.
+
+        Printing a double costs more than all the arithmetic. Most values are the zeros of
+        one-hot flags, so what becomes of a zero is printed beforehand.
+        """
+        values = [f"vector[{position}]" for position in range(len(self.features))]
+        zeros = ("null" if np.isnan(zero) else zero for zero in self.transform(np.zeros(1)))
+        numbers = ", ".join(
+            f"if({value} = 0, '{zero}', coalesce(string({term}), 'null'))"
+            for value, zero, term in zip(values, zeros, self._terms(values), strict=True)
+        )
+        vectors = f"transform({quoted(column)}, vector -> concat_ws(',', {numbers}))"
+        return F.expr(f"concat('[[', concat_ws('],[', {vectors}), ']]')")
 
     def transform(self, matrix: np.ndarray) -> np.ndarray:
         """The same arithmetic for tasks that hold raw vectors in NumPy, with NaN for null."""

@@ -33,10 +33,8 @@ def train_and_serve_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boost on all labelled rows, save the model, and give the training loss round by round."""
-    labelled = read_table(spark, data_dir, "cover_cells").where(is_class(LABEL))
-    model = training.fit_classifier(labelled)
-    save_model(spark, model, scratch_path(spark, "model"))
-    return training.loss_curve(spark, model)
+    cells = read_table(spark, data_dir, "cover_cells")
+    return training.loss_curve(spark, training.fit_on_all_rows(cells, scratch_path(spark, "model")))
 
 
 def boosting_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:

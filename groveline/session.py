@@ -8,8 +8,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SQL_DEFAULTS = {
-    # The JVM never compiles longer methods, and rows of 54 features easily generate them.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Whole-stage code for rows of 54 features is one long method, which runs several times slower
+    # for the tens of seconds that the JVM takes to compile it. Short methods are ready at once.
+    "spark.sql.codegen.maxFields": "40",
+    "spark.sql.codegen.hugeMethodLimit": "2500",
     # JSON payloads compress twentyfold, so a few stored bytes are already a task's worth of work.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",

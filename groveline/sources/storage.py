@@ -110,10 +110,11 @@ class Folder:
         return self._hadoop_path(self.child(name) if name else self.path)
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of the file at a URI, such as those from ``DataFrame.inputFiles``."""
+def count_row_groups(spark: SparkSession, uri: str) -> int:
+    """The row groups of the Parquet file at a URI, such as those from ``DataFrame.inputFiles``."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(uri))
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getLen()
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(spark._jsc.hadoopConfiguration(), path).getBlocks().size()
 
 
 def shared_root(spark: SparkSession) -> str:

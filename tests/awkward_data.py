@@ -102,7 +102,8 @@ def _topic(rng: random.Random, n_messages: int, make_payload) -> list[dict]:
 
 
 def _labels(rng: random.Random, count: int) -> list:
-    return rng.choices((1, 2, 2.0, 3, 7, 0, -1, 999_999_999), (30, 30, 5, 9, 9, 1, 0.3, 0.3), k=count)
+    labels = (1, 2, 2.0, 3, 7, 0, -1, 999_999_999)
+    return rng.choices(labels, weights=(30, 30, 5, 9, 9, 1, 0.3, 0.3), k=count)
 
 
 def _raw_payload(rng: random.Random):

@@ -37,7 +37,8 @@ class Connector:
             self.append(**record)
 
     def append(self, **record) -> None:
-        self.records.append({"partition": 1, "offset": len(self.records), "timestamp": START} | record)
+        assigned = {"partition": 1, "offset": len(self.records), "timestamp": START}
+        self.records.append(assigned | record)
 
     def load(self):
         return frame(self.spark, self.records, RECORD_SCHEMA)

@@ -13,13 +13,14 @@ from groveline.functions.scores import log_probability
 from groveline.functions.values import is_class
 from groveline.jobs import training
 from groveline.jobs.scoring import score_table
-from groveline.models import boosting
+from groveline.models import boosting, shards
 from groveline.models.boosting import BoostingSettings, fit_boosted_trees
 from groveline.models.evaluation import predict_rows
 from groveline.models.external import ExternalModel
+from groveline.models.histograms import CHANNELS, Candidates, add_gradients
 from groveline.models.selection import out_of_fold_predictions
 from groveline.models.store import load_scaler, load_trees, save_model
-from groveline.models.trees import TreeModel
+from groveline.models.trees import Ensemble, TreeModel
 from groveline.operators.scaling import Scaler
 from groveline.plans import learning
 from groveline.schema import CLASSES, FEATURES
@@ -69,10 +70,33 @@ def test_saved_model_gives_the_last_training_loss(spark, labelled, small_model,
     assert loss == pytest.approx(small_model.losses[-1], rel=1e-9)
 
 
+def test_a_model_that_is_damaged_in_saving_does_not_become_current(labelled, tmp_path, monkeypatch):
+    to_arrow = Ensemble.to_arrow
+    monkeypatch.setattr(Ensemble, "to_arrow", lambda trees: to_arrow(trees[:-1]))
+    with pytest.raises(RuntimeError, match="saved model's loss"):
+        training.fit_on_all_rows(labelled, str(tmp_path), BoostingSettings(depth=1, max_rounds=2))
+    assert list(tmp_path.glob("v*")) == []
+
+
+def test_gradient_sums_equal_sums_over_the_rows_of_each_leaf_and_test():
+    rng = np.random.default_rng(2)
+    matrix = rng.choice([np.nan, -1.0, 0.0, 0.5, 2.0], (900, 3))
+    candidates = Candidates([np.array([-1.0, 0.0, 0.5, 2.0])] * 3)
+    derivatives = rng.integers(-9, 9, (len(matrix), CHANNELS)).astype(np.float32)
+    sums = np.zeros((4, CHANNELS, len(candidates) + 1))
+    add_gradients(sums, candidates.outcomes(matrix), derivatives, tests=[9, 2])
+
+    holds = matrix[:, candidates.positions] > candidates.borders
+    for leaf, leaf_sums in enumerate(sums):
+        in_leaf = holds[:, 9] + 2 * holds[:, 2] == leaf
+        expected = [derivatives[in_leaf & held].sum(axis=0) for held in (*holds.T, in_leaf)]
+        assert leaf_sums.T.tolist() == np.array(expected).tolist()
+
+
 def test_stored_scores_and_summing_in_stages_change_nothing(labelled, small_model, monkeypatch):
     monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 2)
-    monkeypatch.setattr(boosting, "MAX_SHARD_ROWS", 60)
-    monkeypatch.setattr(boosting, "FAN_IN", 2)
+    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 60)
+    monkeypatch.setattr(shards, "FAN_IN", 2)
     (model,) = fit_boosted_trees(labelled, [small_model.scaler], [FEW_ROUNDS])
     assert model.losses == pytest.approx(small_model.losses, rel=1e-5)
 

@@ -20,6 +20,7 @@ SEEDS = {
     RAW: [
         '[{"height": 1, "wet.ness": -2.5e1, "Cover_Type": 2}, {"Cover_Type": 3.0, "height": NaN}]',
         '{"Cover_Type": 1, "height": "12", "wet.ness": -Infinity, "note": "say \\"INF\\" [ü]"}',
+        '[{"height": "Infinity", "wet.ness": Infinity, "Cover_Type": 4, "took": -Infinity}]',
         '[{"height": 1, "height": "x", "wet.ness": [], "wet.ness": 4, "Cover_Type": 7}]',
         '[{"Cover_Type": "1", "Cover_Type": 5, "Height": 3, "h\\u0065ight": 8, "~height": 9}]',
     ],
@@ -31,6 +32,7 @@ SEEDS = {
     ],
     RESULT: [
         '{"y_pred": [1, 2], "y_true": [999999999, 2e0]}',
+        '{"y_pred": [7, -32768, 3], "y_true": [255, 32767, 1], "took": 2}',
         '{"y_pred": [1], "y_true": [1], "y_true": "[1]"}',
         '{"y_true": {"a": [[]]}, "y_pred": [3], "y_true": [3], "error": 1, "body": null}',
         '{"y_pred": [], "y_true": [], "note": "+Infinity"}',
@@ -122,5 +124,5 @@ def test_decoder_agrees_with_plain_reading(spark, message_format, ansi):
 
 def test_redelivery_counts_once_and_resend_twice(spark):
     body = {"y_pred": [1], "y_true": [1]}
-    deliveries = [message(1, body), message(1, body), message(2, body), message(1, body, partition=1)]
+    deliveries = [message(offset, body) for offset in (1, 1, 2)] + [message(1, body, partition=1)]
     assert usable_messages(frame(spark, deliveries, DELIVERY_SCHEMA), RESULT).count() == 3

@@ -93,7 +93,8 @@ def test_watched_files_are_published_once_across_restarts(spark, tmp_path):
         publisher = CsvFolderPublisher(str(inbox), topic, str(tmp_path / "state"), ["height"])
         publisher.drain()
     assert heights(topic) == [("a.csv", [7]), ("b.csv", list(range(32))), ("b.csv", [32])]
-    assert [row[:3] for row in publisher.quarantine.read().collect()] == [("b.csv", 3, "bad_number")]
+    quarantined = publisher.quarantine.read().collect()
+    assert [row[:3] for row in quarantined] == [("b.csv", 3, "bad_number")]
 
 
 def test_offsets_are_the_same_with_too_many_keys_to_broadcast(spark, tmp_path, monkeypatch):
@@ -114,7 +115,8 @@ def test_offsets_are_the_same_with_too_many_keys_to_broadcast(spark, tmp_path, m
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 def test_every_consumer_group_gets_every_message_once(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    history = {(m["partition_no"], m["msg_offset"]): m for m in stored_rows(data_dir, "raw_messages")}
+    deliveries = stored_rows(data_dir, "raw_messages")
+    history = {(m["partition_no"], m["msg_offset"]): m for m in deliveries}
     sizes = {no: None if m["payload"] is None else len(m["payload"]) for no, m in history.items()}
     expected = sorted(((history[no]["msg_key"], size) for no, size in sizes.items()), key=str)
     rows = messaging.broker_topic_io(spark, data_dir).collect()

@@ -182,7 +182,8 @@ def test_strict_stage_passes_empty_messages_and_names_the_first_fault(spark, sca
     stage.drain()
     # Made-up faults: a record without a label, and text that is cut short.
     deliver(topics.raw, "bad", [message(9, b"[{", partition=2), message(4, [{}], partition=2)])
-    with pytest.raises(StreamingQueryException, match="misshapen message in partition 2 at offset 4"):
+    first_fault = "misshapen message in partition 2 at offset 4"
+    with pytest.raises(StreamingQueryException, match=first_fault):
         stage.drain()
     published = [json.loads(row.payload) for row in topics.processed.read().collect()]
     assert published == [{"normalized_features": [[3.0]], "y_true": [2]}]
