@@ -73,8 +73,10 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--drain", action="store_true", help="stop once the input is worked off")
     stream.add_argument("--interval", default="1 second", help="the time between steps")
     stream.add_argument("--max-per-step", type=int, help="a limit on messages or files per step")
-    strict = ArgumentParser(add_help=False)
-    strict.add_argument("--strict", action="store_true", help="fail on a faulty message")
+    consumer = ArgumentParser(add_help=False, parents=[stream])
+    consumer.add_argument("--remember-for", help="how long redeliveries are known, as in '7 days'")
+    stage = ArgumentParser(add_help=False, parents=[consumer])
+    stage.add_argument("--strict", action="store_true", help="fail on a faulty message")
 
     train = add("train", _train, "data model", layout, seeded)
     standard = training.STANDARD_SETTINGS
@@ -93,11 +95,11 @@ def _parser() -> ArgumentParser:
     producer.add_argument("--producer", type=int, default=0, help="the id in the message key")
     producer.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE, help="in rows")
     add("watch", _watch, "csv target folder", layout, stream)
-    add("scale", _scale, "training source target folder", layout, stream, strict)
-    add("score", _score, "model source target folder", stream, strict)
-    measure = add("measure", _measure, "source folder", stream)
+    add("scale", _scale, "training source target folder", layout, stage)
+    add("score", _score, "model source target folder", stage)
+    measure = add("measure", _measure, "source folder", stage)
     measure.add_argument("--classes", help="a Parquet table of cover_type and class_name")
-    add("archive", _archive, "source folder", stream)
+    add("archive", _archive, "source folder", consumer)
     live = add("live", _live, "data_dir folder")
     live.add_argument("--servers", help="Kafka brokers that hold the topics, instead of folders")
     add("replay", _replay, "model folder")
@@ -168,24 +170,25 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 def _scale(spark: SparkSession, args: Namespace) -> None:
     """The first stage: standardise the features of raw messages."""
     paths = args.training, args.source, args.target, args.folder
-    _serve(serving.scaling_stage(spark, *paths, _features(spark, args), args.strict), args)
+    _serve(serving.scaling_stage(spark, *paths, _features(spark, args), **_options(args)), args)
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """The second stage: predict. The model may also be a table of trees, .onnx or .cbm."""
     paths = args.model, args.source, args.target, args.folder
-    _serve(serving.scoring_stage(spark, *paths, args.strict), args)
+    _serve(serving.scoring_stage(spark, *paths, **_options(args)), args)
 
 
 def _measure(spark: SparkSession, args: Namespace) -> None:
     """The third stage: keep accuracy series, class histogram and confusion matrix current."""
     classes = spark.read.parquet(args.classes) if args.classes else None
-    _serve(serving.metrics_stage(spark, args.source, args.folder, classes), args)
+    _serve(serving.metrics_stage(spark, args.source, args.folder, classes, **_options(args)), args)
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Store every message of a topic once, in a table divided by day."""
-    _serve(TopicArchive(open_topic(spark, args.source), args.folder), args)
+    source = open_topic(spark, args.source)
+    _serve(TopicArchive(source, args.folder, remember_for=args.remember_for), args)
 
 
 def _live(spark: SparkSession, args: Namespace) -> None:
@@ -217,6 +220,10 @@ def _features(spark: SparkSession, args: Namespace) -> tuple[str, ...]:
     return header_features(spark, args.features_of) if args.features_of else FEATURES
 
 
+def _options(args: Namespace) -> dict[str, object]:
+    return {"strict": args.strict, "remember_for": args.remember_for}
+
+
 def _serve(stage: Consumer, args: Namespace) -> None:
     if args.drain:
         stage.drain(args.max_per_step)

@@ -1,8 +1 @@
 """Classifiers: fitting them on Spark, storing them and applying them to columns."""
-
-from pyspark import cloudpickle
-
-import groveline
-
-# The NumPy helpers travel with their tasks, so executors need no installed copy of the library.
-cloudpickle.register_pickle_by_value(groveline)

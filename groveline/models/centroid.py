@@ -4,8 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groveline.functions.arrays import map_vectors
 from groveline.functions.values import is_class, raw_vector
-from groveline.models.arrays import map_vectors
 from groveline.operators.scaling import Scaler, feature_values
 from groveline.schema import LABEL
 

@@ -10,7 +10,7 @@ from pathlib import PurePosixPath
 import numpy as np
 from pyspark.sql import Column, SparkSession
 
-from groveline.models.arrays import MatrixFunction, classify_lists, slices
+from groveline.functions.arrays import MatrixFunction, classify_lists, slices
 from groveline.models.trees import MODEL_BROADCAST_LIMIT_BYTES
 from groveline.schema import CLASSES
 

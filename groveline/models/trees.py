@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groveline.models.arrays import classify_lists, map_vectors, slices, to_matrix, to_vectors
+from groveline.functions.arrays import classify_lists, map_vectors, slices, to_matrix, to_vectors
 from groveline.operators.scaling import Scaler
 from groveline.schema import CLASSES, TREE_SCHEMA
 

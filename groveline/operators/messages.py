@@ -16,6 +16,16 @@ def once(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropDuplicates(list(MESSAGE_ID))
 
 
+def once_within(deliveries: DataFrame, duration: str) -> DataFrame:
+    """Like ``once`` for a stream, but forgetting a message's id so long after it arrived.
+
+    The clock is that of arrival, not of sending, so no message is ever dropped for being late.
+    """
+    arrived = deliveries.withColumn("_arrived_at", F.current_timestamp())
+    watched = arrived.withWatermark("_arrived_at", duration)
+    return watched.dropDuplicatesWithinWatermark(list(MESSAGE_ID)).drop("_arrived_at")
+
+
 def decode(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
     """Add ``status`` and the format's two lists, which are null unless it is well-formed."""
     # Behind a generator the payload is parsed once. Behind a projection, every filter on the

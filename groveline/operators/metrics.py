@@ -4,11 +4,15 @@ Samples are reduced once, to ``n_samples`` per pair of ``y_true`` and ``y_pred``
 derives from these pair counts, which add up across partitions and across stream steps.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from groveline.functions.arrays import to_vectors
 from groveline.functions.payloads import RESULT
 from groveline.functions.values import array_of, is_class
 from groveline.operators.messages import samples
@@ -29,6 +33,20 @@ def n_correct() -> Column:
     return F.array_size(hits).cast("bigint")
 
 
+def cell_counts() -> Column:
+    """The confusion matrix of a decoded result message over the known classes, row by row."""
+
+    def count(y_true: pa.Array, y_pred: pa.Array) -> pa.Array:
+        true, predicted = (labels.flatten().to_numpy() - CLASSES[0] for labels in (y_true, y_pred))
+        known = (np.minimum(true, predicted) >= 0) & (np.maximum(true, predicted) < len(CLASSES))
+        message = y_true.value_parent_indices().to_numpy()
+        shape = (len(y_true), len(CLASSES), len(CLASSES))
+        cells = np.ravel_multi_index((message[known], true[known], predicted[known]), shape)
+        return to_vectors(np.bincount(cells, minlength=math.prod(shape)).reshape(len(y_true), -1))
+
+    return F.arrow_udf(count, "array<bigint>").asNondeterministic()("y_true", "y_pred")
+
+
 def score_messages(results: DataFrame) -> DataFrame:
     """Replace the lists of result messages by ``n_samples``, ``n_correct`` and their ratio.
 

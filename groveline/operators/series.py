@@ -2,14 +2,14 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from groveline.functions.payloads import RESULT
 from groveline.functions.values import array_of
 from groveline.operators.distribution import spread
 from groveline.operators.messages import decode, once, well_formed
-from groveline.operators.metrics import score_messages
+from groveline.operators.metrics import cell_counts, score_messages
 from groveline.operators.ordering import number_rows, running_sums
 from groveline.schema import CLASSES, MESSAGE_ID
 from groveline.sources.storage import cut_lineage
@@ -43,9 +43,9 @@ def with_running_totals(scores: DataFrame) -> DataFrame:
 def running_confusion(results: DataFrame) -> DataFrame:
     """The cumulative confusion matrix after each message, row by row in ``cell_counts``."""
     cells = [f"cell_{number}" for number in range(len(CLASSES) ** 2)]
-    counts = (f"{_occurrences('cell_nos', at)} AS {name}" for at, name in enumerate(cells))
-    located = results.withColumn("cell_nos", F.zip_with("y_true", "y_pred", _cell_no))
-    per_message = located.selectExpr(*SENDING_ORDER, "1 AS seq", *counts)
+    per_message = results.withColumn("counts", cell_counts()).selectExpr(
+        *SENDING_ORDER, "1 AS seq", *(f"counts[{at}] AS {name}" for at, name in enumerate(cells))
+    )
     summed = running_sums(cut_lineage(per_message), ["seq", *cells], SENDING_ORDER)
     seq = (F.col("seq") - 1).alias("seq")
     return summed.select(seq, *MESSAGE_ID, array_of(cells).alias("cell_counts"))
@@ -65,7 +65,7 @@ def running_histogram(results: DataFrame) -> DataFrame:
             "seq",
             f"seq div {block_size} AS block",
             "inline(transform(array_distinct(y_true), label -> struct("
-            f"label AS y_true, bigint({_occurrences('y_true', 'label')}) AS added)))",
+            "label AS y_true, bigint(size(y_true) - size(array_remove(y_true, label))) AS added)))",
         )
     )
 
@@ -117,14 +117,3 @@ def daily_accuracy_quantiles(scores: DataFrame) -> DataFrame:
         F.count("*").alias("n_messages"),
         *(sketch[place].alias(name) for place, name in enumerate(DAILY_QUANTILES)),
     )
-
-
-def _cell_no(y_true: Column, y_pred: Column) -> Column:
-    """A pair's place in the confusion matrix, row by row; null unless both classes are known."""
-    first, last = CLASSES[0], CLASSES[-1]
-    known = y_true.between(first, last) & y_pred.between(first, last)
-    return F.when(known, (y_true - first) * len(CLASSES) + y_pred - first)
-
-
-def _occurrences(array: str, item: str | int) -> str:
-    return f"size({array}) - size(array_remove({array}, {item}))"

@@ -81,27 +81,32 @@ class Topic(ABC):
     def send(self, messages: DataFrame, name: str) -> None:
         """Append messages that have their ids. ``name`` stays the same if this is repeated."""
 
-    def publish(self, batches: DataFrame, name: str | None = None) -> None:
+    def publish(self, batches: DataFrame, made_from: DataFrame, name: str | None = None) -> None:
         """Append new messages: ``msg_key``, ``batch_no``, ``payload`` and ``headers``.
 
         ``batch_no`` counts each key's messages from 0. A key keeps to one partition, and its
         offsets rise with ``batch_no``, which also becomes a header.
+
+        A key gets as many offsets as it has rows in ``made_from``, the rows behind the messages.
+        That leaves gaps, but no payload has to be built twice or kept just to be counted.
         """
         if self.ledger is None:
             raise ValueError("publishing to this topic needs a ledger folder")
         name = name or uuid.uuid4().hex
-        partition_no = F.pmod(F.hash("msg_key"), F.lit(self.partitions))
-        routed = batches.withColumn("partition_no", partition_no).persist()
-        try:
-            numbered, count = _number_per_partition(routed)
-            envelope = {
-                "msg_offset": F.col("place") + self.ledger.reserve(name, count),
-                "sent_at": _as_utc(F.current_timestamp()),
-                "headers": _with_headers(batch_no=F.col("batch_no")),
-            }
-            self.send(numbered.withColumns(envelope), name)
-        finally:
-            routed.unpersist()
+        route = {"partition_no": F.pmod(F.hash("msg_key"), F.lit(self.partitions))}
+        room = made_from.groupBy("msg_key").count().withColumns(route)
+        n_keys, n_offsets = room.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+        if n_keys <= MAX_BROADCAST_KEYS:
+            placed = _place_by_key(batches.withColumns(route), room)
+        else:
+            order = ["msg_key", "batch_no"]
+            placed = number_rows(batches.withColumns(route), "place", order, ["partition_no"])
+        envelope = {
+            "msg_offset": F.col("place") + self.ledger.reserve(name, n_offsets),
+            "sent_at": _as_utc(F.current_timestamp()),
+            "headers": _with_headers(batch_no=F.col("batch_no")),
+        }
+        self.send(placed.withColumns(envelope), name)
 
 
 class FolderTopic(Topic):
@@ -216,18 +221,14 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), ledger, options)
 
 
-def _number_per_partition(routed: DataFrame) -> tuple[DataFrame, int]:
-    """The messages with their ``place`` in their partition, and how many there are."""
-    per_key = routed.groupBy("partition_no", "msg_key").count()
-    n_keys, n_messages = per_key.agg(F.count("*"), F.sum("count")).first()
-    if n_keys > MAX_BROADCAST_KEYS:
-        return number_rows(routed, "place", ["msg_key", "batch_no"], ["partition_no"]), n_messages
+def _place_by_key(batches: DataFrame, room: DataFrame) -> DataFrame:
+    """Add a message's ``place`` in its partition, where each key takes up its ``count``."""
     through_key = F.sum("count").over(Window.partitionBy("partition_no").orderBy("msg_key"))
-    starts = per_key.select(
+    starts = room.select(
         F.col("msg_key").alias("start_key"), (through_key - F.col("count")).alias("start")
     )
-    joined = routed.join(F.broadcast(starts), F.col("msg_key").eqNullSafe(F.col("start_key")))
-    return joined.withColumn("place", F.col("start") + F.col("batch_no")), n_messages or 0
+    joined = batches.join(F.broadcast(starts), F.col("msg_key").eqNullSafe(F.col("start_key")))
+    return joined.withColumn("place", F.col("start") + F.col("batch_no"))
 
 
 def _with_headers(**values: Column) -> Column:

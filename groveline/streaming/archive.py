@@ -4,22 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from groveline.operators.messages import once
 from groveline.sources.storage import Folder
 from groveline.sources.topics import ENVELOPE_SCHEMA, Topic
-from groveline.streaming.consumer import Consumer
+from groveline.streaming.consumer import TopicConsumer
 
 
-class TopicArchive(Consumer):
+class TopicArchive(TopicConsumer):
     """Stores every message once, bytes unchanged, in a Parquet table divided by ``sent_on``.
 
     The state store knows which messages are stored, and the file sink's commit log hides the
     files of a failed step. ``FolderTopic(spark, archive.table.path)`` replays the archive.
     """
 
-    def __init__(self, source: Topic, folder: str):
-        super().__init__(source.spark, folder)
-        self.source = source
+    def __init__(self, source: Topic, folder: str, **options):
+        super().__init__(source, folder, **options)
         self.table = Folder(self.spark, f"{folder}/messages")
 
     def read(self) -> DataFrame:
@@ -28,6 +26,6 @@ class TopicArchive(Consumer):
         return self.spark.read.schema(f"{ENVELOPE_SCHEMA}, sent_on DATE").parquet(self.table.path)
 
     def _writer(self, max_per_step: int | None) -> DataStreamWriter:
-        messages = once(self.source.read_stream(max_per_step))
+        messages = self._once(self._deliveries(max_per_step))
         writer = messages.withColumn("sent_on", F.col("sent_at").cast("date")).writeStream
         return writer.format("parquet").partitionBy("sent_on").option("path", self.table.path)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from groveline.functions.payloads import FAULTS, MessageFormat
-from groveline.operators.messages import decode, once
+from groveline.operators.messages import decode, once, once_within
 from groveline.schema import DELIVERY_SCHEMA, MESSAGE_ID
 from groveline.session import run_together, tune
 from groveline.sources.outputs import AppendTable
@@ -72,7 +72,27 @@ class Consumer(ABC):
         return self.folder.names("identity-")[0].removeprefix("identity-")
 
 
-class MessageConsumer(Consumer):
+class TopicConsumer(Consumer):
+    """A consumer that handles each message of a topic once.
+
+    It remembers message ids for good, so a redelivery may come at any distance. Where that has
+    a known limit, ``remember_for``, such as ``"7 days"``, keeps the state from growing.
+    """
+
+    def __init__(self, source: Topic, folder: str, remember_for: str | None = None):
+        super().__init__(source.spark, folder)
+        self.source = source
+        self.remember_for = remember_for
+
+    def _deliveries(self, max_per_step: int | None) -> DataFrame:
+        """The stream to consume."""
+        return self.source.read_stream(max_per_step)
+
+    def _once(self, deliveries: DataFrame) -> DataFrame:
+        return once_within(deliveries, self.remember_for) if self.remember_for else once(deliveries)
+
+
+class MessageConsumer(TopicConsumer):
     """Decodes each message of a topic once, and hands every step to ``_store``.
 
     All messages are counted by status, and faulty ones are quarantined with their bytes. In
@@ -91,9 +111,9 @@ class MessageConsumer(Consumer):
         folder: str,
         strict: bool = False,
         after_step: Callable[[int], None] | None = None,
+        remember_for: str | None = None,
     ):
-        super().__init__(source.spark, folder)
-        self.source = source
+        super().__init__(source, folder, remember_for)
         self.message_format = message_format
         self.strict = strict
         self.after_step = after_step
@@ -106,10 +126,6 @@ class MessageConsumer(Consumer):
         steps = self.spark.read.json(self._outcomes.path, "status STRING, n_messages BIGINT")
         return steps.groupBy("status").agg(F.sum("n_messages").alias("n_messages"))
 
-    def _deliveries(self, max_per_step: int | None) -> DataFrame:
-        """The stream to consume."""
-        return self.source.read_stream(max_per_step)
-
     def _transform(self, decoded: DataFrame) -> DataFrame:
         """Stateless work on the decoded messages, of which only faulty ones have a payload."""
         return decoded
@@ -121,9 +137,9 @@ class MessageConsumer(Consumer):
     def _writer(self, max_per_step: int | None) -> DataStreamWriter:
         deliveries = self._deliveries(max_per_step)
         if self.condenses:
-            messages = once(self._handle(deliveries))
+            messages = self._once(self._handle(deliveries))
         else:
-            messages = self._handle(once(deliveries))
+            messages = self._handle(self._once(deliveries))
         return messages.writeStream.foreachBatch(self._run_step)
 
     def _handle(self, deliveries: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ class _FilePublisher(Consumer):
         batches = pack_batches(rows, ["line_no"], features=self.features)
         run_together(
             arrived.sparkSession,
-            lambda: self.target.publish(batches, self.step_name(step)),
+            lambda: self.target.publish(batches, rows, self.step_name(step)),
             lambda: self.quarantine.append(rejected_lines(parsed).hint("rebalance"), step),
         )
 

@@ -175,6 +175,18 @@ def test_a_step_takes_no_more_than_its_limit(spark, tmp_path):
     assert dashboard.histogram.read(0).collect() == [(1, "Spruce/Fir", 4)]
 
 
+@pytest.mark.parametrize(("duration", "n_samples"), [("1 day", 2), ("1 millisecond", 3)])
+def test_ids_are_remembered_for_a_time_after_arrival(spark, tmp_path, duration, n_samples):
+    topic, body = FolderTopic(spark, str(tmp_path / "topic")), {"y_pred": [1], "y_true": [1]}
+    first, years_late = message(0, body), message(1, body, minute=-(10**6))
+    state = str(tmp_path / "state")
+    monitor = monitors.ClassHistogram(topic, standard_classes(spark), state, remember_for=duration)
+    for name, delivery in {"first": first, "late": years_late, "again": first}.items():
+        deliver(topic, name, [delivery])
+        monitor.drain()
+    assert monitor.current().collect() == [(1, "Spruce/Fir", n_samples)]
+
+
 def test_strict_stage_passes_empty_messages_and_names_the_first_fault(spark, scaler, tmp_path):
     topics = Topics.at(spark, str(tmp_path))
     stage = ScalingStage(scaler, topics.raw, topics.processed, str(tmp_path / "s"), strict=True)
