@@ -17,11 +17,14 @@ from groveline.plans.catalog import QUERIES
 from groveline.schema import DEFAULT_BATCH_SIZE, DEFAULT_SEED, FEATURES
 from groveline.session import get_session
 from groveline.sources.csv_files import header_features, read_lines
+from groveline.sources.tables import standard_classes
 from groveline.sources.topics import open_topic
+from groveline.streaming import monitors
 from groveline.streaming.archive import TopicArchive
 from groveline.streaming.consumer import Consumer
 from groveline.streaming.file_publisher import CsvFolderPublisher
-from groveline.streaming.system import run_until
+from groveline.streaming.producer_series import ProducerSeries
+from groveline.streaming.system import Topics, run_until
 
 _ROWS_SHOWN = 100
 _TOPIC = "a folder, or kafka://host:port/topic"
@@ -37,6 +40,12 @@ _OPERANDS = {
     "folder": "where read positions, state and tables are kept from run to run",
     "output": "the folder to write to",
 }
+_MONITORS = {
+    "hourly-accuracy": monitors.HourlyAccuracy,
+    "producer-confusion": monitors.ConfusionByProducer,
+    "producer-series": ProducerSeries,
+    "producer-status": monitors.ProducerStatus,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -77,6 +86,8 @@ def _parser() -> ArgumentParser:
     consumer.add_argument("--remember-for", help="how long redeliveries are known, as in '7 days'")
     stage = ArgumentParser(add_help=False, parents=[consumer])
     stage.add_argument("--strict", action="store_true", help="fail on a faulty message")
+    brokers = ArgumentParser(add_help=False)
+    brokers.add_argument("--servers", help="Kafka brokers that hold the topics, instead of folders")
 
     train = add("train", _train, "data model", layout, seeded)
     standard = training.STANDARD_SETTINGS
@@ -100,8 +111,10 @@ def _parser() -> ArgumentParser:
     measure = add("measure", _measure, "source folder", stage)
     measure.add_argument("--classes", help="a Parquet table of cover_type and class_name")
     add("archive", _archive, "source folder", consumer)
-    live = add("live", _live, "data_dir folder")
-    live.add_argument("--servers", help="Kafka brokers that hold the topics, instead of folders")
+    monitor = add("monitor", _monitor, "source folder", consumer)
+    monitor.add_argument("summary", choices=_MONITORS)
+    add("serve", _serve, "training model folder", layout, stage, brokers)
+    add("live", _live, "data_dir folder", brokers)
     add("replay", _replay, "model folder")
 
     query = add("query", _query, "data_dir")
@@ -164,31 +177,54 @@ def _publish_csv(spark: SparkSession, args: Namespace) -> None:
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Publish every CSV file that appears in a folder."""
     target = open_topic(spark, args.target)
-    _serve(CsvFolderPublisher(args.csv, target, args.folder, _features(spark, args)), args)
+    _run_streams(args, CsvFolderPublisher(args.csv, target, args.folder, _features(spark, args)))
 
 
 def _scale(spark: SparkSession, args: Namespace) -> None:
     """The first stage: standardise the features of raw messages."""
     paths = args.training, args.source, args.target, args.folder
-    _serve(serving.scaling_stage(spark, *paths, _features(spark, args), **_options(args)), args)
+    stage = serving.scaling_stage(spark, *paths, _features(spark, args), **_stage_options(args))
+    _run_streams(args, stage)
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """The second stage: predict. The model may also be a table of trees, .onnx or .cbm."""
     paths = args.model, args.source, args.target, args.folder
-    _serve(serving.scoring_stage(spark, *paths, **_options(args)), args)
+    _run_streams(args, serving.scoring_stage(spark, *paths, **_stage_options(args)))
 
 
 def _measure(spark: SparkSession, args: Namespace) -> None:
     """The third stage: keep accuracy series, class histogram and confusion matrix current."""
     classes = spark.read.parquet(args.classes) if args.classes else None
-    _serve(serving.metrics_stage(spark, args.source, args.folder, classes, **_options(args)), args)
+    stage = serving.metrics_stage(spark, args.source, args.folder, classes, **_stage_options(args))
+    _run_streams(args, stage)
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Store every message of a topic once, in a table divided by day."""
     source = open_topic(spark, args.source)
-    _serve(TopicArchive(source, args.folder, remember_for=args.remember_for), args)
+    _run_streams(args, TopicArchive(source, args.folder, remember_for=args.remember_for))
+
+
+def _monitor(spark: SparkSession, args: Namespace) -> None:
+    """Keep a further summary of the result topic current, and show it at the end."""
+    source = open_topic(spark, args.source)
+    monitor = _MONITORS[args.summary](source, args.folder, remember_for=args.remember_for)
+    _run_streams(args, monitor)
+    _show(monitor.current())
+
+
+def _serve(spark: SparkSession, args: Namespace) -> None:
+    """Run all three stages. Without brokers, producers send to FOLDER/topics/raw_data."""
+    stages = serving.all_stages(
+        serving.open_scaler(spark, args.training, _features(spark, args)),
+        serving.open_classifier(spark, args.model),
+        standard_classes(spark),
+        Topics.at(spark, f"{args.folder}/topics", args.servers),
+        args.folder,
+        **_stage_options(args),
+    )
+    _run_streams(args, *stages)
 
 
 def _live(spark: SparkSession, args: Namespace) -> None:
@@ -220,18 +256,19 @@ def _features(spark: SparkSession, args: Namespace) -> tuple[str, ...]:
     return header_features(spark, args.features_of) if args.features_of else FEATURES
 
 
-def _options(args: Namespace) -> dict[str, object]:
+def _stage_options(args: Namespace) -> dict[str, object]:
     return {"strict": args.strict, "remember_for": args.remember_for}
 
 
-def _serve(stage: Consumer, args: Namespace) -> None:
+def _run_streams(args: Namespace, *consumers: Consumer) -> None:
     if args.drain:
-        stage.drain(args.max_per_step)
+        for consumer in consumers:
+            consumer.drain(args.max_per_step)
         return
     stop = Event()
     for request in (signal.SIGINT, signal.SIGTERM):
         signal.signal(request, lambda *_: stop.set())
-    run_until(stop, [stage], args.interval, args.max_per_step)
+    run_until(stop, consumers, args.interval, args.max_per_step)
 
 
 def _show(rows: DataFrame) -> None:

@@ -15,7 +15,8 @@ SQL_DEFAULTS = {
     # JSON payloads compress twentyfold, so a few stored bytes are already a task's worth of work.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # A payload can be half a megabyte, and a batch of them lies in one array.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Streams remember the id of every message they have seen, which belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,6 +39,8 @@ START_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Enough for the generated classes of several streams, so that steps don't compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 
 QUARANTINE_SCHEMA = f"{DELIVERY_SCHEMA}, status STRING"
 
+StepHandler = Callable[[DataFrame, int], None]
+
 
 class BadMessageError(ValueError):
     """A consumer in strict mode has met an undecodable or misshapen message."""
@@ -39,14 +41,18 @@ class Consumer(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = tune(spark)
         self.folder = Folder(spark, folder)
+        self._query: StreamingQuery | None = None
 
     def start(self, interval: str = "1 second", max_per_step: int | None = None) -> StreamingQuery:
-        """Keep handling new input, in steps at the given interval, until the query is stopped."""
-        return self._checkpointed(max_per_step).trigger(processingTime=interval).start()
+        """Keep handling new input, in steps at the given interval, until the query is stopped.
+
+        A step that is under way then is abandoned, and the next start does it again.
+        """
+        return self._start(max_per_step, processingTime=interval)
 
     def drain(self, max_per_step: int | None = None) -> Self:
         """Handle all input that is there now, then stop. Source and sink errors are raised."""
-        query = self._checkpointed(max_per_step).trigger(availableNow=True).start()
+        query = self._start(max_per_step, availableNow=True)
         try:
             query.awaitTermination()
         finally:
@@ -61,9 +67,26 @@ class Consumer(ABC):
     def _writer(self, max_per_step: int | None) -> DataStreamWriter:
         """The query from source to sink."""
 
-    def _checkpointed(self, max_per_step: int | None) -> DataStreamWriter:
-        writer = self._writer(max_per_step)
-        return writer.option("checkpointLocation", self.folder.child("checkpoint"))
+    def _start(self, max_per_step: int | None, **trigger) -> StreamingQuery:
+        writer = self._writer(max_per_step).trigger(**trigger)
+        self._query = None
+        self._query = writer.start(checkpointLocation=self.folder.child("checkpoint"))
+        return self._query
+
+    def _step_by_step(self, stream: DataFrame, handle: StepHandler) -> DataStreamWriter:
+        """A writer that calls ``handle`` with the rows and the number of each step."""
+
+        def run_step(rows: DataFrame, step: int) -> None:
+            try:
+                handle(rows, step)
+            except Exception:
+                if self._query is None or self._query.isActive:
+                    raise
+                # After a stop, Spark searches the error's text with a pattern that overflows the
+                # stack on the long trace of a cancelled job.
+                raise InterruptedError(f"stopped during step {step}") from None
+
+        return stream.writeStream.foreachBatch(run_step)
 
     @cached_property
     def _identity(self) -> str:
@@ -140,7 +163,7 @@ class MessageConsumer(TopicConsumer):
             messages = self._once(self._handle(deliveries))
         else:
             messages = self._handle(self._once(deliveries))
-        return messages.writeStream.foreachBatch(self._run_step)
+        return self._step_by_step(messages, self._run_step)
 
     def _handle(self, deliveries: DataFrame) -> DataFrame:
         decoded = decode(deliveries, self.message_format)

@@ -48,7 +48,7 @@ class _FilePublisher(Consumer):
         return arrived
 
     def _writer(self, max_per_step: int | None) -> DataStreamWriter:
-        return self._arrivals(max_per_step).writeStream.foreachBatch(self._publish)
+        return self._step_by_step(self._arrivals(max_per_step), self._publish)
 
     def _publish(self, arrived: DataFrame, step: int) -> None:
         parsed = cut_lineage(parse_lines(self._numbered(arrived), self.features))

@@ -1,6 +1,8 @@
 """The whole workflow from the command line, on a made-up CSV file with its own column names."""
 
 import random
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 
@@ -9,44 +11,74 @@ from groveline.jobs.exports import split_location
 from groveline.plans.catalog import QUERIES
 from groveline.sources.outputs import Versions
 
+EXPECTED_SERIES = [("producer_4", 0, 16, 1.0), ("producer_4", 1, 4, 1.0)]
 
-def run(*arguments) -> None:
-    main([str(argument) for argument in arguments])
 
+def run(*arguments) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        main([str(argument) for argument in arguments])
+    return printed.getvalue()
 
-@pytest.fixture
-def cells_csv(tmp_path):
+
+def series(spark, dashboard) -> list:
+    points = spark.read.parquet(f"{dashboard}/series")
+    return sorted(points.select("msg_key", "batch_no", "n_samples", "accuracy").collect())
+
+
+@pytest.fixture(scope="module")
+def folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("workflow")
+
+
+@pytest.fixture(scope="module")
+def cells_csv(folder):
     rng = random.Random(5)
     labels = rng.choices((1, 2, 7), k=200)
     lines = [f"{no},{1000 * label},{rng.random()},{label}" for no, label in enumerate(labels)]
-    path = tmp_path / "cells.csv"
+    path = folder / "cells.csv"
     path.write_text("\n".join(["Unnamed: 0,Height (m),Soil.pH,Cover_Type", *lines]))
     return path
 
 
-def test_from_a_csv_file_to_the_dashboard(spark, cells_csv, tmp_path, capsys):
-    model, raw, processed, results = (tmp_path / name for name in ("model", "a", "b", "c"))
-    own_layout = ("--features-of", cells_csv)
-    run("train", cells_csv, model, *own_layout, "--depth", 2, "--rounds", 3)
-    assert "Accuracy: 100.00%" in capsys.readouterr().out
+@pytest.fixture(scope="module")
+def model(spark, cells_csv, folder):
+    settings = ("--features-of", cells_csv, "--depth", 2, "--rounds", 3)
+    assert "Accuracy: 100.00%" in run("train", cells_csv, folder / "model", *settings)
+    return folder / "model"
+
 
+@pytest.fixture(scope="module")
+def raw(spark, cells_csv, model, folder):
+    topic = folder / "topics" / "raw_data"
     holdout = split_location(Versions(spark, model).location(), "test_1")
-    run("publish-csv", holdout, raw, *own_layout, "--producer", 4, "--batch-size", 16)
+    settings = ("--features-of", cells_csv, "--producer", 4, "--batch-size", 16)
+    run("publish-csv", holdout, topic, *settings)
+    return topic
+
+
+def test_stages_run_one_by_one(spark, model, raw, tmp_path):
+    processed, results = tmp_path / "processed", tmp_path / "results"
     run("scale", model, raw, processed, tmp_path / "scaling", "--drain", "--strict")
     run("score", model, processed, results, tmp_path / "scoring", "--drain", "--strict")
     run("measure", results, tmp_path / "dashboard", "--drain")
-    series = spark.read.parquet(f"{tmp_path}/dashboard/series")
-    points = sorted(series.select("msg_key", "batch_no", "n_samples", "accuracy").collect())
-    assert points == [("producer_4", 0, 16, 1.0), ("producer_4", 1, 4, 1.0)]
+    assert series(spark, tmp_path / "dashboard") == EXPECTED_SERIES
+    status = run("monitor", results, tmp_path / "status", "producer-status", "--drain")
+    assert "|producer_4|2|20|1.0|" in status.replace(" ", "")
+
+
+def test_one_command_serves_all_stages(spark, model, raw, folder):
+    run("serve", model, model, folder, "--drain", "--remember-for", "7 days")
+    assert series(spark, folder / "dashboard") == EXPECTED_SERIES
+
 
-    run("predict", cells_csv, model, tmp_path / "predictions")
-    predictions = spark.read.parquet(Versions(spark, tmp_path / "predictions").location())
+def test_rows_are_scored_offline(spark, cells_csv, model, tmp_path):
+    run("predict", cells_csv, model, tmp_path)
+    predictions = spark.read.parquet(Versions(spark, tmp_path).location())
     assert predictions.where("y_true = y_pred").count() == 200
 
 
-def test_a_query_is_shown_or_written(spark, awkward_dir, tmp_path, capsys):
-    run("query", awkward_dir, "class_histogram")
-    assert "row_share" in capsys.readouterr().out
+def test_a_query_is_shown_or_written(spark, awkward_dir, tmp_path):
+    assert "row_share" in run("query", awkward_dir, "class_histogram")
     run("query", awkward_dir, "confusion_matrix", "--output", tmp_path / "matrix")
     assert spark.read.parquet(str(tmp_path / "matrix")).count() == 7
 

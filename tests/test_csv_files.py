@@ -92,8 +92,8 @@ def test_control_totals_of_the_export_match_the_split(spark, request, folder):
     assert {row[:2]: row.elevation_sum for row in totals} == pytest.approx(dict(sums))
 
 
-def test_each_producer_gets_a_folder_of_headered_files(spark, awkward_dir, tmp_path):
+def test_each_producer_gets_headered_files_in_id_order(spark, awkward_dir, tmp_path):
     export_feeds(read_table(spark, awkward_dir, "feed_rows"), str(tmp_path))
     own = [row for row in stored_rows(awkward_dir, "feed_rows") if row["producer_id"] == -4]
     written = csv_contents(f"{Versions(spark, str(tmp_path)).location()}/producer_id=-4", HEADER)
-    assert Counter(written) == Counter(map(content_of, own))
+    assert written == [content_of(row) for row in sorted(own, key=lambda row: row["row_id"])]

@@ -1,6 +1,7 @@
 """Stream consumers under restarts, replays, late messages and faults."""
 
 import json
+import time
 from threading import Event
 
 import pytest
@@ -210,6 +211,27 @@ def test_stages_run_until_they_are_told_to_stop(spark, scaler, tmp_path):
     assert topics.processed.read().count() == 1
 
 
+def test_a_step_that_is_cut_off_by_a_stop_is_done_again(spark, scaler, tmp_path, monkeypatch):
+    topics, sending = Topics.at(spark, str(tmp_path)), Event()
+    deliver(topics.raw, "one", [message(0, {"height": 8, "Cover_Type": 2})])
+    stage = ScalingStage(scaler, topics.raw, topics.processed, str(tmp_path / "state"))
+
+    def send_slowly(messages, name: str) -> None:
+        sending.set()
+        messages.selectExpr("reflect('java.lang.Thread', 'sleep', 60000L)").collect()
+
+    with monkeypatch.context() as patch:
+        patch.setattr(topics.processed, "send", send_slowly)
+        query = stage.start()
+        assert sending.wait(60)
+        while query.isActive and not spark.sparkContext.statusTracker().getActiveJobsIds():
+            time.sleep(0.1)
+        query.stop()
+    assert "stopped during step 0" in str(query.exception())
+    assert topics.processed.read().count() == 0
+    assert stage.drain().target.read().count() == 1
+
+
 def test_a_sink_that_cannot_be_written_fails_the_run(spark, scaler, tmp_path):
     topics = Topics.at(spark, str(tmp_path))
     deliver(topics.raw, "one", [message(0, {"height": 8, "Cover_Type": 2})])
