@@ -4,12 +4,15 @@ The ordered rows are cut into slices of similar size. Sums per slice give what e
 carries in from the slices before it, and a window over one slice at a time adds the rest.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from groveline.functions.arrays import to_vectors
 from groveline.functions.values import quoted
 from groveline.session import shuffle_width
 
@@ -69,6 +72,35 @@ def running_sums(
     return summed.where("_is_row").drop("_is_row")
 
 
+def running_vector_sums(rows: DataFrame, column: str, order: Sequence[str]) -> DataFrame:
+    """``running_sums`` over all rows, item by item, for a column of equally long integer lists.
+
+    A window would need a column per item. What the slices carry in is one list each.
+    """
+    n_slices = shuffle_width(rows.sparkSession)
+    sliced = _with_slice(rows, order, (), n_slices)
+    items = sliced.select("_slice", F.posexplode(column).alias("item", "amount"))
+    totals = items.groupBy("_slice", "item").sum("amount").toArrow()
+    slice_nos, item_nos, amounts = (values.to_numpy() for values in totals.columns)
+    slice_sums = np.zeros((n_slices, item_nos.max(initial=-1) + 1), np.int64)
+    slice_sums[slice_nos, item_nos] = amounts
+    carried = slice_sums.cumsum(axis=0) - slice_sums
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        so_far = carried.copy()
+        for batch in batches:
+            own_slices = batch["_slice"].to_numpy()
+            sums = batch[column].flatten().to_numpy().reshape(len(batch), -1).copy()
+            for slice_no in np.unique(own_slices):
+                in_slice = np.flatnonzero(own_slices == slice_no)
+                sums[in_slice] = so_far[slice_no] + sums[in_slice].cumsum(axis=0)
+                so_far[slice_no] = sums[in_slice[-1]]
+            yield batch.set_column(batch.schema.get_field_index(column), column, to_vectors(sums))
+
+    in_order = sliced.repartitionById(n_slices, "_slice").sortWithinPartitions(*order)
+    return in_order.mapInArrow(add_up, sliced.schema).drop("_slice")
+
+
 def _with_slice(
     rows: DataFrame, order: Sequence[str], group: Sequence[str], n_slices: int
 ) -> DataFrame:

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from groveline.functions.payloads import RESULT
-from groveline.functions.values import array_of
 from groveline.operators.distribution import spread
 from groveline.operators.messages import decode, once, well_formed
 from groveline.operators.metrics import cell_counts, score_messages
-from groveline.operators.ordering import number_rows, running_sums
-from groveline.schema import CLASSES, MESSAGE_ID
+from groveline.operators.ordering import number_rows, running_sums, running_vector_sums
+from groveline.schema import MESSAGE_ID
 from groveline.sources.storage import cut_lineage
 
 SENDING_ORDER = ("sent_at", *MESSAGE_ID)
@@ -42,13 +41,12 @@ def with_running_totals(scores: DataFrame) -> DataFrame:
 
 def running_confusion(results: DataFrame) -> DataFrame:
     """The cumulative confusion matrix after each message, row by row in ``cell_counts``."""
-    cells = [f"cell_{number}" for number in range(len(CLASSES) ** 2)]
-    per_message = results.withColumn("counts", cell_counts()).selectExpr(
-        *SENDING_ORDER, "1 AS seq", *(f"counts[{at}] AS {name}" for at, name in enumerate(cells))
+    # A leading 1 per message adds up to the messages so far.
+    counts = F.array_prepend(cell_counts(), 1).alias("counts")
+    per_message = cut_lineage(results.select(*SENDING_ORDER, counts))
+    return running_vector_sums(per_message, "counts", SENDING_ORDER).selectExpr(
+        "counts[0] - 1 AS seq", *MESSAGE_ID, "slice(counts, 2, size(counts)) AS cell_counts"
     )
-    summed = running_sums(cut_lineage(per_message), ["seq", *cells], SENDING_ORDER)
-    seq = (F.col("seq") - 1).alias("seq")
-    return summed.select(seq, *MESSAGE_ID, array_of(cells).alias("cell_counts"))
 
 
 def running_histogram(results: DataFrame) -> DataFrame:

@@ -39,8 +39,9 @@ START_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Enough for the generated classes of several streams, so that steps don't compile them anew.
+    # Lets all steps and streams share their generated classes instead of compiling them anew.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

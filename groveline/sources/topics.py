@@ -24,8 +24,10 @@ ENVELOPE = ("partition_no", "msg_offset", "msg_key", "sent_at", "payload", "head
 # Up to this many keys, a publication is numbered without shuffling its payloads.
 MAX_BROADCAST_KEYS = 200_000
 # What a stream step takes by default, per task: stored bytes of a folder, messages of a broker.
-STEP_BYTES_PER_TASK = 64 << 20
-STEP_MESSAGES_PER_TASK = 50_000
+STEP_BYTES_PER_TASK = 16 << 20
+STEP_MESSAGES_PER_TASK = 10_000
+# Payloads compress twentyfold. Small row groups let even a step of one file use many tasks.
+_SEGMENT_OPTIONS = {"compression": "zstd", "parquet.block.size": 2 << 20}
 
 
 class OffsetLedger:
@@ -139,7 +141,7 @@ class FolderTopic(Topic):
 
     def send(self, messages: DataFrame, name: str) -> None:
         if not self.folder.has(f"segment-{name}"):
-            writer = messages.select(*ENVELOPE).write
+            writer = messages.select(*ENVELOPE).write.options(**_SEGMENT_OPTIONS)
             with self.folder.creating(f"segment-{name}") as path:
                 writer.option("maxRecordsPerFile", self.messages_per_file).parquet(path)
 

@@ -101,6 +101,19 @@ def test_stored_scores_and_summing_in_stages_change_nothing(labelled, small_mode
     assert model.losses == pytest.approx(small_model.losses, rel=1e-5)
 
 
+def test_losing_the_cached_rows_changes_nothing(spark, labelled, small_model, monkeypatch):
+    run_pass = shards.Shards.run_pass
+
+    def lose_cache_first(cached, requests):
+        spark.catalog.clearCache()
+        return run_pass(cached, requests)
+
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 5)
+    monkeypatch.setattr(shards.Shards, "run_pass", lose_cache_first)
+    (model,) = fit_boosted_trees(labelled, [small_model.scaler], [FEW_ROUNDS])
+    assert model.losses == pytest.approx(small_model.losses, rel=1e-5)
+
+
 def test_models_that_share_passes_equal_those_fitted_alone(labelled, small_model):
     other = replace(FEW_ROUNDS, depth=2, max_rounds=2, new_tests=1)
     short, same = fit_boosted_trees(labelled, [small_model.scaler], [other, FEW_ROUNDS])

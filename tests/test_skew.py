@@ -1,11 +1,13 @@
 """The building blocks for hot keys give the plain result, and divide the work evenly."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from groveline.operators.distribution import join_lookup
-from groveline.operators.ordering import number_rows, running_sums
+from groveline.operators.distribution import join_lookup, spread
+from groveline.operators.ordering import number_rows, running_sums, running_vector_sums
 from groveline.plans import exploration, learning, messaging, preparation, quality
 from tests.support import assert_same_rows, physical_plan, setting
 
@@ -41,11 +43,28 @@ def test_running_sums_equal_a_plain_window(spark, skewed, group, n_partitions):
         assert sorted(summed.collect()) == sorted(expected.collect())
 
 
+def test_running_vector_sums_equal_a_plain_window_per_item(spark, skewed):
+    so_far = Window.orderBy("time", "id")
+    expected = skewed.select("id", F.array(F.sum("amount").over(so_far), F.sum("id").over(so_far)))
+    vectors = skewed.withColumn("vector", F.array("amount", "id"))
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "700"):
+        summed = running_vector_sums(vectors, "vector", ["time", "id"])
+        assert sorted(summed.select("id", "vector").collect()) == sorted(expected.collect())
+    assert largest_task_share(summed) < 0.25
+
+
 @pytest.mark.parametrize("group", [[], ["key"]])
 def test_numbering_gives_no_task_a_whole_hot_group(skewed, group):
     assert largest_task_share(number_rows(skewed, "number", ["time", "id"], group)) < 0.25
 
 
+@pytest.mark.parametrize(("row_group_size", "is_shuffled"), [(1000, True), (1, False)])
+def test_only_a_scan_of_few_row_groups_is_dealt_out(spark, tmp_path, row_group_size, is_shuffled):
+    path = str(tmp_path / "numbers.parquet")
+    pq.write_table(pa.table({"number": range(1000)}), path, row_group_size=row_group_size)
+    assert ("Exchange" in physical_plan(spread(spark.read.parquet(path)))) == is_shuffled
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_is_broadcast_only_below_its_limit(spark, skewed, how):
     lookup = spark.createDataFrame([("hot", 1), (None, 2), ("5", 3)], "key STRING, found INT")
