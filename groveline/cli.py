@@ -94,6 +94,7 @@ def _parser() -> ArgumentParser:
     train.add_argument("--depth", type=int, default=standard.depth, help="tests per tree")
     train.add_argument("--rate", type=float, default=standard.learning_rate, help="learning rate")
     train.add_argument("--rounds", type=int, default=standard.max_rounds, help="most trees to fit")
+    train.add_argument("--min-gain", type=float, default=standard.min_gain, help="less is a stall")
     train.add_argument("--all-rounds", action="store_true", help="go on when the loss stalls")
     add("split", _split, "data output", layout, seeded)
     fit_scaler = add("fit-scaler", _fit_scaler, "data scaler", layout)
@@ -125,7 +126,7 @@ def _parser() -> ArgumentParser:
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Profile and split labelled rows, fit scaler and trees, evaluate and save them."""
-    min_gain = None if args.all_rounds else training.STANDARD_SETTINGS.min_gain
+    min_gain = None if args.all_rounds else args.min_gain
     settings = BoostingSettings(args.depth, args.rate, args.rounds, min_gain)
     run = training.train(spark, args.data, args.model, settings, args.seed, _features(spark, args))
     print(run.report("accuracy").first().report_line)

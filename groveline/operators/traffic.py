@@ -12,7 +12,7 @@ from groveline.operators.messages import decode, usable_messages
 from groveline.operators.metrics import n_samples
 from groveline.schema import MESSAGE_ID
 from groveline.session import shuffle_width
-from groveline.sources.storage import cut_lineage
+from groveline.sources.storage import as_table, cut_lineage
 
 PARTITION = ("topic", "partition_no")
 GROUP_PARTITION = ("group_name", *PARTITION)
@@ -108,7 +108,8 @@ def resends(deliveries: DataFrame, message_format: MessageFormat) -> DataFrame:
             "original.msg_offset AS original_offset",
         )
     )
-    repeated = deliveries.join(repeats, list(MESSAGE_ID))
+    # Written out, the repeats have a known size. If it is small, Spark moves no payloads to join.
+    repeated = deliveries.join(as_table(repeats.distinct()), list(MESSAGE_ID))
     return usable_messages(repeated, message_format).select(
         *MESSAGE_ID,
         "msg_key",

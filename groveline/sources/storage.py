@@ -150,7 +150,7 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 
 def as_table(rows: DataFrame) -> DataFrame:
-    """Like ``cut_lineage``, but as Parquet, for rows of which many scans read a few columns."""
+    """Like ``cut_lineage``, but as Parquet: scans read only their columns, and know the size."""
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)

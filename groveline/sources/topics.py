@@ -27,7 +27,8 @@ MAX_BROADCAST_KEYS = 200_000
 STEP_BYTES_PER_TASK = 16 << 20
 STEP_MESSAGES_PER_TASK = 10_000
 # Payloads compress twentyfold. Small row groups let even a step of one file use many tasks.
-_SEGMENT_OPTIONS = {"compression": "zstd", "parquet.block.size": 2 << 20}
+MESSAGE_FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": 2 << 20}
+_PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.compression.type": "zstd"}
 
 
 class OffsetLedger:
@@ -141,7 +142,7 @@ class FolderTopic(Topic):
 
     def send(self, messages: DataFrame, name: str) -> None:
         if not self.folder.has(f"segment-{name}"):
-            writer = messages.select(*ENVELOPE).write.options(**_SEGMENT_OPTIONS)
+            writer = messages.select(*ENVELOPE).write.options(**MESSAGE_FILE_OPTIONS)
             with self.folder.creating(f"segment-{name}") as path:
                 writer.option("maxRecordsPerFile", self.messages_per_file).parquet(path)
 
@@ -187,7 +188,7 @@ class KafkaTopic(Topic):
             F.col("payload").alias("value"),
             F.map_entries(headers).cast("ARRAY<STRUCT<key STRING, value BINARY>>").alias("headers"),
         )
-        options = {"topic": self.name, "kafka.acks": "all", **self.options}
+        options = {"topic": self.name, **_PRODUCER_OPTIONS, **self.options}
         records.write.format("kafka").options(**options).mode("append").save()
 
     def _load(self, reader, limit: dict[str, int]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from groveline.sources.storage import Folder
-from groveline.sources.topics import ENVELOPE_SCHEMA, Topic
+from groveline.sources.topics import ENVELOPE_SCHEMA, MESSAGE_FILE_OPTIONS, Topic
 from groveline.streaming.consumer import TopicConsumer
 
 
@@ -28,4 +28,5 @@ class TopicArchive(TopicConsumer):
     def _writer(self, max_per_step: int | None) -> DataStreamWriter:
         messages = self._once(self._deliveries(max_per_step))
         writer = messages.withColumn("sent_on", F.col("sent_at").cast("date")).writeStream
-        return writer.format("parquet").partitionBy("sent_on").option("path", self.table.path)
+        by_day = writer.format("parquet").partitionBy("sent_on")
+        return by_day.options(path=self.table.path, **MESSAGE_FILE_OPTIONS)

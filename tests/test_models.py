@@ -95,6 +95,7 @@ def test_gradient_sums_equal_sums_over_the_rows_of_each_leaf_and_test():
 
 def test_stored_scores_and_summing_in_stages_change_nothing(labelled, small_model, monkeypatch):
     monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "SINGLE_PRECISION_ROWS", 0)
     monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 60)
     monkeypatch.setattr(shards, "FAN_IN", 2)
     (model,) = fit_boosted_trees(labelled, [small_model.scaler], [FEW_ROUNDS])
