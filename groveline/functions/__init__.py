@@ -1 +1 @@
-"""Column expressions: missing values, JSON payloads and CSV cells."""
+"""Column expressions: missing values, JSON payloads, CSV cells, and NumPy on vectors."""

@@ -1,5 +1,6 @@
 """The standard scaler: per-feature statistics that can be merged, stored and applied."""
 
+import json
 from collections.abc import Sequence
 from typing import Self
 
@@ -132,7 +133,7 @@ class Scaler:
         one-hot flags, so what becomes of a zero is printed beforehand.
         """
         values = [f"vector[{position}]" for position in range(len(self.features))]
-        zeros = ("null" if np.isnan(zero) else zero for zero in self.transform(np.zeros(1)))
+        zeros = (json.dumps(None if np.isnan(z) else z) for z in self.transform(np.zeros(1)))
         numbers = ", ".join(
             f"if({value} = 0, '{zero}', coalesce(string({term}), 'null'))"
             for value, zero, term in zip(values, zeros, self._terms(values), strict=True)

@@ -20,7 +20,7 @@ from groveline.streaming.archive import TopicArchive
 from groveline.streaming.dashboard import Dashboard
 from groveline.streaming.producer_series import ProducerSeries
 from groveline.streaming.stages import FusedScoring, ScalingStage
-from groveline.streaming.system import Topics, prediction_stages, run_until
+from groveline.streaming.system import Topics, pass_through, prediction_stages, run_until
 from groveline.streaming.takeover import MetricsTakeover
 from tests.support import assert_matches_sql, deliver, message, run_sql, stored_rows
 
@@ -232,6 +232,17 @@ def test_a_step_that_is_cut_off_by_a_stop_is_done_again(spark, scaler, tmp_path,
     assert stage.drain().target.read().count() == 1
 
 
+def test_a_failing_producer_stops_the_stages(spark, scaler, tmp_path):
+    def publish() -> None:
+        raise OSError("no feed")
+
+    topics = Topics.at(spark, str(tmp_path))
+    stage = ScalingStage(scaler, topics.raw, topics.processed, str(tmp_path / "state"))
+    with pytest.raises(OSError, match="no feed"):
+        pass_through(publish, [stage])
+    assert spark.streams.active == []
+
+
 def test_a_sink_that_cannot_be_written_fails_the_run(spark, scaler, tmp_path):
     topics = Topics.at(spark, str(tmp_path))
     deliver(topics.raw, "one", [message(0, {"height": 8, "Cover_Type": 2})])
