@@ -22,6 +22,11 @@ class Folder:
         self._fs = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
         self._created: list[str] = []
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with its file system."""
+        return self._fs.makeQualified(self._at()).toString()
+
     def child(self, name: str) -> str:
         """The path of an entry in this folder."""
         return f"{self.path}/{name}"
