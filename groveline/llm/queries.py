@@ -4,20 +4,52 @@ Every query is a function of ``(spark, data_dir)`` and reports on each document.
 returns texts, the report holds their digests instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groveline.llm import exact_dedup, licences, mixing, packing, quality
+from groveline.llm import (
+    exact_dedup,
+    language,
+    licences,
+    mixing,
+    near_duplicates,
+    packing,
+    pii,
+    quality,
+    substring_dedup,
+    suffix_dedup,
+)
 from groveline.llm.documents import read_documents
+from groveline.llm.pii_candidates import BASE_KINDS
+from groveline.llm.pii_examples import made_up_examples
 
 STANDARD_MIX = mixing.Mix(weights=(5, 2, 1), total_share=1.0, max_epochs=3)
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language. A quarter of them is ``held_out`` of the fit, to judge it by."""
+    docs = read_documents(spark, data_dir)
+    held_out = F.expr("crc32(CAST(doc_id AS STRING)) % 4 <=> 2")
+    guesses = language.identify(docs, language.fit_profile(docs.where(~held_out)))
+    return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in a training sequence."""
     return packing.pack(read_documents(spark, data_dir))
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that occur twice."""
+    return suffix_dedup.remove_repeated_bytes(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        _n_removed(),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts, and whether they are usual for its language and source."""
     return quality.assess(read_documents(spark, data_dir)).select(
@@ -33,6 +65,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and the number of documents that it is similar to."""
+    return near_duplicates.similarity_join(read_documents(spark, data_dir))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays for each text. The newer half is checked against the indexed older."""
     verdicts = exact_dedup.find_copies(read_documents(spark, data_dir), n_loads=2)
@@ -50,3 +87,35 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies"
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data. Counts and digest cover the well-formed values."""
+    docs = read_documents(spark, data_dir)
+    found = pii.redact(docs, pii.fit_detector(made_up_examples(docs)))
+    base = F.filter("spans", lambda span: span.probability.isNull())
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 20 words that have occurred before."""
+    return substring_dedup.remove_repeated_words(read_documents(spark, data_dir)).select(
+        "doc_id", "n_words", _n_removed(), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def _n_removed() -> Column:
+    return F.expr("aggregate(spans, 0L, (n, span) -> n + span.end - span.start) AS n_removed")
