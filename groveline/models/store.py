@@ -1,24 +1,57 @@
 """Saved models. A model path holds versions, each with its scaler beside its trees."""
 
-from pyspark.sql import SparkSession
+import json
+from dataclasses import asdict
 
-from groveline.models.boosting import BoostedTrees
-from groveline.models.trees import TreeModel
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+
+from groveline.models.boosting import BoostedTrees, BoostingSettings
+from groveline.models.histograms import Candidates
+from groveline.models.trees import TreeModel, collect_trees
 from groveline.operators.scaling import Scaler
 from groveline.session import run_together
 from groveline.sources.outputs import Versions
+from groveline.sources.storage import Folder
 
 SCALER_PART = "scaler"
 TREES_PART = "trees"
+_PROGRESS_FILE = "progress.json"
 
 
 def write_model(spark: SparkSession, model: BoostedTrees, folder: str) -> None:
     """Write trees and scaler statistics as two Parquet tables in a new folder."""
-    trees = spark.createDataFrame(model.ensemble.to_arrow())
+    write_parts(spark.createDataFrame(model.ensemble.to_arrow()).coalesce(1), model.scaler, folder)
+
+
+def write_parts(trees: DataFrame, scaler: Scaler, folder: str) -> None:
+    """``write_model`` for a table of trees and the scaler that goes with it."""
+    spark = trees.sparkSession
     run_together(
         spark,
-        lambda: trees.coalesce(1).write.parquet(f"{folder}/{TREES_PART}"),
-        lambda: model.scaler.write(spark, f"{folder}/{SCALER_PART}"),
+        lambda: trees.write.parquet(f"{folder}/{TREES_PART}"),
+        lambda: scaler.write(spark, f"{folder}/{SCALER_PART}"),
+    )
+
+
+def write_progress(spark: SparkSession, model: BoostedTrees, folder: str) -> None:
+    """``write_model``, and all else that is needed to go on training exactly as before."""
+    write_model(spark, model, folder)
+    state = {name: getattr(model, name) for name in ("n_rows", "tests", "losses", "growing")}
+    state["settings"] = asdict(model.settings)
+    state["candidates"] = [array.tolist() for array in model.candidates]
+    Folder(spark, folder).write_text(_PROGRESS_FILE, json.dumps(state))
+
+
+def read_progress(spark: SparkSession, folder: str) -> BoostedTrees:
+    """What ``write_progress`` wrote."""
+    state = json.loads(Folder(spark, folder).read_text(_PROGRESS_FILE))
+    return BoostedTrees(
+        settings=BoostingSettings(**state.pop("settings")),
+        scaler=Scaler.read(spark, f"{folder}/{SCALER_PART}"),
+        candidates=Candidates(*map(np.array, state.pop("candidates"))),
+        values=list(collect_trees(spark.read.parquet(f"{folder}/{TREES_PART}")).values),
+        **state,
     )
 
 

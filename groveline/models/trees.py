@@ -5,7 +5,7 @@ at ``split_features[i]`` is greater than ``split_borders[i]``, and fails for a m
 The tests that hold are the bits of the leaf's number, and a leaf has one value per class.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Self
@@ -103,8 +103,7 @@ class TreeModel:
     ) -> Self:
         """Load a Parquet table of trees. If it is too large to broadcast, tasks stream it."""
         trees = spark.read.schema(TREE_SCHEMA).parquet(path)
-        size = trees.agg(F.sum(F.size("leaf_values")) * 8).first()[0] or 0
-        if size <= broadcast_limit:
+        if _size_of(trees) <= broadcast_limit:
             return cls.of(spark, Ensemble.from_arrow(trees.toArrow()))
         return cls(lambda: _stream_pieces(path))
 
@@ -124,15 +123,39 @@ class TreeModel:
 
         return classify_lists(vectors, lambda: predict)
 
+    def with_each_feature_zeroed(self, standardised: np.ndarray) -> Iterator[np.ndarray]:
+        """For use in tasks: the samples' scores, and then those with each feature in turn at 0.
+
+        Only samples that have a border between their value and 0 are scored again.
+        """
+        baseline = sum(piece.scores(standardised) for piece in self._pieces())
+        yield baseline
+        for position, values in enumerate(standardised.T):
+            own = [piece.borders[piece.positions == position] for piece in self._pieces()]
+            borders = np.unique(np.concatenate(own))
+            exceeded = borders.searchsorted(np.nan_to_num(values, nan=-np.inf))
+            moved = exceeded != borders.searchsorted(0.0)
+            altered, scores = standardised[moved], baseline.copy()
+            altered[:, position] = 0
+            scores[moved] = sum(piece.scores(altered) for piece in self._pieces())
+            yield scores
+
     def _score_matrix(self, matrix: np.ndarray) -> np.ndarray:
         standardised = self._scaler.transform(matrix) if self._scaler else matrix
         return sum(piece.scores(standardised) for piece in self._pieces())
 
 
+def collect_trees(trees: DataFrame) -> Ensemble:
+    """A table of trees in memory, unless it is too large to broadcast."""
+    if (size := _size_of(trees)) > MODEL_BROADCAST_LIMIT_BYTES:
+        raise ValueError(f"trees of {size} bytes are too large to hold and to broadcast")
+    return Ensemble.from_arrow(trees.toArrow())
+
+
 def staged_scores(vector: Column, trees: DataFrame, tree_counts: Sequence[int]) -> Column:
     """The scores from only the first so many trees, for rising counts, end to end in one array."""
     first = trees.orderBy("tree_id").limit(tree_counts[-1])
-    shared = trees.sparkSession.sparkContext.broadcast(vars(Ensemble.from_arrow(first.toArrow())))
+    shared = trees.sparkSession.sparkContext.broadcast(vars(collect_trees(first)))
 
     def score_in_stages(matrix: np.ndarray) -> np.ndarray:
         ensemble = Ensemble(**shared.value)
@@ -161,6 +184,10 @@ def leaf_numbers(holds: np.ndarray, test_nos: np.ndarray) -> np.ndarray:
     return leaves
 
 
+def _size_of(trees: DataFrame) -> int:
+    return trees.agg(F.sum(F.size("leaf_values")) * 8).first()[0] or 0
+
+
 def _stream_pieces(path: str) -> Iterable[Ensemble]:
     from pyarrow import dataset
 

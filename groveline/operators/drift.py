@@ -2,38 +2,61 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groveline.functions.payloads import PROCESSED, MessageFormat
-from groveline.functions.values import array_of, finite, is_class, text_array
-from groveline.operators.messages import samples
+from groveline.functions.payloads import PROCESSED
+from groveline.functions.strict_json import let
+from groveline.functions.values import array_of, is_class, text_array
+from groveline.operators.messages import decode, once, well_formed
 from groveline.operators.metrics import count_message_pairs
-from groveline.schema import CLASSES, LABEL
+from groveline.schema import CLASSES, LABEL, MESSAGE_ID
 
 
-def message_values(
-    messages: DataFrame, message_format: MessageFormat, by: Sequence[str]
-) -> DataFrame:
-    """Decoded vectors in long form: ``by``, ``feature_no`` and ``value``, null if missing."""
-    values = F.posexplode_outer(message_format.items).alias("feature_no", "value")
-    rows = samples(messages, message_format, *by).select(*by, values)
-    return rows.withColumn("value", finite(F.col("value")))
+def feature_sums(vectors: str, centres: Sequence[float]) -> Column:
+    """The named list of vectors reduced to a struct per feature, ready for ``add_feature_sums``.
 
+    Sums are of each value's distance from its feature's centre, which keeps squares accurate.
+    """
+    column = f"transform({vectors}, vector -> vector[position])"
+    sums = f"""struct(
+        size({vectors}) AS count, size(present) AS n_values,
+        aggregate(present, 0D, (so_far, x) -> so_far + (x - centre)) AS total,
+        aggregate(present, 0D, (so_far, x) -> so_far + (x - centre) * (x - centre)) AS squares,
+        array_min(present) AS min_value, array_max(present) AS max_value)"""
+    of_feature = let("present", f"filter({column}, x -> abs(x) < double('inf'))", sums)
+    constants = ", ".join(f"double('{centre}')" for centre in centres)
+    of_all = f"transform(array({constants}), (centre, position) -> {of_feature})"
+    return F.expr(f"if({vectors} IS NULL, NULL, {of_all}) AS sums")
 
-def feature_shift(processed: DataFrame) -> DataFrame:
-    """Mean and extremes of each standardised feature per key. Without drift, means are near 0."""
-    return (
-        message_values(processed, PROCESSED, ["msg_key"])
-        .groupBy("msg_key", "feature_no")
-        .agg(
-            text_array(PROCESSED.features)[F.col("feature_no")].alias("feature"),
-            F.count("value").alias("n_values"),
-            (F.count("*") - F.count("value")).alias("n_missing"),
-            F.avg("value").alias("mean_value"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
+
+def add_feature_sums(messages: DataFrame, by: str) -> DataFrame:
+    """The messages' ``sums`` by a column and ``feature_no``. A message without any counts as 1."""
+    entries = messages.select(by, F.posexplode_outer("sums").alias("feature_no", "own"))
+    return entries.groupBy(by, "feature_no").agg(
+        F.expr("sum(coalesce(own.count, 1)) AS count"),
+        *(F.sum(f"own.{name}").alias(name) for name in ("n_values", "total", "squares")),
+        F.min("own.min_value").alias("min_value"),
+        F.max("own.max_value").alias("max_value"),
+    )
+
+
+def feature_shift(deliveries: DataFrame) -> DataFrame:
+    """Mean and extremes of each standardised feature per key. Without drift, means are near 0.
+
+    Redeliveries are dropped after summing, so no vector is shuffled.
+    """
+    sums = feature_sums(PROCESSED.items, [0.0] * len(PROCESSED.features))
+    messages = well_formed(decode(deliveries, PROCESSED)).select(*MESSAGE_ID, "msg_key", sums)
+    return add_feature_sums(once(messages), "msg_key").select(
+        "msg_key",
+        "feature_no",
+        text_array(PROCESSED.features)[F.col("feature_no")].alias("feature"),
+        "n_values",
+        F.expr("count - n_values AS n_missing"),
+        F.try_divide("total", "n_values").alias("mean_value"),
+        "min_value",
+        "max_value",
     )
 
 

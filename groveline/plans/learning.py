@@ -4,50 +4,86 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groveline.functions.values import is_class
-from groveline.jobs import training
+from groveline.jobs import retraining, training
 from groveline.jobs.scoring import score_history, score_table
 from groveline.jobs.serving import deployed_model, replay_holdout
 from groveline.models import centroid, evaluation, selection
 from groveline.models.forest import Forest
-from groveline.models.store import save_model
+from groveline.models.store import TREES_PART, save_model
 from groveline.operators import metrics
 from groveline.operators.distribution import spread
 from groveline.operators.scaling import Scaler
 from groveline.schema import LABEL
-from groveline.sources.outputs import SnapshotTable
+from groveline.sources.outputs import SnapshotTable, Versions
 from groveline.sources.storage import scratch_path
 from groveline.sources.tables import read_table, table_path
+from groveline.sources.topics import FolderTopic
 
 
 def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the offline job, and give each row's split and, if held out, its prediction."""
-    return training.train(spark, data_dir, scratch_path(spark, "model")).predictions()
+    run = training.train(spark, data_dir, scratch_path(spark, "model"), training.STANDARD_SETTINGS)
+    return run.predictions()
 
 
 def train_and_serve_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a model, stream its holdout through the live stages, and compare the results."""
     folder = scratch_path(spark, "train-and-serve")
-    training.train(spark, data_dir, f"{folder}/model")
+    training.train(spark, data_dir, f"{folder}/model", training.STANDARD_SETTINGS)
     return replay_holdout(spark, f"{folder}/model", f"{folder}/live")
 
 
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boost on all labelled rows, save the model, and give the training loss round by round."""
     cells = read_table(spark, data_dir, "cover_cells")
-    return training.loss_curve(spark, training.fit_on_all_rows(cells, scratch_path(spark, "model")))
+    path = scratch_path(spark, "model")
+    model = training.fit_on_all_rows(cells, path, training.STANDARD_SETTINGS)
+    return training.loss_curve(spark, model)
 
 
 def boosting_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare depths and learning rates on one holdout, and save the best model."""
-    outcomes, best = selection.search_settings(read_table(spark, data_dir, "cover_cells"))
+    cells = read_table(spark, data_dir, "cover_cells")
+    outcomes, best = selection.search_settings(cells, selection.around(training.STANDARD_SETTINGS))
     save_model(spark, best, scratch_path(spark, "model"))
     return outcomes
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A held-out prediction for every labelled row, from five stratified folds."""
-    cells = read_table(spark, data_dir, "cover_cells")
-    return training.cross_validate(cells, scratch_path(spark, "cross-validation")).predictions()
+    cells, path = read_table(spark, data_dir, "cover_cells"), scratch_path(spark, "folds")
+    return training.cross_validate(cells, path, settings=training.STANDARD_SETTINGS).predictions()
+
+
+def resumable_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train in two runs, of which the second knows only what the first has saved.
+
+    Gives the trees as saved, with the training loss at those where it was shown.
+    """
+    cells, settings = read_table(spark, data_dir, "cover_cells"), training.STANDARD_SETTINGS
+    path = scratch_path(spark, "model")
+    training.fit_resumably(cells, path, settings, pause_at=settings.max_rounds // 2)
+    model = training.fit_resumably(cells, path, settings)
+    shown = [(no, loss) for no, loss in enumerate(model.losses[1:]) if settings.is_reported(no)]
+    losses = spark.createDataFrame(shown, "tree_id BIGINT, train_loss DOUBLE")
+    trees = spark.read.parquet(f"{Versions(spark, path).location()}/{TREES_PART}")
+    return trees.join(losses, "tree_id", "left")
+
+
+def retrain_and_promote_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain with the raw topic's samples, and serve the result if it beats the deployed model.
+
+    Gives, for each labelled feed row, the class by both models and by the one served afterwards.
+    """
+    cells, feed = (read_table(spark, data_dir, name) for name in ("cover_cells", "feed_rows"))
+    raw = FolderTopic(spark, table_path(data_dir, "raw_messages"))
+    path = scratch_path(spark, "serving")
+    retraining.deploy(read_table(spark, data_dir, "model_trees"), Scaler.fit(cells), path)
+    run = retraining.retrain_and_promote(cells, raw, feed, path, training.STANDARD_SETTINGS)
+    n_train = F.lit(run.report("decision").first().n_train).cast("bigint").alias("n_train")
+    classes = "deployed_pred", "candidate_pred"
+    compared = run.predictions().select("row_id", "y_true", n_train, *classes)
+    return compared.join(retraining.served_predictions(feed, path).drop("y_true"), "row_id")
 
 
 def forest_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +140,17 @@ def misclassified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return misses.select("y_true", "y_pred", "place", "row_id", "producer_id", "margin")
 
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deployed model's quality on the feed with each feature in turn at its training mean."""
+    rows = read_table(spark, data_dir, "feed_rows").where(is_class(LABEL))
+    return evaluation.feature_importance(rows, *deployed_model(spark, data_dir))
+
+
+def class_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the deployed model's probabilities single out each class in the feed."""
+    return evaluation.ranking_quality(_scored_feed(spark, data_dir, is_class(LABEL)))
+
+
 def _scored_feed(spark: SparkSession, data_dir: str, wanted: Column) -> DataFrame:
     rows = read_table(spark, data_dir, "feed_rows").where(wanted)
     return evaluation.predict_rows(rows, *deployed_model(spark, data_dir))

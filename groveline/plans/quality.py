@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groveline.functions.payloads import PROCESSED, RESULT
+from groveline.functions.payloads import RESULT
 from groveline.models.evaluation import quality_by_tree_count
 from groveline.operators import drift, metrics, series
-from groveline.operators.messages import samples, usable_messages
+from groveline.operators.messages import usable_messages
 from groveline.schema import MESSAGE_ID
 from groveline.sources.storage import cut_lineage
 from groveline.sources.tables import read_table
@@ -77,19 +77,15 @@ def class_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_shift_by_producer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each producer's standardised features, whose means would be near 0 without drift."""
-    return drift.feature_shift(_processed(spark, data_dir))
+    return drift.feature_shift(read_table(spark, data_dir, "processed_messages"))
 
 
 def staged_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss and accuracy on live samples after every 200 trees of the deployed model."""
-    live = samples(_processed(spark, data_dir), PROCESSED)
+    live = read_table(spark, data_dir, "processed_messages")
     return quality_by_tree_count(live, read_table(spark, data_dir, "model_trees"))
 
 
-def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_messages(read_table(spark, data_dir, "processed_messages"), PROCESSED)
-
-
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_messages(read_table(spark, data_dir, "result_messages"), RESULT)
 

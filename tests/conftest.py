@@ -3,14 +3,17 @@ from pathlib import Path
 
 import pytest
 
+from groveline.jobs import training
+from groveline.models.boosting import BoostingSettings
 from groveline.session import get_session
 from tests.awkward_data import awkward_tables, empty_tables, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
         # The inputs are too small for the JVM's optimising compiler to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -40,3 +43,11 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(empty_tables(), tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def shorten_training(monkeypatch):
+    """A function that gives the ready-made queries other settings than the standard ones."""
+    return lambda **given: monkeypatch.setattr(
+        training, "STANDARD_SETTINGS", BoostingSettings(**given)
+    )

@@ -1,9 +1,10 @@
 """Fitting and applying classifiers: against plain arithmetic, and by held-out accuracy."""
 
 import math
+import sys
 from collections import Counter
-from dataclasses import replace
 from itertools import pairwise
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -13,19 +14,25 @@ from groveline.functions.scores import log_probability
 from groveline.functions.values import is_class
 from groveline.jobs import training
 from groveline.jobs.scoring import score_table
-from groveline.models import boosting, shards
+from groveline.models import boosting, selection, shards
 from groveline.models.boosting import BoostingSettings, fit_boosted_trees
 from groveline.models.evaluation import predict_rows
-from groveline.models.external import ExternalModel
-from groveline.models.histograms import CHANNELS, Candidates, add_gradients
+from groveline.models.external import OPENERS, ExternalModel
+from groveline.models.histograms import (
+    CHANNELS,
+    Candidates,
+    add_gradients,
+    best_test,
+    empty_histograms,
+)
 from groveline.models.selection import out_of_fold_predictions
 from groveline.models.store import load_scaler, load_trees, save_model
-from groveline.models.trees import Ensemble, TreeModel
+from groveline.models.trees import Ensemble, TreeModel, collect_trees
 from groveline.operators.scaling import Scaler
 from groveline.plans import learning
 from groveline.schema import CLASSES, FEATURES
 from groveline.sources.tables import read_table, table_path
-from tests.support import accuracy, labelled_rows, largest_class_share, stored_rows
+from tests.support import accuracy, labelled_rows, largest_class_share, setting, stored_rows
 
 FEW_ROUNDS = BoostingSettings(depth=3, learning_rate=0.3, max_rounds=5, min_gain=None)
 
@@ -78,53 +85,103 @@ def test_a_model_that_is_damaged_in_saving_does_not_become_current(labelled, tmp
     assert list(tmp_path.glob("v*")) == []
 
 
-def test_gradient_sums_equal_sums_over_the_rows_of_each_leaf_and_test():
+def test_best_test_and_its_sums_equal_a_search_over_the_rows_of_each_leaf():
     rng = np.random.default_rng(2)
     matrix = rng.choice([np.nan, -1.0, 0.0, 0.5, 2.0], (900, 3))
-    candidates = Candidates([np.array([-1.0, 0.0, 0.5, 2.0])] * 3)
-    derivatives = rng.integers(-9, 9, (len(matrix), CHANNELS)).astype(np.float32)
-    sums = np.zeros((4, CHANNELS, len(candidates) + 1))
-    add_gradients(sums, candidates.outcomes(matrix), derivatives, tests=[9, 2])
-
-    holds = matrix[:, candidates.positions] > candidates.borders
-    for leaf, leaf_sums in enumerate(sums):
-        in_leaf = holds[:, 9] + 2 * holds[:, 2] == leaf
-        expected = [derivatives[in_leaf & held].sum(axis=0) for held in (*holds.T, in_leaf)]
-        assert leaf_sums.T.tolist() == np.array(expected).tolist()
+    positions, borders = candidates = Candidates.of([np.array([-1.0, 0.0, 0.5, 2.0])] * 3)
+    holds = matrix[:, positions] > borders
+    for _ in range(20):
+        derivatives = np.vstack([rng.integers(low, 9, (CHANNELS // 2, 900)) for low in (-8, 0)]) / 8
+        histograms = empty_histograms(positions, [[9, 2]])
+        add_gradients(histograms, candidates.bins(matrix).T, derivatives, positions, [[9, 2]])
+        test, leaf_sums = best_test(histograms[0], positions, l2=1.0)
+
+        leaves = (holds[:, 9] + 2 * holds[:, 2] + 4 * held for held in holds.T)
+        sums = np.array([derivatives @ np.eye(8)[own] for own in leaves])
+        assert test == (sums[:, :7] ** 2 / (sums[:, 7:] + 1)).sum(axis=(1, 2)).argmax()
+        assert leaf_sums.tolist() == sums[test].tolist()
+
+
+def test_borders_are_exact_quantiles_of_all_rows(labelled, small_model):
+    elevations = labelled.select(small_model.scaler.vector()[0]).dropna().collect()
+    values = np.sort(elevations, axis=None)
+    positions, borders = small_model.candidates
+    expected = np.unique(values[np.arange(32) * len(values) // 32])
+    assert borders[positions == 0].tolist() == expected.tolist()
+
+
+@pytest.mark.parametrize(("n_partitions", "batch_rows"), [(1, "10000"), (7, "10000"), (7, "13")])
+def test_model_depends_on_neither_partitions_nor_batches(
+    spark, labelled, small_model, n_partitions, batch_rows
+):
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows):
+        rows = labelled.repartition(n_partitions)
+        model = fit_boosted_trees(rows, small_model.scaler, FEW_ROUNDS)
+    assert model.candidates.borders.tolist() == small_model.candidates.borders.tolist()
+    assert model.ensemble.to_arrow() == small_model.ensemble.to_arrow()
 
 
 def test_stored_scores_and_summing_in_stages_change_nothing(labelled, small_model, monkeypatch):
-    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 2)
-    monkeypatch.setattr(boosting, "SINGLE_PRECISION_ROWS", 0)
-    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 60)
-    monkeypatch.setattr(shards, "FAN_IN", 2)
-    (model,) = fit_boosted_trees(labelled, [small_model.scaler], [FEW_ROUNDS])
-    assert model.losses == pytest.approx(small_model.losses, rel=1e-5)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 20)
+    monkeypatch.setattr(shards, "FAN_IN", 4)
+    model = fit_boosted_trees(labelled.repartition(9), small_model.scaler, FEW_ROUNDS)
+    assert model.ensemble.to_arrow() == small_model.ensemble.to_arrow()
+    assert model.losses == pytest.approx(small_model.losses, rel=1e-12)
 
 
 def test_losing_the_cached_rows_changes_nothing(spark, labelled, small_model, monkeypatch):
     run_pass = shards.Shards.run_pass
 
     def lose_cache_first(cached, requests):
-        spark.catalog.clearCache()
+        for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+            rdd.unpersist(True)
         return run_pass(cached, requests)
 
-    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 5)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 3)
     monkeypatch.setattr(shards.Shards, "run_pass", lose_cache_first)
-    (model,) = fit_boosted_trees(labelled, [small_model.scaler], [FEW_ROUNDS])
-    assert model.losses == pytest.approx(small_model.losses, rel=1e-5)
+    model = fit_boosted_trees(labelled, small_model.scaler, FEW_ROUNDS)
+    assert model.ensemble.to_arrow() == small_model.ensemble.to_arrow()
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        learning.train_job,
+        learning.train_and_serve_job,
+        learning.boosting_loss_curve,
+        learning.boosting_parameter_search,
+        learning.cross_validate,
+        learning.resumable_training_job,
+        learning.retrain_and_promote_job,
+    ],
+)
+def test_ready_made_queries_ask_for_all_rounds(spark, empty_dir, monkeypatch, query):
+    def report(model):
+        settings = model.settings
+        raise InterruptedError(f"{settings.max_rounds} rounds, {settings.min_gain} gain")
+
+    monkeypatch.setattr(boosting.BoostedTrees, "is_complete", report)
+    with pytest.raises(InterruptedError, match="^1000 rounds, None gain"):
+        query(spark, empty_dir)
 
 
-def test_models_that_share_passes_equal_those_fitted_alone(labelled, small_model):
-    other = replace(FEW_ROUNDS, depth=2, max_rounds=2, new_tests=1)
-    short, same = fit_boosted_trees(labelled, [small_model.scaler], [other, FEW_ROUNDS])
-    assert short.ensemble.values.shape == (2, 4, len(CLASSES))
-    assert same.losses == pytest.approx(small_model.losses, rel=1e-5)
+def test_every_level_of_every_tree_is_searched(labelled, small_model, monkeypatch):
+    searched = Counter()
+
+    def counting(histogram, *arguments):
+        searched[histogram.shape[1]] += 1
+        return best_test(histogram, *arguments)
+
+    monkeypatch.setattr(boosting, "best_test", counting)
+    fit_boosted_trees(labelled, small_model.scaler, BoostingSettings(max_rounds=3))
+    assert searched == {1 << level: 3 for level in range(6)}
+    assert training.STANDARD_SETTINGS in selection.around(training.STANDARD_SETTINGS)
 
 
 def test_first_tree_takes_a_newton_step_on_the_separating_feature(spark):
     rows = spark.range(40).selectExpr("id % 3 AS noise", "id % 2 AS x", "id % 2 + 1 AS cover_type")
-    model = training.fit_classifier(rows, BoostingSettings(depth=1, max_rounds=1))
+    model = training.fit_classifier(rows, BoostingSettings(depth=1, max_rounds=1, l2=1))
     residuals = 20 * (np.eye(len(CLASSES))[:2] - 1 / 7)
     assert model.ensemble.positions.tolist() == [[1]]
     assert model.ensemble.values[0] == pytest.approx(0.1 * residuals / (20 * 6 / 49 + 1), rel=1e-5)
@@ -135,7 +192,14 @@ def test_settings_for_a_model_too_large_to_broadcast_are_refused():
         BoostingSettings(depth=10, max_rounds=10_000)
 
 
-def test_loss_curve_starts_at_chance_and_falls_until_it_stalls(spark, medium_dir):
+def test_trees_too_large_to_broadcast_are_not_collected(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("groveline.models.trees.MODEL_BROADCAST_LIMIT_BYTES", 1000)
+    with pytest.raises(ValueError, match="too large"):
+        collect_trees(read_table(spark, awkward_dir, "model_trees"))
+
+
+def test_loss_curve_starts_at_chance_and_falls_until_it_stalls(spark, medium_dir, shorten_training):
+    shorten_training(min_gain=0.01)
     curve = sorted(learning.boosting_loss_curve(spark, medium_dir).collect())
     sizes = Counter(row["cover_type"] for row in labelled_rows(medium_dir))
     entropy = -sum(n / sizes.total() * math.log(n / sizes.total()) for n in sizes.values())
@@ -146,7 +210,8 @@ def test_loss_curve_starts_at_chance_and_falls_until_it_stalls(spark, medium_dir
     assert 0.99 * losses[-2] < losses[-1] < entropy / 2
 
 
-def test_parameter_search_marks_the_most_accurate_setting(spark, medium_dir):
+def test_parameter_search_marks_the_most_accurate_setting(spark, medium_dir, shorten_training):
+    shorten_training(max_rounds=20)
     rows = sorted(learning.boosting_parameter_search(spark, medium_dir).collect())
     labels = [row["cover_type"] for row in labelled_rows(medium_dir)]
     best = max(rows, key=lambda row: row.accuracy)
@@ -158,7 +223,9 @@ def test_parameter_search_marks_the_most_accurate_setting(spark, medium_dir):
 
 
 def test_cross_validation_predicts_every_row_from_even_folds(spark, medium_dir, tmp_path):
-    run = training.cross_validate(read_table(spark, medium_dir, "cover_cells"), str(tmp_path))
+    cells = read_table(spark, medium_dir, "cover_cells")
+    settings = BoostingSettings(learning_rate=0.3, max_rounds=20)
+    run = training.cross_validate(cells, str(tmp_path), settings=settings)
     rows = run.predictions().collect()
     reported = {row.fold_no: row.accuracy for row in run.report("accuracy").collect()}
     expected = [(row["row_id"], row["cover_type"]) for row in labelled_rows(medium_dir)]
@@ -214,3 +281,16 @@ def test_model_file_may_give_scores_or_labels(spark, tmp_path, weights, limit):
     messages = spark.createDataFrame(lists, "vectors ARRAY<ARRAY<DOUBLE>>").coalesce(1)
     predictions = ExternalModel(spark, str(file), open_linear, limit).predict_lists("vectors")
     assert [row[0] for row in messages.select(predictions).collect()] == [[4, 5], None, [], [5]]
+
+
+def test_catboost_files_are_opened_by_their_own_runtime(monkeypatch):
+    class StandIn:
+        def load_model(self, blob: bytes):
+            self.label = int(blob)
+            return self
+
+        def predict(self, matrix, thread_count: int):
+            return np.full((len(matrix), thread_count), self.label)
+
+    monkeypatch.setitem(sys.modules, "catboost", SimpleNamespace(CatBoostClassifier=StandIn))
+    assert OPENERS[".cbm"](b"5")(np.zeros((2, 54))).tolist() == [[5], [5]]

@@ -1,5 +1,7 @@
 """The building blocks for hot keys give the plain result, and divide the work evenly."""
 
+import re
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +10,11 @@ from pyspark.sql import functions as F
 
 from groveline.operators.distribution import join_lookup, spread
 from groveline.operators.ordering import number_rows, running_sums, running_vector_sums
+from groveline.operators.scaling import Scaler
 from groveline.plans import exploration, learning, messaging, preparation, quality
+from groveline.sources.tables import read_table, table_path
+from groveline.sources.topics import FolderTopic
+from groveline.streaming.monitors import FeatureStatistics
 from tests.support import assert_same_rows, physical_plan, setting
 
 
@@ -114,3 +120,27 @@ def test_top_rows_are_cut_before_the_shuffle(spark, small_dir, query):
 )
 def test_unneeded_columns_are_not_read(spark, small_dir, query, unneeded):
     assert unneeded not in physical_plan(query(spark, small_dir))
+
+
+def assert_no_samples_are_shuffled(plan: str) -> None:
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert shuffled and not re.search("payload|features|staged|scores", "".join(shuffled))
+
+
+@pytest.mark.parametrize("query", [quality.feature_shift_by_producer, quality.staged_model_quality])
+def test_messages_are_reduced_before_repeats_are_dropped(spark, small_dir, query):
+    assert_no_samples_are_shuffled(physical_plan(query(spark, small_dir)))
+
+
+def test_the_feature_monitor_shuffles_only_sums(spark, awkward_dir, tmp_path, capsys):
+    scaler = Scaler.fit(read_table(spark, awkward_dir, "cover_cells"))
+    source = FolderTopic(spark, table_path(awkward_dir, "raw_messages"))
+    query = FeatureStatistics(source, scaler, str(tmp_path)).start()
+    try:
+        query.processAllAvailable()
+        query.explain(extended=True)
+    finally:
+        query.stop()
+    plans = capsys.readouterr().out
+    shuffled = re.search(r"Optimized.*?Deduplicate.*?\n([^\n]*)", plans, re.DOTALL)[1]
+    assert re.search(r"\[partition_no#\d+, msg_offset#\w+, status#\d+, if .* AS sums#", shuffled)
