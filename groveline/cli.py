@@ -9,7 +9,8 @@ from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groveline.jobs import exports, publishing, scoring, serving, training
+from groveline.jobs import exports, publishing, retraining, scoring, serving, training
+from groveline.jobs.any_table import standardise_table
 from groveline.jobs.ingest import CsvIngest, read_labelled
 from groveline.jobs.scalers import ScalerStore
 from groveline.models.boosting import BoostingSettings
@@ -17,17 +18,19 @@ from groveline.plans.catalog import QUERIES
 from groveline.schema import DEFAULT_BATCH_SIZE, DEFAULT_SEED, FEATURES
 from groveline.session import get_session
 from groveline.sources.csv_files import header_features, read_lines
+from groveline.sources.divided import DividedTable
 from groveline.sources.tables import standard_classes
 from groveline.sources.topics import open_topic
 from groveline.streaming import monitors
 from groveline.streaming.archive import TopicArchive
 from groveline.streaming.consumer import Consumer
 from groveline.streaming.file_publisher import CsvFolderPublisher
+from groveline.streaming.history import PredictionHistory
 from groveline.streaming.producer_series import ProducerSeries
 from groveline.streaming.system import Topics, run_until
 
 _ROWS_SHOWN = 100
-_TOPIC = "a folder, or kafka://host:port/topic"
+_TOPIC = "a folder, perhaps with ?messages_per_file=N, or kafka://host:port/topic"
 _OPERANDS = {
     "data": "labelled rows: a data folder, a .parquet table, or a CSV file or folder",
     "data_dir": "a data folder",
@@ -39,8 +42,11 @@ _OPERANDS = {
     "target": f"the topic to write: {_TOPIC}",
     "folder": "where read positions, state and tables are kept from run to run",
     "output": "the folder to write to",
+    "table": "the folder or file of a stored table",
+    "holdout": "labelled rows to judge the models on, in any form that data may have",
 }
 _MONITORS = {
+    "history": PredictionHistory,
     "hourly-accuracy": monitors.HourlyAccuracy,
     "producer-confusion": monitors.ConfusionByProducer,
     "producer-series": ProducerSeries,
@@ -88,21 +94,27 @@ def _parser() -> ArgumentParser:
     stage.add_argument("--strict", action="store_true", help="fail on a faulty message")
     brokers = ArgumentParser(add_help=False)
     brokers.add_argument("--servers", help="Kafka brokers that hold the topics, instead of folders")
-
-    train = add("train", _train, "data model", layout, seeded)
-    standard = training.STANDARD_SETTINGS
-    train.add_argument("--depth", type=int, default=standard.depth, help="tests per tree")
-    train.add_argument("--rate", type=float, default=standard.learning_rate, help="learning rate")
-    train.add_argument("--rounds", type=int, default=standard.max_rounds, help="most trees to fit")
-    train.add_argument("--min-gain", type=float, default=standard.min_gain, help="less is a stall")
-    train.add_argument("--all-rounds", action="store_true", help="go on when the loss stalls")
+    trees, standard = ArgumentParser(add_help=False), training.STANDARD_SETTINGS
+    trees.add_argument("--depth", type=int, default=standard.depth, help="tests per tree")
+    trees.add_argument("--rate", type=float, default=standard.learning_rate, help="learning rate")
+    trees.add_argument("--rounds", type=int, default=standard.max_rounds, help="trees to fit")
+    trees.add_argument("--min-gain", type=float, help="stop once rounds lower the loss by less")
+
+    add("train", _train, "data model", layout, seeded, trees)
+    boost = add("boost", _boost, "data model", layout, trees)
+    boost.add_argument("--pause-at", type=int, help="end this run at so many trees")
+    add("retrain", _retrain, "data source holdout model", trees)
     add("split", _split, "data output", layout, seeded)
     fit_scaler = add("fit-scaler", _fit_scaler, "data scaler", layout)
     fit_scaler.add_argument("--merge", metavar="NAME", help="add the rows once, under this name")
     add("ingest", _ingest, "csv output", layout)
     add("predict", _predict, "data model output")
 
-    add("publish", _publish, "data_dir target")
+    publish = add("publish", _publish, "data_dir target")
+    publish.add_argument("--progress", help="send only rows that are new since the last run here")
+    table = add("standardise", _standardise, "table folder")
+    table.add_argument("--label", required=True, help="the column of whole-number labels")
+    table.add_argument("--ids", nargs="*", default=[], help="numeric columns that are no features")
     producer = add("publish-csv", _publish_csv, "csv target", layout)
     producer.add_argument("--producer", type=int, default=0, help="the id in the message key")
     producer.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE, help="in rows")
@@ -114,6 +126,7 @@ def _parser() -> ArgumentParser:
     add("archive", _archive, "source folder", consumer)
     monitor = add("monitor", _monitor, "source folder", consumer)
     monitor.add_argument("summary", choices=_MONITORS)
+    add("compact", _compact, "table")
     add("serve", _serve, "training model folder", layout, stage, brokers)
     add("live", _live, "data_dir folder", brokers)
     add("replay", _replay, "model folder")
@@ -126,14 +139,29 @@ def _parser() -> ArgumentParser:
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Profile and split labelled rows, fit scaler and trees, evaluate and save them."""
-    min_gain = None if args.all_rounds else args.min_gain
-    settings = BoostingSettings(args.depth, args.rate, args.rounds, min_gain)
+    settings = _settings(args)
     run = training.train(spark, args.data, args.model, settings, args.seed, _features(spark, args))
     print(run.report("accuracy").first().report_line)
     _show(run.report("classification_report").orderBy("row_name"))
     print(f"Saved in {run.folder}")
 
 
+def _boost(spark: SparkSession, args: Namespace) -> None:
+    """Fit on all labelled rows, saving as it goes. Run it again to carry on after a stop."""
+    cells = read_labelled(spark, args.data, _features(spark, args))
+    model = training.fit_resumably(cells, args.model, _settings(args), args.pause_at)
+    print(f"{len(model.ensemble)} trees; {'complete' if model.is_complete() else 'paused'}")
+
+
+def _retrain(spark: SparkSession, args: Namespace) -> None:
+    """Fit on labelled rows and a raw topic's samples; replace the model if that does better."""
+    features = serving.open_scaler(spark, args.model).features
+    cells, holdout = (read_labelled(spark, path, features) for path in (args.data, args.holdout))
+    raw = open_topic(spark, args.source)
+    run = retraining.retrain_and_promote(cells, raw, holdout, args.model, _settings(args))
+    _show(run.report("decision"))
+
+
 def _split(spark: SparkSession, args: Namespace) -> None:
     """Write train, test_1 and test_2 as CSV, with exact quotas per class."""
     cells = read_labelled(spark, args.data, _features(spark, args))
@@ -166,7 +194,18 @@ def _predict(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Send every producer's feed rows to the raw topic, in batches."""
-    publishing.publish_feed(spark, args.data_dir, open_topic(spark, args.target))
+    target = open_topic(spark, args.target)
+    if args.progress:
+        publishing.FeedPublisher(target, args.progress).run(args.data_dir)
+    else:
+        publishing.publish_feed(spark, args.data_dir, target)
+
+
+def _standardise(spark: SparkSession, args: Namespace) -> None:
+    """Fit, publish and standardise any Parquet table, with its numeric columns as features."""
+    run = standardise_table(spark, args.table, args.label, args.ids, args.folder)
+    print(f"Features: {', '.join(run.features)}")
+    print(f"Left out: {', '.join(run.left_out)}; rows without a label: {run.n_unlabelled}")
 
 
 def _publish_csv(spark: SparkSession, args: Namespace) -> None:
@@ -215,13 +254,19 @@ def _monitor(spark: SparkSession, args: Namespace) -> None:
     _show(monitor.current())
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a history or of stored predictions, where they have grown."""
+    table = DividedTable(spark, args.table)
+    print(f"Merged {len(table.compact())} parts. No longer in use:", *table.released(), sep="\n")
+
+
 def _serve(spark: SparkSession, args: Namespace) -> None:
     """Run all three stages. Without brokers, producers send to FOLDER/topics/raw_data."""
     stages = serving.all_stages(
         serving.open_scaler(spark, args.training, _features(spark, args)),
         serving.open_classifier(spark, args.model),
         standard_classes(spark),
-        Topics.at(spark, f"{args.folder}/topics", args.servers),
+        Topics.at(spark, f"{args.folder}/topics", args.servers, args.max_per_step),
         args.folder,
         **_stage_options(args),
     )
@@ -257,6 +302,10 @@ def _features(spark: SparkSession, args: Namespace) -> tuple[str, ...]:
     return header_features(spark, args.features_of) if args.features_of else FEATURES
 
 
+def _settings(args: Namespace) -> BoostingSettings:
+    return BoostingSettings(args.depth, args.rate, args.rounds, args.min_gain)
+
+
 def _stage_options(args: Namespace) -> dict[str, object]:
     return {"strict": args.strict, "remember_for": args.remember_for}
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from groveline.functions import strict_json
 from groveline.functions.strict_json import MARK, is_one_value, let, parse, parse_whole
-from groveline.functions.values import is_whole_sql, literal, quoted
+from groveline.functions.values import WHOLE_NUMBER_LIMIT, is_whole_sql, literal, quoted
 from groveline.schema import FEATURES, PROCESSED_TOPIC, RAW_TOPIC, RESULT_TOPIC, WIRE_LABEL
 
 WELL_FORMED = "well_formed"
@@ -30,6 +30,9 @@ class MessageFormat(ABC):
     """A message as two lists with an entry per sample: the format's items, and the labels."""
 
     features: tuple[str, ...] = FEATURES
+    # What raw records call their label, and the size that every label stays below.
+    label: str = WIRE_LABEL
+    label_limit: int = WHOLE_NUMBER_LIMIT
 
     # Name and type of the decoded column that holds the items.
     items = ""
@@ -74,7 +77,8 @@ class MessageFormat(ABC):
         return let("marked", strict_json.mark_strings(text), with_outline)
 
     def _is_valid(self, lists: str) -> str:
-        return f"""{_is_paired(lists)} AND forall({lists}.labels, label -> {is_whole_sql("label")})
+        is_label = is_whole_sql("label", self.label_limit)
+        return f"""{_is_paired(lists)} AND forall({lists}.labels, label -> {is_label})
             AND forall({lists}.items, item -> {self._is_item("item")})"""
 
     def _is_regular(self, lists: str) -> str:
@@ -113,13 +117,13 @@ class RawFormat(MessageFormat):
     items = "features"
 
     def _json_type(self, leaf: str = "DOUBLE", mark: str = "") -> str:
-        fields = (f"{quoted(mark + name)} {leaf}" for name in (*self.features, WIRE_LABEL))
+        fields = (f"{quoted(mark + name)} {leaf}" for name in (*self.features, self.label))
         return f"ARRAY<STRUCT<{', '.join(fields)}>>"
 
     def _typed_lists(self, value: str, mark: str = "") -> str:
         numbers = ", ".join(f"record.{quoted(mark + name)}" for name in self.features)
         vectors = f"transform({value}, record -> array({numbers}))"
-        return f"struct({vectors} AS items, {value}.{quoted(mark + WIRE_LABEL)} AS labels)"
+        return f"struct({vectors} AS items, {value}.{quoted(mark + self.label)} AS labels)"
 
     def _marked_lists(self, marked: str) -> str:
         records = parse(marked, self._json_type("STRING", MARK))

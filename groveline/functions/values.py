@@ -45,9 +45,9 @@ def finite_sql(expression: str) -> str:
     return f"if(abs(double({expression})) < double('inf'), {expression}, NULL)"
 
 
-def is_whole_sql(number: str) -> str:
+def is_whole_sql(number: str, limit: int = WHOLE_NUMBER_LIMIT) -> str:
     """Whether the number has no fraction and is small enough for a label. Never null."""
-    return f"coalesce(abs({number}) < {WHOLE_NUMBER_LIMIT} AND {number} = rint({number}), false)"
+    return f"coalesce(abs({number}) < {limit} AND {number} = rint({number}), false)"
 
 
 def is_class(label: str) -> Column:

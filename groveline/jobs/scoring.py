@@ -10,18 +10,21 @@ from groveline.models.trees import TreeModel
 from groveline.operators.messages import decode, once, well_formed
 from groveline.operators.scaling import Scaler
 from groveline.schema import MESSAGE_ID
-from groveline.sources.outputs import SnapshotTable
+from groveline.session import shuffle_width
+from groveline.sources.divided import DividedTable
 
 
 def score_table(rows: DataFrame, scaler: Scaler, model_path: str, output: str) -> DataFrame:
     """Store each row's prediction without its features, and return the stored table.
 
-    Rows that were scored before get their new prediction, matched by ``row_id``.
+    Rows that were scored before get their new prediction, matched by ``row_id``. The table is
+    divided into buckets of ids, and only those that get new predictions are rewritten.
     """
     spark = rows.sparkSession
     predictions = predict_rows(rows, scaler, load_trees(spark, model_path)).drop("scores")
-    table = SnapshotTable(spark, output, predictions.schema)
-    table.upsert(predictions, ["row_id"])
+    bucket = f"pmod(xxhash64(row_id), {shuffle_width(spark)})"
+    table = DividedTable(spark, output, predictions.schema, bucket)
+    table.add(predictions, replacing=["row_id"])
     return table.read()
 
 

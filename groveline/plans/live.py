@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groveline.functions.payloads import PROCESSED, RESULT
 from groveline.jobs import serving
+from groveline.jobs.any_table import standardise_table
 from groveline.operators.messages import contents, decode, samples
 from groveline.operators.scaling import Scaler
 from groveline.schema import MESSAGE_ID, PROCESSED_TOPIC, RESULT_TOPIC
@@ -26,6 +27,13 @@ def scale_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.select(*MESSAGE_ID, "row_idx", "msg_key", "normalized_features", "y_true")
 
 
+def any_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardise a table of another layout, ``lineitem``, with its line number as the label."""
+    path, ids = table_path(data_dir, "lineitem"), ["l_orderkey", "l_partkey", "l_suppkey"]
+    run = standardise_table(spark, path, "l_linenumber", ids, scratch_path(spark, "table"))
+    return run.samples()
+
+
 def score_stream_job(
     spark: SparkSession, data_dir: str, model_path: str | None = None
 ) -> DataFrame:

@@ -1,18 +1,15 @@
 """Publishing to topics, and looking into their histories."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from groveline.functions.payloads import PROCESSED, RAW, RESULT
 from groveline.jobs.audit import TopicAudit
-from groveline.jobs.publishing import publish_feed, republish
+from groveline.jobs.publishing import publish_feed
 from groveline.operators import batching, messages, metrics, traffic
 from groveline.schema import LABEL, MESSAGE_ID, PROCESSED_TOPIC, RAW_TOPIC, RESULT_TOPIC
-from groveline.session import run_together, shuffle_width
 from groveline.sources.storage import scratch_path
 from groveline.sources.tables import read_table
 from groveline.sources.topics import FolderTopic
-from groveline.streaming.archive import TopicArchive
 
 TOPIC_TABLES = {
     RAW_TOPIC: "raw_messages",
@@ -35,30 +32,6 @@ def publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return batching.trace_batches(topic.read(), "row_id")
 
 
-def broker_topic_io(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the raw history to a new keyed topic, and list what two consumer groups get.
-
-    Both start at the earliest message. One takes everything at once, the other at most two
-    thirds of it per step. A folder stands in for the broker; ``KafkaTopic`` takes the same calls.
-    """
-    history = read_table(spark, data_dir, "raw_messages")
-    limit = max(history.count() * 2 // 3, 1)
-    folder = scratch_path(spark, "topic-io")
-    per_file = max(limit // shuffle_width(spark), 1)
-    topic = FolderTopic(spark, f"{folder}/{RAW_TOPIC}", messages_per_file=per_file)
-    republish(history, topic)
-
-    def consume(group: str, max_per_step: int | None) -> DataFrame:
-        received = TopicArchive(topic, f"{folder}/{group}").drain(max_per_step).read()
-        size = F.length("payload").cast("bigint").alias("payload_bytes")
-        return received.select(F.lit(group).alias("group_name"), *MESSAGE_ID, "msg_key", size)
-
-    at_once, in_steps = run_together(
-        spark, lambda: consume("at-once", None), lambda: consume("in-steps", limit)
-    )
-    return at_once.union(in_steps)
-
-
 def unpack_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw topic's history as labelled rows."""
     rows = messages.unpack_vectors(read_table(spark, data_dir, "raw_messages"), RAW)

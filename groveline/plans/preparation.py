@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groveline.functions.values import finite
+from groveline.functions.values import finite, is_class
 from groveline.jobs.exports import export_splits
 from groveline.jobs.scalers import ScalerStore
 from groveline.operators import splitting
@@ -23,9 +23,11 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the exact split gives each class per split, to see that rare ones suffice."""
-    per_split = (F.count_if(F.col("split_name") == s).alias(f"n_{s}") for s in splitting.SPLITS)
-    classes = stratified_split(spark, data_dir).groupBy(LABEL)
-    return classes.agg(F.count("*").alias("n_rows"), *per_split)
+    labelled = read_table(spark, data_dir, "cover_cells").where(is_class(LABEL))
+    sizes = dict(labelled.groupBy(LABEL).count().collect())
+    rows = [(label, sizes[label], *own) for label, own in splitting.split_quotas(sizes).items()]
+    names = (LABEL, "n_rows", *(f"n_{split}" for split in splitting.SPLITS))
+    return spark.createDataFrame(rows, ", ".join(f"{name} BIGINT" for name in names))
 
 
 def stratified_split_approx(spark: SparkSession, data_dir: str) -> DataFrame:

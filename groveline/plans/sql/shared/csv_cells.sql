@@ -1,5 +1,6 @@
 WITH cut AS (
-    SELECT *, regexp_extract_all(',' || line, ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1) AS parts
+    SELECT *, if(line_no = 1, ',', ', *') AS opening,
+        regexp_extract_all(',' || line, opening || '((?:"(?:[^"]|"")*"?)?[^,]*)', 1) AS parts
     FROM csv_lines
     WHERE line_no = 1 OR line != ''
 ),

@@ -1,17 +1,14 @@
 """Spark session set-up, and running independent Spark actions side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SQL_DEFAULTS = {
-    # Whole-stage code for rows of 54 features is one long method, which runs several times slower
-    # for the tens of seconds that the JVM takes to compile it. Short methods are ready at once.
-    "spark.sql.codegen.maxFields": "40",
-    "spark.sql.codegen.hugeMethodLimit": "2500",
     # JSON payloads compress twentyfold, so a few stored bytes are already a task's worth of work.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
@@ -24,8 +21,13 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Hadoop's local file system keeps checksums itself, and starts fewer helper processes this way.
+# For short runs on one machine.
 LOCAL_DEFAULTS = {
+    # Whole-stage code for rows of 54 features is one long method, which runs several times slower
+    # for the tens of seconds that the JVM takes to compile it. Short methods are ready at once.
+    "spark.sql.codegen.maxFields": "40",
+    "spark.sql.codegen.hugeMethodLimit": "2500",
+    # Hadoop's local file system keeps checksums itself, and starts fewer helper processes this way.
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."
@@ -50,21 +52,37 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     builder = SparkSession.builder.appName("groveline")
     if master:
         builder = builder.master(master)
-    return tune(builder.config(map=START_DEFAULTS | (settings or {})).getOrCreate())
-
-
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply ``SQL_DEFAULTS``. Whatever the session sets explicitly is left alone."""
-    defaults = dict(SQL_DEFAULTS)
-    if is_local(spark):
-        defaults |= LOCAL_DEFAULTS
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    spark = builder.config(map=START_DEFAULTS | (settings or {})).getOrCreate()
+    _set_if_unset(spark, defaults_for(spark))
     return spark
 
 
+def defaults_for(spark: SparkSession) -> dict[str, str]:
+    """The SQL settings that suit this library in the given session."""
+    if not is_local(spark):
+        return SQL_DEFAULTS
+    cores = spark.sparkContext.defaultParallelism
+    return SQL_DEFAULTS | LOCAL_DEFAULTS | {"spark.sql.shuffle.partitions": str(cores)}
+
+
+@contextmanager
+def defaulting(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves unset, and take them back afterwards."""
+    applied = _set_if_unset(spark, defaults)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
+def _set_if_unset(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs on this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"

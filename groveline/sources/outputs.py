@@ -16,6 +16,8 @@ from groveline.sources.storage import Folder
 
 # A long run keeps this many of its own versions for readers that are still at work on them.
 VERSIONS_KEPT = 10
+# The numbers of steps that a folder of an append table may hold. No row is written more often.
+FOLDER_SIZES = (1, 64, 4096)
 
 
 class Versions:
@@ -99,23 +101,51 @@ class SnapshotTable(Versions):
 
 
 class AppendTable:
-    """A Parquet table partitioned by ``step``, which grows by one whole step at a time."""
+    """A Parquet table partitioned by ``step``, which grows by one whole step at a time.
+
+    A long run keeps the folders few: now and then a step takes in the rows of the run's own recent
+    folders, which are then removed. An empty file in its folder says which steps it stands for.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
+        # This run's folders that may still be merged: first step, last step and number of steps.
+        self._recent: list[tuple[int, int, int]] = []
 
     def read(self) -> DataFrame:
-        """All rows, each with the ``step`` that added it."""
+        """All rows, each with the ``step`` that added it or that has taken it in."""
         self.folder.create()
-        return self.spark.read.schema(f"{self.schema}, step BIGINT").parquet(self.folder.path)
+        rows = self.spark.read.schema(f"{self.schema}, step BIGINT").parquet(self.folder.path)
+        if not (merges := self._merges()):
+            return rows
+        listed = {int(file.split("/")[-2].removeprefix("step=")) for file in rows.inputFiles()}
+        merges = [steps for steps in merges if steps.stop in listed]
+        leftovers = [step for step in listed if any(step in steps for steps in merges)]
+        return rows.where(~F.col("step").isin(leftovers))
 
     def append(self, rows: DataFrame, step: int) -> None:
         """Add the rows, unless that step has been stored already."""
-        if not self.folder.has(f"step={step}"):
-            with self.folder.creating(f"step={step}") as path:
-                rows.select(*map(quoted, StructType.fromDDL(self.schema).names)).write.parquet(path)
+        if self.folder.has(f"step={step}") or any(step in steps for steps in self._merges()):
+            return
+        rows = rows.select(*map(quoted, StructType.fromDDL(self.schema).names))
+        n_steps = 1 + sum(size for *_, size in self._recent)
+        size = max(size for size in FOLDER_SIZES if n_steps % size == 0)
+        taken = [recent for recent in self._recent if recent[-1] < size]
+        first, names = taken[0][0] if taken else step, [f"step={last}" for _, last, _ in taken]
+        with self.folder.creating(f"step={step}") as path:
+            if taken:
+                folders = map(self.folder.child, names)
+                earlier = self.spark.read.schema(self.schema).parquet(*folders)
+                rows.union(earlier).hint("rebalance").write.parquet(path)
+                Folder(self.spark, path).write_text(f"_steps-{first}-{step}", "")
+            else:
+                rows.write.parquet(path)
+        self.folder.release(names)
+        self._recent = [recent for recent in self._recent if recent not in taken]
+        if size < FOLDER_SIZES[-1]:
+            self._recent.append((first, step, size))
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys are not stored yet, as a further step."""
@@ -123,3 +153,8 @@ class AppendTable:
         if steps:
             rows = rows.join(self.read(), list(keys), "left_anti")
         self.append(rows, max(steps, default=-1) + 1)
+
+    def _merges(self) -> list[range]:
+        """For each merged folder, the earlier steps that it has taken in."""
+        marks = self.folder.names("step=*/_steps-")
+        return [range(*map(int, mark.split("-")[1:])) for mark in marks]

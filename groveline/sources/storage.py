@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,8 +108,13 @@ class Folder:
 
     def prune(self, keep: int) -> None:
         """Remove all but the last ``keep`` entries that this very object has created."""
-        while len(self._created) > keep:
-            self._fs.delete(self._at(self._created.pop(0)), True)
+        self.release(self._created[: max(len(self._created) - keep, 0)])
+
+    def release(self, names: Iterable[str]) -> None:
+        """Remove those of the entries that this very object has created, and leave the others."""
+        for name in set(names).intersection(self._created):
+            self._fs.delete(self._at(name), True)
+            self._created.remove(name)
 
     def _at(self, name: str | None = None):
         return self._hadoop_path(self.child(name) if name else self.path)

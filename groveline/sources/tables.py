@@ -1,5 +1,7 @@
 """The input tables of a data folder."""
 
+from collections.abc import Iterable
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +13,6 @@ from groveline.schema import (
     LABEL,
     TREE_SCHEMA,
 )
-from groveline.session import tune
 
 TABLE_SCHEMAS = {
     "cover_cells": f"row_id BIGINT, {FEATURE_SCHEMA}, cover_type BIGINT",
@@ -38,12 +39,20 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, infer: bool = False) -> DataFrame:
     """A table with its declared schema, or with ``infer`` with all the columns it has.
 
-    The session gets the library's defaults for whatever it leaves unset.
+    A declared column that is not stored is an error, since Spark would read it as nulls.
     """
-    reader = tune(spark).read
-    if not infer:
-        reader = reader.schema(TABLE_SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    stored = spark.read.parquet(table_path(data_dir, name))
+    if infer:
+        return stored
+    declared = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    require_columns(stored, declared.columns, table_path(data_dir, name))
+    return declared
+
+
+def require_columns(table: DataFrame, names: Iterable[str], path: str) -> None:
+    """Fail, naming them, if the table that was read from the path lacks any of the columns."""
+    if absent := [name for name in names if name not in table.columns]:
+        raise ValueError(f"{path} has no column {', '.join(absent)}")
 
 
 def standard_classes(spark: SparkSession) -> DataFrame:

@@ -5,8 +5,10 @@ Both kinds deliver rows of ``ENVELOPE_SCHEMA``. A message gets its id, ``partiti
 repeated ids, which turns at-least-once delivery into exactly-once results.
 """
 
+import json
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from contextlib import suppress
 from urllib.parse import parse_qsl, urlsplit
 
@@ -15,8 +17,8 @@ from pyspark.sql import functions as F
 
 from groveline.operators.ordering import number_rows
 from groveline.schema import DELIVERY_SCHEMA, HEADERS_TYPE, TOPIC_PARTITIONS
-from groveline.session import shuffle_width, tune
-from groveline.sources.storage import Folder
+from groveline.session import shuffle_width
+from groveline.sources.storage import Folder, cut_lineage
 
 ENVELOPE_SCHEMA = f"{DELIVERY_SCHEMA}, headers {HEADERS_TYPE}"
 ENVELOPE = ("partition_no", "msg_offset", "msg_key", "sent_at", "payload", "headers")
@@ -26,9 +28,13 @@ MAX_BROADCAST_KEYS = 200_000
 # What a stream step takes by default, per task: stored bytes of a folder, messages of a broker.
 STEP_BYTES_PER_TASK = 16 << 20
 STEP_MESSAGES_PER_TASK = 10_000
+DEFAULT_MESSAGES_PER_FILE = 100_000
 # Payloads compress twentyfold. Small row groups let even a step of one file use many tasks.
 MESSAGE_FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": 2 << 20}
 _PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.compression.type": "zstd"}
+_FILE_SIZE_MARK = "_messages-per-file-"
+# In the connector's starting offsets, this stands for a partition's earliest message.
+_EARLIEST = -2
 
 
 class OffsetLedger:
@@ -64,7 +70,7 @@ class Topic(ABC):
     """What producers and consumers need of a topic."""
 
     def __init__(self, spark: SparkSession, ledger: OffsetLedger | None, partitions: int):
-        self.spark = tune(spark)
+        self.spark = spark
         self.ledger = ledger
         self.partitions = partitions
 
@@ -73,11 +79,21 @@ class Topic(ABC):
         """All deliveries so far."""
 
     @abstractmethod
-    def read_stream(self, max_per_step: int | None = None, bounded: bool = True) -> DataFrame:
+    def read_stream(self, max_per_step: int | None = None) -> DataFrame:
         """Deliveries from the earliest on, with a limit on the messages per step.
 
         Without one, a backlog is still taken in steps that fit the cluster, so that progress is
-        recorded on the way. Only if ``bounded`` is false does one step take all of it.
+        recorded on the way.
+        """
+
+    @abstractmethod
+    def read_stream_from(
+        self, starts: Mapping[int, int], max_per_step: int | None = None
+    ) -> DataFrame:
+        """Like ``read_stream``, but not reading what lies before a partition's start.
+
+        Starts are positions as consumer groups commit them, which need not be message ids. Each
+        delivery comes with its own as ``source_partition`` and ``source_offset``.
         """
 
     @abstractmethod
@@ -88,7 +104,7 @@ class Topic(ABC):
         """Append new messages: ``msg_key``, ``batch_no``, ``payload`` and ``headers``.
 
         ``batch_no`` counts each key's messages from 0. A key keeps to one partition, and its
-        offsets rise with ``batch_no``, which also becomes a header.
+        offsets rise with ``batch_no``, which also becomes a header unless there is one already.
 
         A key gets as many offsets as it has rows in ``made_from``, the rows behind the messages.
         That leaves gaps, but no payload has to be built twice or kept just to be counted.
@@ -97,7 +113,7 @@ class Topic(ABC):
             raise ValueError("publishing to this topic needs a ledger folder")
         name = name or uuid.uuid4().hex
         route = {"partition_no": F.pmod(F.hash("msg_key"), F.lit(self.partitions))}
-        room = made_from.groupBy("msg_key").count().withColumns(route)
+        room = cut_lineage(made_from.groupBy("msg_key").count().withColumns(route))
         n_keys, n_offsets = room.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
         if n_keys <= MAX_BROADCAST_KEYS:
             placed = _place_by_key(batches.withColumns(route), room)
@@ -107,7 +123,7 @@ class Topic(ABC):
         envelope = {
             "msg_offset": F.col("place") + self.ledger.reserve(name, n_offsets),
             "sent_at": _as_utc(F.current_timestamp()),
-            "headers": _with_headers(batch_no=F.col("batch_no")),
+            "headers": with_headers(batch_no=F.expr("coalesce(headers.batch_no, batch_no)")),
         }
         self.send(placed.withColumns(envelope), name)
 
@@ -115,8 +131,9 @@ class Topic(ABC):
 class FolderTopic(Topic):
     """A folder to which every ``send`` adds one whole segment of Parquet files.
 
-    Any Parquet file or folder of deliveries can be read as such a topic. A step takes whole
-    files, so its limit holds for files of at most ``messages_per_file``, as ``send`` writes them.
+    Any Parquet file or folder of deliveries can be read as such a topic. A step takes whole files,
+    so a limit per step needs files that are no larger. ``messages_per_file`` sets their size. It is
+    stored with the topic, and holds for all later senders that don't set another.
     """
 
     def __init__(
@@ -124,27 +141,61 @@ class FolderTopic(Topic):
         spark: SparkSession,
         path: str,
         partitions: int = TOPIC_PARTITIONS,
-        messages_per_file: int = 100_000,
+        messages_per_file: int | None = None,
     ):
         self.folder = Folder(spark, path)
-        self.messages_per_file = messages_per_file
+        self._messages_per_file = messages_per_file
         super().__init__(spark, OffsetLedger(spark, self.folder.child("_offsets")), partitions)
+        if messages_per_file is not None:
+            self._note_file_size(messages_per_file)
 
     def read(self) -> DataFrame:
         self.folder.create()
         reader = self.spark.read.schema(ENVELOPE_SCHEMA)
         return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
-    def read_stream(self, max_per_step: int | None = None, bounded: bool = True) -> DataFrame:
-        max_files = max(max_per_step // self.messages_per_file, 1) if max_per_step else None
-        max_bytes = STEP_BYTES_PER_TASK * shuffle_width(self.spark) if bounded else None
+    def read_stream(self, max_per_step: int | None = None) -> DataFrame:
+        max_files = self._files_within(max_per_step) if max_per_step else None
+        max_bytes = STEP_BYTES_PER_TASK * shuffle_width(self.spark)
         return self.folder.watch("parquet", ENVELOPE_SCHEMA, max_files, max_bytes)
 
+    def read_stream_from(
+        self, starts: Mapping[int, int], max_per_step: int | None = None
+    ) -> DataFrame:
+        # Constant bounds reach the scan, which skips the row groups that lie below them.
+        bounds = (f"(partition_no != {no} OR msg_offset >= {at})" for no, at in starts.items())
+        ahead = self.read_stream(max_per_step).where(" AND ".join(["true", *bounds]))
+        return ahead.selectExpr("*", "partition_no source_partition", "msg_offset source_offset")
+
     def send(self, messages: DataFrame, name: str) -> None:
         if not self.folder.has(f"segment-{name}"):
+            stored = min(self._file_sizes(), default=DEFAULT_MESSAGES_PER_FILE)
+            self._note_file_size(per_file := self._messages_per_file or stored)
             writer = messages.select(*ENVELOPE).write.options(**MESSAGE_FILE_OPTIONS)
             with self.folder.creating(f"segment-{name}") as path:
-                writer.option("maxRecordsPerFile", self.messages_per_file).parquet(path)
+                writer.option("maxRecordsPerFile", per_file).parquet(path)
+
+    def _file_sizes(self) -> list[int]:
+        marks = self.folder.names(_FILE_SIZE_MARK)
+        return [int(mark.removeprefix(_FILE_SIZE_MARK)) for mark in marks]
+
+    def _note_file_size(self, size: int) -> None:
+        if size < 1:
+            raise ValueError("a file must hold at least one message")
+        Folder(self.spark, self.folder.child(f"{_FILE_SIZE_MARK}{size}")).create()
+
+    def _files_within(self, limit: int) -> int:
+        """How many files a step may take. Those of an outside writer are measured."""
+        largest = max(self._file_sizes(), default=None)
+        if largest is None:
+            sizes = self.read().groupBy("_metadata.file_path").count()
+            largest = sizes.agg(F.max("count")).first()[0] or DEFAULT_MESSAGES_PER_FILE
+        if largest > limit:
+            raise ValueError(
+                f"{limit} messages per step cannot be kept to: a file of {self.folder.path} "
+                f"may hold {largest}; give a new topic's address ?messages_per_file={limit}"
+            )
+        return limit // largest
 
 
 class KafkaTopic(Topic):
@@ -152,7 +203,11 @@ class KafkaTopic(Topic):
 
     Message ids travel in two headers. A message from an outside producer has none, and goes by
     the broker's partition and offset. ``options`` are passed on to the connector, for example
-    ``kafka.group.id`` or security settings.
+    ``kafka.group.id`` or security settings. To start from given offsets, ``partitions`` must be
+    the topic's number on the broker.
+
+    Each task sends a key's messages in order. A key is never confined to one task, though, so a
+    consumer that needs the order across tasks must sort by the header ``msg_offset``.
     """
 
     # Far above the broker's own offsets, which messages from outside producers go by.
@@ -173,17 +228,24 @@ class KafkaTopic(Topic):
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def read(self) -> DataFrame:
-        return self._load(self.spark.read, {})
+        return self._load(self.spark.read, {}).select(*ENVELOPE)
+
+    def read_stream(self, max_per_step: int | None = None) -> DataFrame:
+        return self.read_stream_from({}, max_per_step).select(*ENVELOPE)
 
-    def read_stream(self, max_per_step: int | None = None, bounded: bool = True) -> DataFrame:
-        if bounded and not max_per_step:
-            max_per_step = STEP_MESSAGES_PER_TASK * shuffle_width(self.spark)
-        limit = {"maxOffsetsPerTrigger": max_per_step} if max_per_step else {}
-        return self._load(self.spark.readStream, limit)
+    def read_stream_from(
+        self, starts: Mapping[int, int], max_per_step: int | None = None
+    ) -> DataFrame:
+        limit = max_per_step or STEP_MESSAGES_PER_TASK * shuffle_width(self.spark)
+        options = {"maxOffsetsPerTrigger": limit}
+        if starts:
+            offsets = {no: starts.get(no, _EARLIEST) for no in range(self.partitions)}
+            options["startingOffsets"] = json.dumps({self.name: offsets})
+        return self._load(self.spark.readStream, options)
 
     def send(self, messages: DataFrame, name: str) -> None:
-        headers = _with_headers(partition_no=F.col("partition_no"), msg_offset=F.col("msg_offset"))
-        records = messages.select(
+        headers = with_headers(partition_no=F.col("partition_no"), msg_offset=F.col("msg_offset"))
+        records = messages.sortWithinPartitions("msg_key", "msg_offset").select(
             F.col("msg_key").cast("binary").alias("key"),
             F.col("payload").alias("value"),
             F.map_entries(headers).cast("ARRAY<STRUCT<key STRING, value BINARY>>").alias("headers"),
@@ -191,13 +253,13 @@ class KafkaTopic(Topic):
         options = {"topic": self.name, **_PRODUCER_OPTIONS, **self.options}
         records.write.format("kafka").options(**options).mode("append").save()
 
-    def _load(self, reader, limit: dict[str, int]) -> DataFrame:
+    def _load(self, reader, chosen: dict[str, object]) -> DataFrame:
         options = {
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "includeHeaders": True,
             "minPartitions": shuffle_width(self.spark),
-            **limit,
+            **chosen,
             **self.options,
         }
         # Kafka allows a header to be repeated, and a map doesn't: the first one counts.
@@ -211,17 +273,23 @@ class KafkaTopic(Topic):
             _as_utc(F.col("timestamp")).alias("sent_at"),
             F.col("value").alias("payload"),
             "headers",
+            F.col("partition").alias("source_partition"),
+            F.col("offset").alias("source_offset"),
         )
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at a path, or at ``kafka://host:port/topic?ledger=path&option=value``."""
-    parts = urlsplit(address)
+    """The topic at a path or at ``kafka://host:port/topic``.
+
+    Settings follow as in ``?partitions=3&name=value``: for a path ``messages_per_file``, and for
+    Kafka a ``ledger`` folder and any options of the connector.
+    """
+    location, _, query = address.partition("?")
+    options, parts = dict(parse_qsl(query)), urlsplit(location)
     if parts.scheme != "kafka":
-        return FolderTopic(spark, address)
-    options = dict(parse_qsl(parts.query))
-    ledger = options.pop("ledger", None)
-    return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), ledger, options)
+        return FolderTopic(spark, location, **{name: int(value) for name, value in options.items()})
+    ledger, partitions = options.pop("ledger", None), options.pop("partitions", TOPIC_PARTITIONS)
+    return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), ledger, options, int(partitions))
 
 
 def _place_by_key(batches: DataFrame, room: DataFrame) -> DataFrame:
@@ -234,7 +302,7 @@ def _place_by_key(batches: DataFrame, room: DataFrame) -> DataFrame:
     return joined.withColumn("place", F.col("start") + F.col("batch_no"))
 
 
-def _with_headers(**values: Column) -> Column:
+def with_headers(**values: Column) -> Column:
     """A message's headers with the given ones added or replaced."""
     added = F.create_map(*(c for k, v in values.items() for c in (F.lit(k), v.cast("string"))))
     others = F.map_filter("headers", lambda name, _: ~name.isin(*values))

@@ -4,8 +4,10 @@ import json
 import logging
 import uuid
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Callable
 from functools import cached_property
+from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +17,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from groveline.functions.payloads import FAULTS, MessageFormat
 from groveline.operators.messages import decode, once, once_within
 from groveline.schema import DELIVERY_SCHEMA, MESSAGE_ID
-from groveline.session import run_together, tune
-from groveline.sources.outputs import AppendTable
+from groveline.session import defaulting, defaults_for, run_together
+from groveline.sources.outputs import AppendTable, Versions
 from groveline.sources.storage import Folder
 from groveline.sources.topics import Topic
 
@@ -26,6 +28,8 @@ QUARANTINE_SCHEMA = f"{DELIVERY_SCHEMA}, status STRING"
 
 StepHandler = Callable[[DataFrame, int], None]
 
+_STARTING = Lock()
+
 
 class BadMessageError(ValueError):
     """A consumer in strict mode has met an undecodable or misshapen message."""
@@ -39,7 +43,7 @@ class Consumer(ABC):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = tune(spark)
+        self.spark = spark
         self.folder = Folder(spark, folder)
         self._query: StreamingQuery | None = None
 
@@ -70,7 +74,9 @@ class Consumer(ABC):
     def _start(self, max_per_step: int | None, **trigger) -> StreamingQuery:
         writer = self._writer(max_per_step).trigger(**trigger)
         self._query = None
-        self._query = writer.start(checkpointLocation=self.folder.child("checkpoint"))
+        # A query keeps its own copy of the settings, so the session's can be left as they were.
+        with _STARTING, defaulting(self.spark, defaults_for(self.spark)):
+            self._query = writer.start(checkpointLocation=self.folder.child("checkpoint"))
         return self._query
 
     def _step_by_step(self, stream: DataFrame, handle: StepHandler) -> DataStreamWriter:
@@ -141,13 +147,12 @@ class MessageConsumer(TopicConsumer):
         self.strict = strict
         self.after_step = after_step
         self.quarantine = AppendTable(self.spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
-        self._outcomes = Folder(self.spark, f"{folder}/outcomes")
+        self._outcomes = Versions(self.spark, f"{folder}/outcomes")
 
     def outcomes(self) -> DataFrame:
         """The messages handled so far, counted by ``status``."""
-        self._outcomes.create()
-        steps = self.spark.read.json(self._outcomes.path, "status STRING, n_messages BIGINT")
-        return steps.groupBy("status").agg(F.sum("n_messages").alias("n_messages"))
+        counts = list(self._counts_so_far().items())
+        return self.spark.createDataFrame(counts, "status STRING, n_messages BIGINT")
 
     def _transform(self, decoded: DataFrame) -> DataFrame:
         """Stateless work on the decoded messages, of which only faulty ones have a payload."""
@@ -188,10 +193,16 @@ class MessageConsumer(TopicConsumer):
             self.after_step(step)
 
     def _count(self, counts: dict[str, int], step: int) -> None:
-        if not self._outcomes.has(f"step={step}"):
-            rows = [{"status": status, "n_messages": n} for status, n in counts.items()]
-            with self._outcomes.creating(f"step={step}") as path:
-                Folder(self.spark, path).write_text("counts.json", json.dumps(rows))
+        if self._outcomes.latest() != step:
+            totals = self._counts_so_far() + Counter(counts)
+            with self._outcomes.replacing(step) as path:
+                Folder(self.spark, path).write_text("counts.json", json.dumps(totals))
+
+    def _counts_so_far(self) -> Counter:
+        if self._outcomes.latest() is None:
+            return Counter()
+        latest = Folder(self.spark, self._outcomes.location())
+        return Counter(json.loads(latest.read_text("counts.json")))
 
 
 def _describe_first(faulty: DataFrame) -> str:

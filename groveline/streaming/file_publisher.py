@@ -2,8 +2,11 @@
 
 from abc import abstractmethod
 from collections.abc import Sequence
+from pathlib import PurePosixPath
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from groveline.operators.batching import pack_batches
@@ -62,13 +65,16 @@ class _FilePublisher(Consumer):
 
 
 class CsvFolderPublisher(_FilePublisher):
-    """Watches a folder of CSV files."""
+    """Watches a folder of CSV files. A file is named by its path from there: ``mon/feed.csv``."""
 
     def _arrivals(self, max_files: int | None) -> DataFrame:
-        return located_lines(self.watched.watch("text", "value STRING", max_files), "file_name")
+        return located_lines(self.watched.watch("text", "value STRING", max_files))
 
     def _numbered(self, arrived: DataFrame) -> DataFrame:
-        return number_lines(arrived)
+        depth = len(PurePosixPath(urlsplit(self.watched.uri, allow_fragments=False).path).parts)
+        below = F.regexp_replace("file_name", f"^[^/]*(//[^/]*)?([^/]*/){{1,{depth}}}", "")
+        name = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+        return number_lines(arrived).withColumn("file_name", name)
 
 
 class LineTablePublisher(_FilePublisher):

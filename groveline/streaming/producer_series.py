@@ -9,11 +9,20 @@ from groveline.operators.messages import well_formed
 from groveline.operators.metrics import score_messages
 from groveline.operators.ordering import running_sums
 from groveline.schema import MESSAGE_ID
-from groveline.sources.outputs import AppendTable, SnapshotTable
+from groveline.sources.divided import DividedTable
+from groveline.sources.outputs import SnapshotTable
 from groveline.sources.storage import cut_lineage
 from groveline.sources.topics import Topic
 from groveline.streaming.consumer import MessageConsumer
 
+# Points are stored in parts, by a bucket of their key, their partition and a range of offsets.
+KEY_BUCKETS = 8
+RANGE_BITS = 22
+# A part is compacted once so many steps have added to it.
+LOADS_PER_PART = 32
+
+_BUCKET = f"pmod(xxhash64(msg_key), {KEY_BUCKETS})"
+_PART = f"concat_ws('_', {_BUCKET}, partition_no, shiftright(msg_offset, {RANGE_BITS}))"
 _OWN = (*MESSAGE_ID, "msg_key", "n_samples", "n_correct")
 # Each running total, and what a message adds to it.
 _TOTALS = {"num_messages": "1", "num_processed": "n_samples", "num_correct": "n_correct"}
@@ -29,20 +38,19 @@ class ProducerSeries(MessageConsumer):
     """Numbers each key's messages by partition and offset, and sums their samples.
 
     ``heads`` has each key's totals and last position, which is all that messages arriving in
-    order need. Only for a late one are the points behind it read and written again. The state
-    lies in tables rather than in a per-key state store, where a hot key would fill one task.
+    order need. Only for a late one are points read and written again, and only the parts of its
+    key's bucket that lie behind it. The state is kept in tables rather than in a per-key state
+    store, where a hot key would fill one task.
     """
 
     def __init__(self, source: Topic, folder: str, **options):
         super().__init__(source, RESULT, folder, **options)
         self.heads = SnapshotTable(self.spark, f"{folder}/heads", _HEAD_SCHEMA)
-        self.points = AppendTable(self.spark, f"{folder}/points", _POINT_SCHEMA)
+        self.points = DividedTable(self.spark, f"{folder}/points", _POINT_SCHEMA, _PART)
 
     def current(self) -> DataFrame:
-        """The series as of the last finished step: the newest version of every point."""
-        newest = (F.max_by(name, "step").alias(name) for name in _TOTALS)
-        points = self.points.read().groupBy(*MESSAGE_ID, "msg_key").agg(*newest)
-        return points.selectExpr(
+        """The series as of the last finished step."""
+        return self.points.read().selectExpr(
             *MESSAGE_ID,
             "msg_key",
             "num_messages - 1 AS key_seq",
@@ -50,42 +58,48 @@ class ProducerSeries(MessageConsumer):
             "num_correct / num_processed AS overall_accuracy",
         )
 
-    def _deliveries(self, max_per_step: int | None) -> DataFrame:
-        # Taken in pieces, a backlog in no order would have its points rewritten by every piece.
-        return self.source.read_stream(max_per_step, bounded=False)
-
     def _transform(self, decoded: DataFrame) -> DataFrame:
         return score_messages(decoded)
 
     def _store(self, messages: DataFrame, step: int) -> None:
+        if self.points.has_step(step):
+            return
         arrived = well_formed(messages).select(*_OWN)
         as_heads = _with_amounts(arrived).withColumn("last", F.struct(*MESSAGE_ID))
         self.heads.merge(as_heads.select("msg_key", "last", *_TOTALS), _add_heads, step)
 
         # Every key's tail ends at its new head, so the head says what lies before the tail.
-        tails = _with_amounts(self._with_overtaken(arrived, step))
+        overtaken = self._overtaken(arrived, step)
+        changed = arrived if overtaken is None else cut_lineage(arrived.union(overtaken))
+        tails = _with_amounts(changed)
         in_tail = {f"tail_{name}": name for name in _TOTALS}
         summed = running_sums(tails, list(_TOTALS), MESSAGE_ID, ["msg_key"], in_tail)
         heads = self.heads.read(step).select("msg_key", F.struct(*_TOTALS).alias("head"))
         points = join_lookup(summed, heads, ["msg_key"], salt_by="msg_offset").selectExpr(
             *_OWN, *(f"head.{name} - tail_{name} + {name} AS {name}" for name in _TOTALS)
         )
-        self.points.append(points, step)
+        self.points.add(points, step, replacing=() if overtaken is None else MESSAGE_ID)
+        self.points.compact(LOADS_PER_PART)
 
-    def _with_overtaken(self, arrived: DataFrame, step: int) -> DataFrame:
-        """The new messages and the earlier ones that come after one of them."""
+    def _overtaken(self, arrived: DataFrame, step: int) -> DataFrame | None:
+        """The stored messages that come after one of the new ones, if any is late."""
         if step == 0:
-            return arrived
+            return None
         firsts = arrived.groupBy("msg_key").agg(F.min(F.struct(*MESSAGE_ID)).alias("first"))
         before = self.heads.read(step - 1).selectExpr("msg_key AS known_key", "last")
         late = firsts.join(before, F.expr("msg_key <=> known_key AND first < last"), "left_semi")
-        if late.isEmpty():
-            return arrived
-        history = self.points.read().where(F.col("step") < step).select(*_OWN)
-        overtaken = join_lookup(history, late, ["msg_key"], salt_by="msg_offset").where(
-            F.struct(*MESSAGE_ID) > F.col("first")
-        )
-        return cut_lineage(arrived.union(overtaken.select(*_OWN).distinct()))
+        earliest = dict(late.groupBy(F.expr(_BUCKET)).agg(F.min("first")).collect())
+        if not earliest:
+            return None
+
+        def is_behind(part: str) -> bool:
+            bucket, *place = map(int, part.split("_"))
+            first = earliest.get(bucket)
+            return first is not None and place >= [first[0], first[1] >> RANGE_BITS]
+
+        history = self.points.read(list(filter(is_behind, self.points.parts())))
+        of_late_keys = join_lookup(history, late, ["msg_key"], salt_by="msg_offset")
+        return of_late_keys.where(F.struct(*MESSAGE_ID) > F.col("first")).select(*_OWN)
 
 
 def _with_amounts(messages: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groveline.functions.payloads import RESULT
-from groveline.operators.distribution import join_lookup
 from groveline.operators.messages import well_formed
 from groveline.operators.metrics import score_messages
 from groveline.operators.traffic import resume_positions
@@ -18,14 +17,15 @@ METRICS_SCHEMA = (
     "partition_no INT, msg_offset BIGINT, msg_key STRING, n_samples BIGINT, accuracy DOUBLE"
 )
 POSITION_SCHEMA = "partition_no INT, next_offset BIGINT"
+MAX_PARTITIONS = 10_000
 
 
 class MetricsTakeover(MessageConsumer):
     """Appends per-message ``metrics`` from a group's committed positions on.
 
-    A partition without a position starts at its earliest message. The starting points are
-    stored on first use, so later commits don't move them. ``positions`` shows how far the
-    stored output reaches, in the form of the group's own commits.
+    What the group has committed is not read again, and a partition without a position starts at
+    its earliest message. The starting points are stored on first use, so later commits don't move
+    them. ``positions`` shows how far the stored output reaches, in the form of the group's commits.
     """
 
     def __init__(
@@ -46,16 +46,19 @@ class MetricsTakeover(MessageConsumer):
         self.starts.replace(starts, step=0)
 
     def _deliveries(self, max_per_step: int | None) -> DataFrame:
-        stream = super()._deliveries(max_per_step)
-        marked = join_lookup(stream, self.starts.read(), ["partition_no"], "msg_offset", "left")
-        return marked.where("next_offset IS NULL OR msg_offset >= next_offset").drop("next_offset")
+        starts = self.starts.read().dropna().take(MAX_PARTITIONS + 1)
+        if len(starts) > MAX_PARTITIONS:
+            raise ValueError(f"the group has commits for over {MAX_PARTITIONS} partitions")
+        return self.source.read_stream_from(dict(starts), max_per_step)
 
     def _transform(self, decoded: DataFrame) -> DataFrame:
         return score_messages(decoded)
 
     def _store(self, messages: DataFrame, step: int) -> None:
         self.metrics.append(well_formed(messages), step)
-        passed = messages.selectExpr("partition_no", "msg_offset + 1 AS next_offset")
+        passed = messages.selectExpr(
+            "source_partition AS partition_no", "source_offset + 1 AS next_offset"
+        )
         self.positions.merge(passed.union(self.starts.read()), _furthest, step)
 
 

@@ -9,6 +9,7 @@ import pytest
 from groveline.cli import main
 from groveline.jobs.exports import split_location
 from groveline.plans.catalog import QUERIES
+from groveline.sources.divided import DividedTable
 from groveline.sources.outputs import Versions
 
 EXPECTED_SERIES = [("producer_4", 0, 16, 1.0), ("producer_4", 1, 4, 1.0)]
@@ -73,10 +74,20 @@ def test_one_command_serves_all_stages(spark, model, raw, folder):
 
 def test_rows_are_scored_offline(spark, cells_csv, model, tmp_path):
     run("predict", cells_csv, model, tmp_path)
-    predictions = spark.read.parquet(Versions(spark, tmp_path).location())
+    assert "loads/added-" in run("compact", tmp_path)
+    predictions = DividedTable(spark, tmp_path).read()
     assert predictions.where("y_true = y_pred").count() == 200
 
 
+def test_training_is_paused_resumed_and_repeated_with_new_samples(cells_csv, raw, tmp_path):
+    small = ("--depth", 2, "--rounds", 3)
+    command = ("boost", cells_csv, tmp_path, "--features-of", cells_csv, *small)
+    assert run(*command, "--pause-at", 1) == "1 trees; paused\n"
+    assert run(*command) == "3 trees; complete\n"
+    decision = run("retrain", cells_csv, raw, cells_csv, tmp_path, *small)
+    assert "|220|false|" in decision.replace(" ", "")
+
+
 def test_a_query_is_shown_or_written(spark, awkward_dir, tmp_path):
     assert "row_share" in run("query", awkward_dir, "class_histogram")
     run("query", awkward_dir, "confusion_matrix", "--output", tmp_path / "matrix")

@@ -48,6 +48,11 @@ def test_row_ids_follow_the_order_of_files_and_lines(spark, tmp_path):
     assert [(row.x, row.cover_type) for row in rows] == [(10, 1), (None, 2), (30, 3), (40, 4)]
 
 
+def test_spaces_may_stand_on_either_side_of_a_cells_quotes(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('note,x,Cover_Type\n "a, b", "2",3\nc,"2" ,3\n')
+    assert [row[:2] for row in read_labelled(spark, str(tmp_path), ["x"]).collect()] == [(2, 3)] * 2
+
+
 def test_ingest_quarantines_with_reasons_and_adds_nothing_twice(spark, tmp_path):
     # Made-up files, with one line corrupted in each way.
     source = tmp_path / "source"

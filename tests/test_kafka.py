@@ -3,13 +3,17 @@
 No broker is involved, and the server names are made up.
 """
 
+import json
+
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from groveline.jobs.publishing import republish
 from groveline.schema import DELIVERY_SCHEMA
+from groveline.sources.tables import TABLE_SCHEMAS
 from groveline.sources.topics import FolderTopic, KafkaTopic, open_topic
+from groveline.streaming.takeover import MetricsTakeover
 from tests.support import START, deliver, frame, message
 
 RECORD_SCHEMA = (
@@ -76,7 +80,7 @@ def test_a_message_keeps_its_id_and_key_even_if_it_is_sent_twice(spark, connecto
         deliver(topic, "step", [message(2**40, b"{}", "é", partition=2), message(3, None, None)])
     assert connector.settings.items() >= {("topic", "ml_results"), ("kafka.acks", "all")}
     delivered = topic.read().drop("sent_at", "headers").collect()
-    assert delivered == [(2, 2**40, "é", b"{}"), (0, 3, None, None)] * 2
+    assert delivered == [(0, 3, None, None), (2, 2**40, "é", b"{}")] * 2
 
 
 def test_outside_records_go_by_the_brokers_partition_offset_and_time(spark, connector):
@@ -95,3 +99,33 @@ def test_new_messages_get_ids_that_no_outside_record_has(spark, connector, tmp_p
     republish(history, topic)
     places = {row.msg_offset - topic.FIRST_OFFSET: row.payload for row in topic.read().collect()}
     assert places == {0: b"1", 1: b"2"}
+
+
+def test_a_task_sends_each_keys_messages_in_order(spark, connector):
+    topic = KafkaTopic(spark, "broker:9092", "raw_data")
+    deliver(topic, "step", [message(offset, b"[]") for offset in (2, 0, 1)])
+    assert [row.msg_offset for row in topic.read().collect()] == [0, 1, 2]
+
+
+def test_a_takeover_seeks_to_the_offsets_committed_on_the_broker(
+    spark, connector, tmp_path, monkeypatch
+):
+    topic, body = KafkaTopic(spark, "broker:9092", "ml_results"), {"y_pred": [1], "y_true": [1]}
+    deliver(topic, "step", [message(topic.FIRST_OFFSET + no, body, partition=2) for no in range(5)])
+    connector.load().write.parquet(str(tmp_path / "log"))
+
+    def load_from_starts():
+        start = json.loads(connector.settings["startingOffsets"])["ml_results"]["1"]
+        records = spark.readStream.schema(RECORD_SCHEMA).parquet(str(tmp_path / "log"))
+        return records.where(f"`offset` >= {start}")
+
+    monkeypatch.setattr(connector, "load", load_from_starts)
+    commit = dict(group_name="ml-results", topic="ml_results", partition_no=1, next_offset=3)
+    commits = frame(spark, [commit | {"committed_at": START}], TABLE_SCHEMAS["group_commits"])
+    takeover = MetricsTakeover(topic, commits, str(tmp_path / "state")).drain()
+
+    starts = json.loads(connector.settings["startingOffsets"])
+    assert starts == {"ml_results": {"0": -2, "1": 3, "2": -2}}
+    handled = sorted(row.msg_offset for row in takeover.metrics.read().collect())
+    assert handled == [topic.FIRST_OFFSET + 3, topic.FIRST_OFFSET + 4]
+    assert takeover.positions.read().collect() == [(1, 5)]

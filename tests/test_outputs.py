@@ -4,6 +4,8 @@ import tempfile
 
 import pytest
 
+from groveline.sources import outputs
+from groveline.sources.divided import DividedTable
 from groveline.sources.outputs import VERSIONS_KEPT, AppendTable, SnapshotTable, Versions
 from groveline.sources.storage import Folder, scratch_path
 from groveline.sources.topics import OffsetLedger
@@ -29,6 +31,43 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert table.read().collect() == [("a", 1, 0)]
 
 
+@pytest.mark.parametrize("can_remove", [True, False])
+def test_a_long_run_merges_its_own_step_folders(spark, tmp_path, monkeypatch, can_remove):
+    monkeypatch.setattr(outputs, "FOLDER_SIZES", (1, 2, 4))
+    if not can_remove:
+        monkeypatch.setattr(Folder, "release", lambda folder, names: None)
+    earlier_run, table = (AppendTable(spark, str(tmp_path), SCHEMA) for _ in range(2))
+    for writer, step in [(earlier_run, 0), *((table, step) for step in (1, 2, 3, 4, 5, 6, 7, 2))]:
+        writer.append(spark.range(0, 1, 1, 1).selectExpr("'a' key", f"{step} value"), step)
+    assert sorted(row.value for row in earlier_run.read().collect()) == list(range(8))
+    assert len(list(tmp_path.glob("step=*"))) == (4 if can_remove else 8)
+
+
+def test_replacing_a_row_rewrites_only_its_own_part(spark, tmp_path):
+    table = DividedTable(spark, str(tmp_path), "id BIGINT, value INT", "id % 4")
+    table.add(spark.range(40).selectExpr("id", "0 AS value"), replacing=["id"])
+    before = set(table.read().inputFiles())
+    table.add(spark.range(6, 7).selectExpr("id", "1 AS value"), replacing=["id"])
+    assert {file.split("/")[-2] for file in before ^ set(table.read().inputFiles())} == {"part=2"}
+    assert sorted(table.read().collect()) == [(no, int(no == 6)) for no in range(40)]
+
+
+def test_compaction_changes_no_row_even_if_it_is_interrupted(spark, tmp_path, monkeypatch):
+    first_run, second_run = (DividedTable(spark, tmp_path, "id BIGINT", "id % 2") for _ in range(2))
+    for table, step in [(first_run, 0), (second_run, 1), (second_run, 1)]:
+        table.add(spark.range(4), step)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Folder, "write_text", None)
+        second_run.compact()
+    assert second_run.read().count() == 8
+
+    assert (second_run.compact(), second_run.compact()) == (["0", "1"], [])
+    reopened = DividedTable(spark, tmp_path)
+    assert sorted(row.id for row in reopened.read().collect()) == [0, 0, 1, 1, 2, 2, 3, 3]
+    assert len(reopened.read().inputFiles()) == 2
+    assert len(reopened.released()) == 1 == len(list(tmp_path.glob("loads/added-*")))
+
+
 def test_only_versions_of_the_same_run_are_ever_removed(spark, tmp_path):
     def write(versions: Versions, count: int) -> None:
         for _ in range(count):

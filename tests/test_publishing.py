@@ -6,13 +6,18 @@ from operator import itemgetter
 
 import pytest
 
-from groveline.jobs.publishing import CsvProducer, publish_csv, republish
+from groveline.jobs.publishing import CsvProducer, FeedPublisher, publish_csv, republish
+from groveline.jobs.serving import run_live_system
+from groveline.operators import batching
 from groveline.plans import files, messaging
 from groveline.plans.sql import statement
 from groveline.schema import DELIVERY_SCHEMA, FEATURES, WIRE_LABEL
 from groveline.sources import topics
+from groveline.sources.tables import read_table
 from groveline.sources.topics import FolderTopic
+from groveline.streaming.archive import TopicArchive
 from groveline.streaming.file_publisher import CsvFolderPublisher
+from tests.awkward_data import empty_tables, write_tables
 from tests.support import content_of, frame, message, run_sql, stored_rows
 
 FOLDERS = ["small_dir", "awkward_dir", "empty_dir"]
@@ -97,6 +102,68 @@ def test_watched_files_are_published_once_across_restarts(spark, tmp_path):
     assert [row[:3] for row in quarantined] == [("b.csv", 3, "bad_number")]
 
 
+@pytest.mark.parametrize("max_files", [None, 1], ids=["one step", "two steps"])
+def test_watched_files_of_equal_name_are_each_published(spark, tmp_path, max_files):
+    topic, inbox = FolderTopic(spark, str(tmp_path / "topic")), tmp_path / "in box"
+    for day, values in {"mon": [1, 2], "tue +1%": [3]}.items():
+        (inbox / day).mkdir(parents=True)
+        write_heights(inbox / day / "feed.csv", values)
+    CsvFolderPublisher(str(inbox), topic, str(tmp_path / "state"), ["height"]).drain(max_files)
+    assert heights(topic) == [("mon/feed.csv", [1, 2]), ("tue +1%/feed.csv", [3])]
+
+
+def write_feed(folder, ids_by_producer: dict[int, range | list]) -> str:
+    rows = [
+        {"row_id": row_id, "producer_id": producer_id, "elevation": row_id, "cover_type": 1}
+        for producer_id, ids in ids_by_producer.items()
+        for row_id in ids
+    ]
+    settings = [{"producer_id": 0, "batch_size": 2}]
+    return write_tables(empty_tables() | {"feed_rows": rows, "producers": settings}, folder)
+
+
+@pytest.mark.parametrize("is_stored", [False, True], ids=["before sending", "after sending"])
+def test_a_growing_feed_is_sent_once_even_if_a_run_fails(spark, tmp_path, monkeypatch, is_stored):
+    topic, send = FolderTopic(spark, str(tmp_path / "topic")), FolderTopic.send
+
+    def run(ids_by_producer: dict) -> None:
+        FeedPublisher(topic, str(tmp_path / "progress")).run(write_feed(tmp_path, ids_by_producer))
+
+    def fail(*arguments) -> None:
+        if is_stored:
+            send(*arguments)
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(FolderTopic, "send", fail)
+        run({0: range(3), 1: [10]})
+    run({0: range(6), 1: [10], 2: [20]})
+    with pytest.raises(ValueError, match="producer 1 up to row_id 10"):
+        run({0: range(7), 1: [9, 10]})
+
+    sent = [
+        (row.headers["run_no"], row.headers["batch_no"], [one["elevation"] for one in records])
+        for row in topic.read().orderBy("msg_key", "msg_offset").collect()
+        for records in [json.loads(row.payload)]
+    ]
+    first_producer = [("1", "0", [0, 1]), ("1", "1", [2]), ("2", "2", [3, 4]), ("2", "3", [5])]
+    assert sent == [*first_producer, ("1", "0", [10]), ("2", "0", [20])]
+
+
+def test_the_live_system_sends_the_new_rows_of_a_grown_feed(spark, tmp_path):
+    for n_rows in (3, 8):
+        data_dir = write_feed(tmp_path, {0: range(n_rows)})
+        dashboard = run_live_system(spark, data_dir, str(tmp_path / "live"))
+        assert [row.n_samples for row in dashboard.histogram.read().collect()] == [n_rows]
+
+
+def test_an_oversized_batch_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batching, "MAX_BATCH_ROWS", 2)
+    producer = CsvProducer(0, write_heights(tmp_path / "feed.csv", [1, 2, 3]))
+    with pytest.raises(Exception, match="a batch of 3 rows is too large"):
+        publish_csv([producer], FolderTopic(spark, str(tmp_path / "topic")), ["height"])
+
+
 def test_offsets_are_the_same_with_too_many_keys_to_broadcast(spark, tmp_path, monkeypatch):
     history = [message(no, no, [None, "a", "b", "c"][no % 4], minute=-no) for no in range(30)]
 
@@ -113,13 +180,15 @@ def test_offsets_are_the_same_with_too_many_keys_to_broadcast(spark, tmp_path, m
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
-def test_every_consumer_group_gets_every_message_once(spark, request, folder):
+def test_every_consumer_group_gets_every_message_once(spark, request, tmp_path, folder):
     data_dir = request.getfixturevalue(folder)
     deliveries = stored_rows(data_dir, "raw_messages")
     history = {(m["partition_no"], m["msg_offset"]): m for m in deliveries}
     sizes = {no: None if m["payload"] is None else len(m["payload"]) for no, m in history.items()}
     expected = sorted(((history[no]["msg_key"], size) for no, size in sizes.items()), key=str)
-    rows = messaging.broker_topic_io(spark, data_dir).collect()
-    for group in ("at-once", "in-steps"):
-        received = [(row.msg_key, row.payload_bytes) for row in rows if row.group_name == group]
+    topic = FolderTopic(spark, str(tmp_path / "topic"), messages_per_file=5)
+    republish(read_table(spark, data_dir, "raw_messages"), topic)
+    for group, limit in {"at-once": None, "in-steps": 40}.items():
+        stored = TopicArchive(topic, str(tmp_path / group)).drain(limit).read()
+        received = map(tuple, stored.selectExpr("msg_key", "length(payload)").collect())
         assert sorted(received, key=str) == expected

@@ -2,6 +2,8 @@
 
 import json
 import time
+from itertools import pairwise
+from pathlib import Path
 from threading import Event
 
 import pytest
@@ -13,12 +15,13 @@ from groveline.operators.messages import contents
 from groveline.operators.scaling import Scaler
 from groveline.plans.sql import statement
 from groveline.sources.outputs import SnapshotTable
-from groveline.sources.tables import read_table, standard_classes
-from groveline.sources.topics import FolderTopic
+from groveline.sources.tables import read_table, standard_classes, table_path
+from groveline.sources.topics import FolderTopic, open_topic
 from groveline.streaming import monitors
 from groveline.streaming.archive import TopicArchive
 from groveline.streaming.dashboard import Dashboard
-from groveline.streaming.producer_series import ProducerSeries
+from groveline.streaming.history import PredictionHistory
+from groveline.streaming.producer_series import RANGE_BITS, ProducerSeries
 from groveline.streaming.stages import FusedScoring, ScalingStage
 from groveline.streaming.system import Topics, pass_through, prediction_stages, run_until
 from groveline.streaming.takeover import MetricsTakeover
@@ -125,6 +128,58 @@ def test_messages_in_order_rewrite_no_points(arrivals):
     assert [row[3:] for row in sorted(series.current().collect())] == [(0, 2, 0.5), (1, 4, 0.75)]
 
 
+def test_a_late_message_touches_only_the_part_behind_it(arrivals):
+    body, far = {"y_pred": [1], "y_true": [1]}, 1 << RANGE_BITS
+    places = [(0, "a"), (1, "c"), (far + 5, "a"), (far + 6, "c")]
+    deliver(arrivals.topic, "early", [message(offset, body, key) for offset, key in places])
+    series = ProducerSeries(arrivals.topic, arrivals.folder).drain()
+    files = dict(series.points.read().select("msg_offset", "_metadata.file_path").collect())
+    assert len(set(files.values())) == 4
+    others = [Path(files[offset].removeprefix("file:")) for offset in (0, 1, far + 6)]
+    originals = {file: file.read_bytes() for file in others}
+    for file in others:
+        file.write_bytes(b"made unreadable for the test")
+
+    deliver(arrivals.topic, "late", [message(far + 2, body, "a")])
+    series.drain()
+    for file, content in originals.items():
+        file.write_bytes(content)
+    numbers = dict(series.current().select("msg_offset", "key_seq").collect())
+    assert numbers == {0: 0, far + 2: 1, far + 5: 2, 1: 0, far + 6: 1}
+
+
+def test_history_is_compacted_by_day_and_takes_no_message_twice(arrivals):
+    body, next_day = {"y_pred": [1, 2], "y_true": [1, 9]}, 24 * 60
+    history = PredictionHistory(arrivals.topic, arrivals.folder)
+    deliver(arrivals.topic, "early", [message(0, body), message(1, body, minute=next_day)])
+    assert history.drain().table.compact() == ["2025-03-09", "2025-03-10"]
+    deliver(arrivals.topic, "late", [message(1, body, minute=next_day), message(2, body)])
+    assert [row.n_files for row in sorted(history.drain().current().collect())] == [2, 1]
+    assert history.table.compact() == ["2025-03-09"]
+    assert [row[1:5] for row in sorted(history.current().collect())] == [(2, 4, 2, 1), (1, 2, 1, 1)]
+
+
+def test_fused_scoring_keeps_the_limit_of_a_topic_opened_by_its_address(spark, arrivals):
+    path = arrivals.topic.folder.path
+    recorded = stored_rows(arrivals.data_dir, "raw_messages")
+    deliver(open_topic(spark, f"{path}?messages_per_file=10"), "early", recorded[:30])
+    deliver(open_topic(spark, path), "late", recorded[30:])
+    deployed, totals = deployed_model(spark, arrivals.data_dir), [0]
+    fused = FusedScoring(*deployed, open_topic(spark, path), arrivals.folder)
+    fused.after_step = lambda _: totals.append(sum(dict(fused.outcomes().collect()).values()))
+    arrivals.expect(fused.drain(10).pairs.read(), "raw_topic_pairs")
+    assert len(totals) == 1 + 6
+    assert all(after - before <= 10 for before, after in pairwise(totals))
+
+
+def test_a_limit_that_cannot_be_kept_is_refused(spark, arrivals):
+    recorded = FolderTopic(spark, table_path(arrivals.data_dir, "raw_messages"))
+    assert recorded.read_stream(60).isStreaming
+    for topic in (recorded, arrivals.topic):
+        with pytest.raises(ValueError, match="59 messages per step cannot be kept"):
+            topic.read_stream(59)
+
+
 def test_fused_scoring_survives_a_failure(spark, arrivals):
     deployed = deployed_model(spark, arrivals.data_dir)
     fused = arrivals.survive(
