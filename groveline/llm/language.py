@@ -86,7 +86,7 @@ def keep_identified(
     languages: Collection[str] | None = None,
 ) -> DataFrame:
     """The rows, with all their columns, that ``identify`` is sure of: in any or given languages."""
-    guessed = docs.select(F.struct("*").alias("row"), guess_language(text(), profile).alias("guess"))
+    guessed = docs.select(F.struct("*"), guess_language(text(), profile)).toDF("row", "guess")
     guess = F.col("guess")
     wanted = guess.lang_pred != UNDETERMINED
     if languages is not None:
@@ -149,7 +149,8 @@ def _ngrams(word: str, length: int) -> list[str]:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in batch["lang"].unique():
-            for chunk in chunks([batch.filter(pc.equal(batch["lang"], lang))], "text", _CHUNK_BYTES):
+            own = batch.filter(pc.equal(batch["lang"], lang))
+            for chunk in chunks([own], "text", _CHUNK_BYTES):
                 words, codes, _ = _split(chunk["text"])
                 langs = pa.repeat(lang, len(words))
                 yield pa.record_batch({"lang": langs, "feature": words, "n": np.bincount(codes)})

@@ -47,10 +47,11 @@ class Rule(NamedTuple):
 
 
 def _gnu_names() -> list[tuple[str, str, str]]:
+    general = "general public license"
     families = (
-        ("AGPL", "copyleft", "affero general public license|agpl", ("3.0",)),
-        ("LGPL", "weak_copyleft", "(lesser|library) general public license|lgpl", ("2.0", "2.1", "3.0")),
-        ("GPL", "copyleft", "(?<!affero |lesser |library )(general public license|gpl)", ("2.0", "3.0")),
+        ("AGPL", "copyleft", f"affero {general}|agpl", ("3.0",)),
+        ("LGPL", "weak_copyleft", f"(lesser|library) {general}|lgpl", ("2.0", "2.1", "3.0")),
+        ("GPL", "copyleft", f"(?<!affero |lesser |library )({general}|gpl)", ("2.0", "3.0")),
     )
     lead = "( [al]?gpl)?( license)?( as published by the free software foundation)?( either)?"
     lead += " ?(version |v ?)?"
@@ -78,7 +79,9 @@ def _creative_commons_names() -> list[tuple[str, str, str]]:
     for parts, category in kinds:
         licence = "-".join(["CC-BY", *parts])
         name = " ".join(["(cc|creative commons) (by|attribution)", *map(terms.get, parts)])
-        names += [(f"{licence}-{v}", category, f"{name}( license)? {_version(v)}") for v in versions]
+        for version in versions:
+            pattern = f"{name}( license)? {_version(version)}"
+            names.append((f"{licence}-{version}", category, pattern))
         names.append((licence, category, rf"{name}(?!( license)? ({more})\b)"))
     return names
 
@@ -144,18 +147,17 @@ SENTENCES = {
     "gnu_no_warranty": "distributed in the hope that it will be useful but without any warranty",
     "gnu_see": "see the gnu .{0,30}license for more details",
     "gnu_copy": "you should have received a copy of the gnu",
-    "no_copying": r"(no part of|may not be) .{0,80}(reproduced|copied).{0,240}without .{0,30}permission",
+    "no_copying": (
+        "(no part of|may not be) .{0,80}(reproduced|copied).{0,240}without .{0,30}permission"
+    ),
 }
 
+_BSD = ("bsd_grant", "bsd_source", "bsd_binary")
 # Tried in this order. A rule uses up its sentences, so longer sequences come first.
 RULES = (
-    Rule(
-        "BSD-4-Clause",
-        "permissive",
-        ("bsd_grant", "bsd_source", "bsd_binary", "bsd_advertising", "bsd_endorsement"),
-    ),
-    Rule("BSD-3-Clause", "permissive", ("bsd_grant", "bsd_source", "bsd_binary", "bsd_endorsement")),
-    Rule("BSD-2-Clause", "permissive", ("bsd_grant", "bsd_source", "bsd_binary")),
+    Rule("BSD-4-Clause", "permissive", (*_BSD, "bsd_advertising", "bsd_endorsement")),
+    Rule("BSD-3-Clause", "permissive", (*_BSD, "bsd_endorsement")),
+    Rule("BSD-2-Clause", "permissive", _BSD),
     Rule("MIT", "permissive", ("mit_grant", "mit_notice")),
     Rule("MIT-0", "permissive", ("mit_grant", "as_is")),
     Rule("ISC", "permissive", ("isc_grant", "as_is")),

@@ -65,7 +65,7 @@ def licence_findings(value: Column, rules: Sequence[Rule] = RULES) -> Column:
 
     return let(
         let(F.lower(value), _sentence_sequence),
-        lambda sequence: let(_apply_rules(sequence, rules), lambda found: findings(sequence, found)),
+        lambda tags: let(_apply_rules(tags, rules), lambda found: findings(tags, found)),
     )
 
 

@@ -174,7 +174,7 @@ def _with_cliques(sets: DataFrame, threshold: float, block_size: int) -> DataFra
 
 
 def _consensus(block: pa.Table) -> pa.Table:
-    """The n-grams that most of a block has. Any centre is sound; a good one gives a large clique."""
+    """The n-grams that most of a block has. Any centre is sound; this gives a large clique."""
     values, counts = np.unique(block["shingles"].combine_chunks().flatten(), return_counts=True)
     return pa.table({"cell": block["cell"][:1], "centre": [values[2 * counts > len(block)]]})
 

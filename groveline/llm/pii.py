@@ -155,7 +155,7 @@ def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     kind = KINDS[span.kind]
                     label = float((kind, offset + span.start, offset + span.end) in true)
                     rows.append(
-                        {"kind": kind, "features": features(line, span), "label": label, "line": line}
+                        dict(kind=kind, features=features(line, span), label=label, line=line)
                     )
         if rows:
             yield pa.RecordBatch.from_pylist(rows)

@@ -39,7 +39,7 @@ _PERSONAL = {
         "(0N) #### ####",
         "(+N#) ### ### ###",
     ),
-    "card": ("################", "#### #### #### ####", "####-####-####-####", "####.####.####.####"),
+    "card": tuple(mark.join(["####"] * 4) for mark in ("", " ", "-", ".")),
     "ssn": ("###-##-####", "### ## ####"),
     "ip": (
         "2hhh:hhhh:hhh:hhhh:hhhh:hh:hhhh:hhhh",
@@ -109,14 +109,16 @@ def made_up_examples(
     drawn = docs.select(lot.alias("lot"), F.substring(text(), start, _PASSAGE_LENGTH).alias("text"))
     # Whatever might be real personal data is taken out, so that the annotations are complete.
     plain = F.regexp_replace("text", r"\S*[0-9@]\S*", "")
-    passages = [row[0].split() for row in drawn.orderBy("lot").limit(n_passages).select(plain).collect()]
+    chosen = drawn.orderBy("lot").limit(n_passages).select(plain).collect()
+    passages = [passage.split() for (passage,) in chosen]
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span_type = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
         for batch in batches:
             dice = (random.Random(f"{seed}:{number}") for number in batch["id"].to_pylist())
             lines, spans = zip(*(_example(die, die.choice(passages or [[]])) for die in dice))
-            yield pa.record_batch({"text": list(lines), "spans": pa.array(spans, pa.list_(span_type))})
+            spans = pa.array(spans, pa.list_(span_type))
+            yield pa.record_batch({"text": list(lines), "spans": spans})
 
     return docs.sparkSession.range(n_examples).mapInArrow(make, EXAMPLE_SCHEMA)
 

@@ -101,7 +101,8 @@ def sketch_signals(measured: DataFrame) -> DataFrame:
     sketches = (
         F.kll_sketch_agg_double(F.expr(rule.signal), SKETCH_SIZE).alias(rule.name) for rule in RULES
     )
-    return measured.where("n_words > 0").groupBy(*_GROUP).agg(F.count("*").alias("n_docs"), *sketches)
+    groups = measured.where("n_words > 0").groupBy(*_GROUP)
+    return groups.agg(F.count("*").alias("n_docs"), *sketches)
 
 
 def merge_sketches(*tables: DataFrame) -> DataFrame:
@@ -147,7 +148,8 @@ def _verdicts(docs: DataFrame, thresholds: DataFrame | None) -> DataFrame:
     if thresholds is None:
         thresholds = staged(fit_thresholds(staged(sketch_signals(measured))))
     joined = join_lookup(measured, thresholds, _GROUP, salt_by="id", how="left")
-    failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
+    is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
+    failed = (F.col("n_words") < MIN_WORDS) | is_repetitive
     broken = F.array_compact(F.array(*map(if_broken, RULES)))
     return joined.select(
         *measured.columns,

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from groveline.session import defaulting
 from groveline.sources.storage import as_table
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -14,11 +15,5 @@ def staged(rows: DataFrame) -> DataFrame:
     job needs the disk of its largest step and not that of all steps. A staged aggregate also lets
     adaptive execution split the hot keys of a join with it, which a fresh aggregate does not.
     """
-    conf = rows.sparkSession.conf
-    if conf.get(_SHUFFLE_CLEANUP, None) is not None:
+    with defaulting(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
         return as_table(rows)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return as_table(rows)
-    finally:
-        conf.unset(_SHUFFLE_CLEANUP)

@@ -101,7 +101,7 @@ def with_repeats(docs: DataFrame, method: Method, bucket_size: int) -> DataFrame
     return texts.join(spans, KEY, "left").drop(*KEY)
 
 
-def merge_spans(lists: pa.ListArray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def merge_spans(lists: pa.Array, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Each text's maximal spans, a mask of the symbols outside them, and those symbols' offsets."""
     rows, spans = lists.value_parent_indices().to_numpy(), lists.flatten()
     # A gap of one between texts keeps their spans from merging.

@@ -64,7 +64,7 @@ class _SuperKmers:
         )
 
     def examine(self, block: pa.RecordBatch, pass_no: int) -> tuple[Spans, Onward]:
-        """The earliest windows of a crowded bucket's part go on singly, keyed by all their words."""
+        """From a crowded bucket, the earliest windows go on singly, keyed by all their words."""
         texts = arrays.texts_of(block["content"])
         words = arrays.words_of(texts)
         n_windows = np.diff(words.offsets) - self.window + 1

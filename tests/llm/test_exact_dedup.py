@@ -68,7 +68,8 @@ def test_index_remembers_across_sessions_reruns_and_compaction(spark, tmp_path):
 
     keep_ids(numbered(["old", "older"], 10), DigestIndex(spark, tmp_path / "index", n_buckets=4))
     reopened = DigestIndex(spark.newSession(), tmp_path / "index", n_buckets=99)
-    arrivals, expected = numbered(["old", "new", "new"]), {0: (10, False), 1: (1, True), 2: (1, False)}
+    arrivals = numbered(["old", "new", "new"])
+    expected = {0: (10, False), 1: (1, True), 2: (1, False)}
     assert keep_ids(arrivals, reopened) == expected
 
     compact = reopened.compacted(tmp_path / "compact")
@@ -77,7 +78,8 @@ def test_index_remembers_across_sessions_reruns_and_compaction(spark, tmp_path):
 
 
 def test_anti_join_merges_without_shuffling_the_index(spark, tmp_path):
-    entries = staged(spark.range(50).selectExpr("unhex(sha2(string(id), 256)) digest", "id keep_id"))
+    digests = spark.range(50).selectExpr("unhex(sha2(string(id), 256)) digest", "id keep_id")
+    entries = staged(digests)
     index = DigestIndex(spark, tmp_path / "index", n_buckets=5)
     index.add(entries.where("keep_id < 20"))
     unseen = index.unseen(entries)

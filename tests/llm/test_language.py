@@ -49,7 +49,7 @@ def plain_guesses(rows: list[dict]) -> list[dict]:
 
     def cost(word: str, lang: str) -> float:
         for level, features in enumerate(levels(word)):
-            if found := [known[level, feature] for feature in features if (level, feature) in known]:
+            if found := [known[level, one] for one in features if (level, one) in known]:
                 return sum(costs.get(lang, penalty) for costs in found) / len(found)
         return 0.0
 
@@ -65,7 +65,8 @@ def plain_guesses(rows: list[dict]) -> list[dict]:
 
 
 def test_guesses_match_a_plain_backoff(spark, profile):
-    unseen = [prose(seed, 8, letters) for letters in ("abcd", "TUÜ", "efg", "aüx.,1") for seed in "pq"]
+    alphabets = ("abcd", "TUÜ", "efg", "aüx.,1")
+    unseen = [prose(seed, 8, letters) for letters in alphabets for seed in "pq"]
     rows = [*odd_documents(), *TRAINING, *numbered([*unseen, "1 2 3 ?!", "字字 字"], 100)]
 
     def by_id(guess):

@@ -26,14 +26,14 @@ NAME = (
     "promote products derived from this software without specific prior written permission."
 )
 MIT = (
-    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software, "
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of it, "
     "subject to the following conditions: The above copyright notice and this permission notice "
     "shall be included in all copies or substantial portions of the Software."
 )
 LGPL = (
-    "This library is free software; you can redistribute it and/or modify it under the terms of the "
-    "GNU Lesser General Public License as published by the Free Software Foundation; either version "
-    "2.1 of the License, or (at your option) any later version."
+    "This library is free software; you can redistribute it and/or modify it under the terms of "
+    "the GNU Lesser General Public License as published by the Free Software Foundation; either "
+    "version 2.1 of the License, or (at your option) any later version."
 )
 
 
@@ -52,7 +52,7 @@ CASES = {
     "// SPDX-License-Identifier: GPL-2.0-only\nint zlib;": (["GPL-2.0"], "copyleft"),
     "Distributed under the GNU Affero General Public Licence.": (["AGPL"], "copyleft"),
     "Released under GPLv3!": (["GPL-3.0"], "copyleft"),
-    "It is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "weak_copyleft"),
+    "Subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "weak_copyleft"),
     "Licensed under the MIT license or Apache 2.0.": (["MIT", "Apache-2.0"], "permissive"),
     "Licensed under CC BY-NC-SA 4.0. Code released under the MIT License.": (
         ["CC-BY-NC-SA-4.0", "MIT"],

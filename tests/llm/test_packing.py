@@ -12,6 +12,7 @@ from tests.llm.corpus import doc, documents, numbered, odd_documents, prose, row
 from tests.support import assert_same_rows, stored_rows
 
 RULES = PackingRules(capacity=100, max_sources=2, apart=[("a", "b"), ("c", None)], shard_size=300)
+PIECES = st.tuples(st.integers(1, 100), st.sampled_from([*"abcd", None]), st.integers(0, 6))
 ROWS = [
     *odd_documents(),
     *(doc(n, prose(n, random.Random(n).randint(1, 250)), source="abcd"[n % 4]) for n in range(300)),
@@ -42,7 +43,7 @@ def bins_of(placements: list[dict]) -> list[list[dict]]:
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(1, 100), st.sampled_from([*"abcd", None]), st.integers(0, 6))))
+@given(st.lists(PIECES))
 def test_each_piece_goes_to_the_tightest_compatible_bin(pieces):
     bins = []
     for piece, placed in zip(pieces, best_fit(pieces, RULES), strict=True):
@@ -63,7 +64,8 @@ def test_odd_rows_are_placed_by_the_rules_whatever_the_partitioning(spark):
     assert firsts == Counter(row["doc_id"] for row in ROWS)
     assert sorted(piece["copy_no"] for piece in placements if piece["doc_id"] == -7) == [0, 1]
     for pieces in bins_of(placements):
-        assert allowed([(p["n_words"], p["source"], min(p["doc_id"] or 0, 1000)) for p in pieces], RULES)
+        described = [(p["n_words"], p["source"], min(p["doc_id"] or 0, 1000)) for p in pieces]
+        assert allowed(described, RULES)
 
 
 def test_sequences_hold_every_word_once(spark):
