@@ -82,7 +82,7 @@ def identify(docs: DataFrame, profile: DataFrame) -> DataFrame:
 def keep_identified(
     docs: DataFrame,
     profile: DataFrame,
-    min_score: float = 0.5,
+    min_score: float = 0.65,
     languages: Collection[str] | None = None,
 ) -> DataFrame:
     """The rows, with all their columns, that ``identify`` is sure of: in any or given languages."""
