@@ -7,9 +7,10 @@
    pair belongs to one tile, which returns counts and a spanning forest, never the pairs.
 4. The forests' connected components are the classes.
 
-A large group of close copies needs no tiles. Jaccard distance is a metric, so all nodes within half
-the allowed distance of a cell's consensus are linked to each other. They form a clique, whose links
-are just counted. Only the nodes of a large cell that lie further out are compared block by block.
+The *core* of a large cell needs no tiles. Jaccard distance is a metric, so all nodes within half
+the allowed distance of the cell's consensus are linked to each other, and their links are just
+counted. Where only classes are wanted, the core is wider: all that is linked to the cell's most
+typical node. Only the nodes that lie further out are compared block by block.
 """
 
 import hashlib
@@ -18,7 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groveline.functions.arrays import to_vectors
@@ -53,7 +54,7 @@ def similarity_join(
     No rows give no rows. Other columns are ignored.
     """
     rows, nodes = _nodes(docs, similarity)
-    linked = _linked_nodes(docs, nodes, similarity, block_size)
+    linked = _linked_nodes(docs, nodes, similarity, block_size, count_links=True)
     classes = linked.groupBy("component").agg(
         F.min("doc_id").alias("class_id"), F.sum("n_rows").alias("class_size")
     )
@@ -66,7 +67,8 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """One row of each class of ``similarity_join``, with the least id and all its columns."""
-    linked = _linked_nodes(docs, _nodes(docs, similarity)[1], similarity, block_size)
+    _, nodes = _nodes(docs, similarity)
+    linked = _linked_nodes(docs, nodes, similarity, block_size, count_links=False)
     firsts = linked.groupBy("component").agg(F.min(F.struct(*KEY)).alias("first"))
     return one_row_each(docs, firsts.select("first.*"))
 
@@ -96,16 +98,16 @@ def _nodes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFram
 
 
 def _linked_nodes(
-    docs: DataFrame, nodes: DataFrame, similarity: Similarity, block_size: int
+    docs: DataFrame, nodes: DataFrame, similarity: Similarity, block_size: int, count_links: bool
 ) -> DataFrame:
-    """The nodes with their ``component``, and the ``n_links`` of each of their rows."""
+    """The nodes with their ``component``, and on request the ``n_links`` of each of their rows."""
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("cell"), F.count("*").alias("n"))
     entries = staged(entries.join(staged(buckets.where("n > 1").drop("n")), "bucket"))
     candidates = entries.groupBy("node").agg(F.min("cell").alias("cell")).join(nodes, "node")
     sets = staged(_with_sets(docs, candidates, similarity.n_words))
 
-    members = _with_cliques(sets, similarity.threshold, block_size)
+    members = _with_cores(sets, similarity.threshold, block_size, count_links)
     cells = staged(_cells(members, block_size))
     members = staged(members.join(cells, "cell").withColumn("block", _block_of_node()))
     tiles = _tiles(entries.drop("cell"), members, cells, sets)
@@ -116,19 +118,13 @@ def _linked_nodes(
     compared = tiles.groupBy("left", "right").applyInArrow(compare, "a BIGINT, b BIGINT, n BIGINT")
     counted = members.where("cell < 0").selectExpr("node", "hub", "cell_rows - n_rows")
     links = staged(compared.union(counted))
-    degrees = links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
     components = connected_components(links.where("a != b").drop("n"))
-    joined = nodes.join(degrees, "node", "left").join(components, "node", "left")
-    return staged(
-        joined.selectExpr(
-            "digest",
-            *KEY,
-            "doc_id",
-            "n_rows",
-            "coalesce(component, node) AS component",
-            "coalesce(n, 0) + n_rows - 1 AS n_links",
-        )
-    )
+    linked = nodes.drop("bands").join(components, "node", "left")
+    if count_links:
+        degrees = links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n_links"))
+        with_copies = F.expr("coalesce(n_links, 0) + n_rows - 1")
+        linked = linked.join(degrees, "node", "left").withColumn("n_links", with_copies)
+    return staged(linked.withColumn("component", F.coalesce("component", "node")))
 
 
 def _with_sets(docs: DataFrame, candidates: DataFrame, n_words: int) -> DataFrame:
@@ -152,31 +148,40 @@ def _cells(members: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _block_of_node():
+def _block_of_node() -> Column:
     return F.pmod(F.xxhash64("node"), "n_blocks")
 
 
-def _with_cliques(sets: DataFrame, threshold: float, block_size: int) -> DataFrame:
-    """The nodes and their cells. The clique of a large cell moves to a cell numbered below 0."""
+def _with_cores(sets: DataFrame, threshold: float, block_size: int, cliques: bool) -> DataFrame:
+    """The nodes and their cells. The core of a large cell moves to a cell numbered below 0."""
     members = sets.drop("shingles")
     large = staged(_cells(members, block_size).where("n_blocks > 1"))
     if large.isEmpty():
         return members
     sample = sets.join(large, "cell").where(_block_of_node() == 0).select("cell", "shingles")
-    centres = sample.groupBy(F.bitwise_not("cell")).applyInArrow(
-        _consensus, "cell BIGINT, centre ARRAY<BIGINT>"
-    )
+
+    def find_centre(block: pa.Table) -> pa.Table:
+        centre = _centre(block["shingles"].combine_chunks(), must_be_member=not cliques)
+        return pa.table({"cell": block["cell"][:1], "centre": centre})
+
+    blocks = staged(sample).groupBy("cell")
+    centres = blocks.applyInArrow(find_centre, "cell BIGINT, centre ARRAY<BIGINT>")
+    least = (1 + threshold) / 2 if cliques else threshold
     shared = F.size(F.array_intersect("shingles", "centre"))
-    is_close = shared / (F.col("size") + F.size("centre") - shared) >= (1 + threshold) / 2
+    is_close = shared / (F.col("size") + F.size("centre") - shared) >= least
     close = sets.join(staged(centres), "cell").select("node", is_close.alias("is_close"))
     moved = members.join(close, "node", "left")
     return staged(moved.withColumn("cell", F.expr("if(is_close, ~cell, cell)")).drop("is_close"))
 
 
-def _consensus(block: pa.Table) -> pa.Table:
-    """The n-grams that most of a block has. Any centre is sound; this gives a large clique."""
-    values, counts = np.unique(block["shingles"].combine_chunks().flatten(), return_counts=True)
-    return pa.table({"cell": block["cell"][:1], "centre": [values[2 * counts > len(block)]]})
+def _centre(sets: pa.ListArray, must_be_member: bool) -> pa.ListArray:
+    """The n-grams that most of the sets have, or the set that is nearest to those.
+
+    Results are the same with any centre. A good one makes the core large.
+    """
+    values, counts = np.unique(sets.flatten(), return_counts=True)
+    consensus = pa.array([values[2 * counts > len(sets)]], sets.type)
+    return sets.take([jaccard_matrix(sets, consensus).argmax()]) if must_be_member else consensus
 
 
 def _tiles(entries: DataFrame, members: DataFrame, cells: DataFrame, sets: DataFrame) -> DataFrame:
