@@ -257,7 +257,7 @@ def _monitor(spark: SparkSession, args: Namespace) -> None:
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files of a history or of stored predictions, where they have grown."""
     table = DividedTable(spark, args.table)
-    print(f"Merged {len(table.compact())} parts. No longer in use:", *table.released(), sep="\n")
+    print(f"Merged {len(table.compact())} parts. No longer in use:", *table.release(), sep="\n")
 
 
 def _serve(spark: SparkSession, args: Namespace) -> None:

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections import deque
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from groveline.functions.values import quoted
 from groveline.operators.distribution import join_lookup
-from groveline.sources.outputs import Versions
+from groveline.sources.outputs import VERSIONS_KEPT, Versions
 from groveline.sources.storage import Folder
 
 # After compaction, a part has one file, and at most one more for every so many bytes.
@@ -48,6 +49,8 @@ class DividedTable:
         self.spark = spark
         self._listings = Versions(spark, f"{path}/listings")
         self._loads = Folder(spark, f"{path}/loads")
+        # What each recent write left unused. It stays a while for readers that are still at work.
+        self._retired: deque[list[str]] = deque()
         if schema is not None and self._listings.latest() is None:
             fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             self._commit(_Listing(fields.jsonValue(), divide_by), after=-1)
@@ -113,9 +116,11 @@ class DividedTable:
             self._commit(listing, version)
         return sorted(grown)
 
-    def released(self) -> list[str]:
-        """Folders that the table no longer uses. A run removes its own; these are older runs'."""
-        return [self._loads.child(name) for name in self._unused(self._current()[1])]
+    def release(self) -> list[str]:
+        """Remove this run's replaced loads now, and return the paths of other runs' unused ones."""
+        listing = self._current()[1]
+        self._loads.release(self._unused(listing))
+        return [self._loads.child(name) for name in self._unused(listing)]
 
     def _current(self) -> tuple[int, _Listing]:
         version = self._listings.latest()
@@ -127,7 +132,9 @@ class DividedTable:
             Folder(self.spark, path).write_text(_LISTING_FILE, json.dumps(asdict(listing)))
             if self._listings.latest() not in (None, after):
                 raise FileExistsError(f"{self._listings.folder.path} has changed meanwhile")
-        self._loads.release(self._unused(listing))
+        self._retired.append(self._unused(listing))
+        if len(self._retired) == VERSIONS_KEPT:
+            self._loads.release(self._retired.popleft())
 
     def _unused(self, listing: _Listing) -> list[str]:
         used = {load for loads in listing.parts.values() for load in loads}

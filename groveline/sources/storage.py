@@ -160,8 +160,13 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 
 def as_table(rows: DataFrame) -> DataFrame:
-    """Like ``cut_lineage``, but as Parquet: scans read only their columns, and know the size."""
+    """Like ``cut_lineage``, but as Parquet: scans read only their columns, and know the size.
+
+    The copy is removed when the application ends.
+    """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
+    copy = Folder(spark, path)
+    copy._fs.deleteOnExit(copy._at())
     return spark.read.schema(rows.schema).parquet(path)

@@ -103,7 +103,7 @@ def test_best_test_and_its_sums_equal_a_search_over_the_rows_of_each_leaf():
 
 
 def test_borders_are_exact_quantiles_of_all_rows(labelled, small_model):
-    elevations = labelled.select(small_model.scaler.vector()[0]).dropna().collect()
+    elevations = labelled.select(small_model.scaler.vector()[0].alias("z")).dropna().collect()
     values = np.sort(elevations, axis=None)
     positions, borders = small_model.candidates
     expected = np.unique(values[np.arange(32) * len(values) // 32])

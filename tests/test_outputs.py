@@ -61,11 +61,13 @@ def test_compaction_changes_no_row_even_if_it_is_interrupted(spark, tmp_path, mo
         second_run.compact()
     assert second_run.read().count() == 8
 
+    slow_reader = second_run.read()
     assert (second_run.compact(), second_run.compact()) == (["0", "1"], [])
+    assert slow_reader.count() == 8
+    assert len(second_run.release()) == 1 == len(list(tmp_path.glob("loads/added-*")))
     reopened = DividedTable(spark, tmp_path)
     assert sorted(row.id for row in reopened.read().collect()) == [0, 0, 1, 1, 2, 2, 3, 3]
     assert len(reopened.read().inputFiles()) == 2
-    assert len(reopened.released()) == 1 == len(list(tmp_path.glob("loads/added-*")))
 
 
 def test_only_versions_of_the_same_run_are_ever_removed(spark, tmp_path):
