@@ -6,6 +6,7 @@ never the index, however large it has grown. All of it runs in Spark SQL.
 """
 
 import hashlib
+from contextlib import closing
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,10 @@ class DigestIndex:
         copy.add(self.entries())
         return copy
 
+    def close(self) -> None:
+        """Take the index out of the session's catalog. Its files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._table}")
+
 
 def find_copies(docs: DataFrame, index: DigestIndex | None = None, n_loads: int = 1) -> DataFrame:
     """Add the documents to the index, or to a new one, and say for each row whether it stays.
@@ -84,8 +89,10 @@ def drop_copies(docs: DataFrame, index: DigestIndex | None = None, n_loads: int
 
 
 def _verdicts(docs: DataFrame, index: DigestIndex | None, n_loads: int) -> DataFrame:
-    spark = docs.sparkSession
-    index = index or DigestIndex(spark, scratch_path(spark, "digest-index"))
+    if index is None:
+        spark = docs.sparkSession
+        with closing(DigestIndex(spark, scratch_path(spark, "digest-index"))) as new_index:
+            return _verdicts(docs, new_index, n_loads)
     serial = F.monotonically_increasing_id().alias("serial")
     rows = staged(docs.select("doc_id", *key_columns(), text_digest().alias("digest"), serial))
     for load in _loads(rows, n_loads):

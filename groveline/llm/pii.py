@@ -91,20 +91,23 @@ def fit_detector(
 ) -> Detector:
     """Fit on rows of ``text`` and all its true ``spans``, such as those of ``made_up_examples``.
 
-    At most ``max_candidates`` random candidates are used. Those of a quarter of the lines are held
+    Random lines with up to about ``max_candidates`` candidates are used. A quarter of them is held
     out to calibrate, and to find thresholds that reach ``precision``, none of them under one half.
     """
     schema = "kind STRING, features ARRAY<DOUBLE>, label DOUBLE, line STRING"
     labelled = examples.select(text().alias("text"), "spans").mapInArrow(_label, schema)
-    drawn = labelled.withColumn("lot", F.xxhash64(F.lit(seed), "line")).drop("line")
-    sample = staged(drawn.orderBy("lot", "features").limit(max_candidates))
+    drawn = staged(labelled.withColumn("lot", F.xxhash64(F.lit(seed), "line")).drop("line"))
+    sample = drawn.where(f"xxhash64(lot) % {drawn.count() // max_candidates + 1} = 0")
+    # MLlib samples rows by their position, so they are laid out alike on every cluster.
+    sample = sample.repartitionById(_TRAINING_TASKS, F.hash("lot"))
+    sample = sample.sortWithinPartitions("lot", "features", "label")
     sample = sample.withColumn("features", array_to_vector("features"))
     training, held_out = sample.where("lot % 4 != 0"), sample.where("lot % 4 = 0")
     if training.isEmpty() or held_out.isEmpty():
         raise ValueError("the examples hold too few candidates to fit a detector")
 
     boosting = GBTClassifier(maxIter=n_trees, maxDepth=6, stepSize=0.3, seed=seed)
-    model = boosting.fit(training.repartition(_TRAINING_TASKS))
+    model = boosting.fit(training)
     margin = vector_to_array("rawPrediction")[1].alias("margin")
     scored = staged(model.transform(held_out).select("kind", "label", margin))
     curve = IsotonicRegression(featuresCol="margin").fit(scored)

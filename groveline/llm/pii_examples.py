@@ -108,9 +108,9 @@ def made_up_examples(
     start = F.pmod(lot, F.greatest(F.length(text()) - _PASSAGE_LENGTH, F.lit(1))) + 1
     drawn = docs.select(lot.alias("lot"), F.substring(text(), start, _PASSAGE_LENGTH).alias("text"))
     # Whatever might be real personal data is taken out, so that the annotations are complete.
-    plain = F.regexp_replace("text", r"\S*[0-9@]\S*", "")
-    chosen = drawn.orderBy("lot").limit(n_passages).select(plain).collect()
-    passages = [passage.split() for (passage,) in chosen]
+    plain = F.regexp_replace(F.min_by("text", "lot"), r"\S*[0-9@]\S*", "")
+    chosen = drawn.groupBy(F.pmod("lot", F.lit(n_passages))).agg(plain).collect()
+    passages = [passage.split() for _, passage in sorted(chosen)]
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span_type = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})

@@ -20,6 +20,7 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 # Sketches are exact up to this many documents, and within about 0.1 % of the rank beyond.
 SKETCH_SIZE = 4096
+_TASKS_PER_MERGE = 256
 _GROUP = ["lang", "source"]
 
 
@@ -93,7 +94,8 @@ def measure(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text(), "\n"), lambda line: line.rlike(r"\S"))
     parts = F.struct(words(text()).alias("words"), lines.alias("lines"))
     measured = F.inline(F.transform(F.array(parts), counts))
-    return docs.select(*key_columns(*_GROUP), "doc_id", *_GROUP, measured)
+    group = (F.col(name).cast("string") for name in _GROUP)
+    return docs.select(*key_columns(*_GROUP), "doc_id", *group, measured)
 
 
 def sketch_signals(measured: DataFrame) -> DataFrame:
@@ -101,8 +103,10 @@ def sketch_signals(measured: DataFrame) -> DataFrame:
     sketches = (
         F.kll_sketch_agg_double(F.expr(rule.signal), SKETCH_SIZE).alias(rule.name) for rule in RULES
     )
-    groups = measured.where("n_words > 0").groupBy(*_GROUP)
-    return groups.agg(F.count("*").alias("n_docs"), *sketches)
+    # A large source has a sketch in every task, too many for one task to merge.
+    team = (F.spark_partition_id() / _TASKS_PER_MERGE).cast("int")
+    teams = measured.where("n_words > 0").withColumn("team", team).groupBy(*_GROUP, "team")
+    return _merged(teams.agg(F.count("*").alias("n_docs"), *sketches), _GROUP)
 
 
 def merge_sketches(*tables: DataFrame) -> DataFrame:
