@@ -130,6 +130,9 @@ class AppendTable:
         if self.folder.has(f"step={step}") or any(step in steps for steps in self._merges()):
             return
         rows = rows.select(*map(quoted, StructType.fromDDL(self.schema).names))
+        # A merged folder stands for a whole range of steps, so none of those may be another's.
+        if self._recent and self._recent[-1][1] != step - 1:
+            self._recent = []
         n_steps = 1 + sum(size for *_, size in self._recent)
         size = max(size for size in FOLDER_SIZES if n_steps % size == 0)
         taken = [recent for recent in self._recent if recent[-1] < size]

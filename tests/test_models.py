@@ -22,8 +22,9 @@ from groveline.models.histograms import (
     CHANNELS,
     Candidates,
     add_gradients,
+    as_histograms,
     best_test,
-    empty_histograms,
+    count_sums,
 )
 from groveline.models.selection import out_of_fold_predictions
 from groveline.models.store import load_scaler, load_trees, save_model
@@ -92,7 +93,7 @@ def test_best_test_and_its_sums_equal_a_search_over_the_rows_of_each_leaf():
     holds = matrix[:, positions] > borders
     for _ in range(20):
         derivatives = np.vstack([rng.integers(low, 9, (CHANNELS // 2, 900)) for low in (-8, 0)]) / 8
-        histograms = empty_histograms(positions, [[9, 2]])
+        histograms = as_histograms(np.zeros(count_sums(positions, [[9, 2]])), positions, [[9, 2]])
         add_gradients(histograms, candidates.bins(matrix).T, derivatives, positions, [[9, 2]])
         test, leaf_sums = best_test(histograms[0], positions, l2=1.0)
 

@@ -43,6 +43,14 @@ def test_a_long_run_merges_its_own_step_folders(spark, tmp_path, monkeypatch, ca
     assert len(list(tmp_path.glob("step=*"))) == (4 if can_remove else 8)
 
 
+def test_steps_of_another_writer_are_never_merged_over(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "FOLDER_SIZES", (1, 2))
+    writers = [AppendTable(spark, str(tmp_path), SCHEMA) for _ in range(2)]
+    for step in range(3):
+        writers[step % 2].append(spark.range(1).selectExpr("'a' key", f"{step} value"), step)
+    assert sorted(row.value for row in writers[0].read().collect()) == [0, 1, 2]
+
+
 def test_replacing_a_row_rewrites_only_its_own_part(spark, tmp_path):
     table = DividedTable(spark, str(tmp_path), "id BIGINT, value INT", "id % 4")
     table.add(spark.range(40).selectExpr("id", "0 AS value"), replacing=["id"])
