@@ -3,9 +3,9 @@
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 
 Each stage takes all that the one before has kept, and its result is written to the cluster's shared
-folder before the next one starts. All stages but the last return rows of their input unchanged,
-whatever columns those have, and every stage turns no rows into no rows. Texts of any length are
-handled whole. The operators say in full what they do with nulls, ties and repeated rows.
+folder before the next one starts. Every stage handles texts of any length whole, and turns no rows
+into no rows. All but the last return rows of their input unchanged, extra columns of any name
+included; the last ignores those.
 """
 
 import argparse
@@ -22,29 +22,44 @@ from groveline.session import get_session
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the rows that have a ``lang``, and keep the texts whose language is clear.
 
-    Null texts, texts without a letter and texts in no learned language go, so all do if no row has
-    a ``lang``. Repeated rows share their fate.
+    Null and empty texts go, as do those without a letter, in no learned language or tied between
+    two. So all go if no row has a ``lang``. Other nulls have no effect. Repeated rows fare alike.
     """
     return language.keep_identified(docs, language.fit_profile(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row for each text: that with the least id, null coming last."""
+    """Keep one row for each text: that with the least id.
+
+    Null and empty texts are one text. A null id comes last. Of repeated or tied rows one stays.
+    """
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row for each class of similar texts: that with the least id, null coming last."""
+    """Keep one row for each class of similar texts: that with the least id.
+
+    Texts without words, null ones too, are one class. A null id comes last. Of repeated or tied
+    rows one stays.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row up to three times, under its own id, so that sources reach their weights."""
+    """Give each row up to three times, under its own id, so that sources reach their weights.
+
+    Null and empty texts weigh nothing, and the null source is a source. Ties fall by a fixed
+    seed. Repeated rows each come equally often.
+    """
     return mixing.mix_sources(docs, STANDARD_MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's words in sequences, with the repeats of a document in different ones."""
+    """Place every row's words in sequences, with repeated rows in different ones.
+
+    Null and empty texts get no sequence, and long ones several. Null is a source and an id like
+    any other. Ties go to the smaller id.
+    """
     return packing.pack(docs)
 
 
