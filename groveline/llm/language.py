@@ -9,7 +9,6 @@ Here a word is a run of letters, in lower case. Its n-grams include a space at e
 """
 
 import math
-from collections import Counter
 from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from groveline.llm.documents import text
 from groveline.llm.staging import staged
-from groveline.llm.text_arrays import chunks
+from groveline.llm.text_arrays import Texts, chunks, texts_of, to_column
 from groveline.operators.distribution import join_lookup
 
 UNDETERMINED = "und"
@@ -141,9 +140,18 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return encoded.dictionary.filter(is_word), (np.cumsum(is_word) - 1)[codes[wanted]], rows
 
 
-def _ngrams(word: str, length: int) -> list[str]:
-    padded = f" {word} " if length > 1 else word
-    return [padded[at : at + length] for at in range(len(padded) - length + 1)]
+def _ngrams(words: pa.Array, length: int) -> tuple[pa.Array, np.ndarray]:
+    """All n-grams of the words, and the word that each comes from."""
+    if length > 1:
+        words = pc.binary_join_element_wise(" ", words, " ", "")
+    data = texts_of(words).data
+    first_bytes = np.flatnonzero(data & 0xC0 != 0x80)
+    letters = to_column(Texts(data, np.append(first_bytes, len(data)))).view(pa.string())
+    owners = np.repeat(np.arange(len(words)), pc.utf8_length(words))
+    count = max(len(letters) - length + 1, 0)
+    runs = pc.binary_join_element_wise(*(letters[at:][:count] for at in range(length)), "")
+    in_one_word = owners[:count] == owners[length - 1 :]
+    return runs.filter(in_one_word), owners[:count][in_one_word]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,12 +166,11 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts = Counter()
-        for lang, word, n in zip(*batch.to_pydict().values()):
-            for length in _LEVELS[1:]:
-                for ngram in _ngrams(word, length):
-                    counts[lang, ngram] += n
-        yield pa.record_batch([*map(list, zip(*counts)), list(counts.values())], batch.schema)
+        for length in _LEVELS[1:]:
+            ngrams, owners = _ngrams(batch["feature"], length)
+            rows = batch.drop_columns("feature").take(owners).append_column("feature", ngrams)
+            groups = pa.table(rows).group_by(["lang", "feature"], use_threads=False)
+            yield from groups.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches()
 
 
 def _word_costs(words: pa.Array, model: _Model) -> tuple[np.ndarray, np.ndarray]:
@@ -174,9 +181,8 @@ def _word_costs(words: pa.Array, model: _Model) -> tuple[np.ndarray, np.ndarray]
         if not len(owners):
             break
         if level != _WORDS:
-            ngrams = [_ngrams(word, level) for word in words.take(owners).to_pylist()]
-            ngrams = pa.array(ngrams, pa.list_(pa.string()))
-            owners, features = owners[ngrams.value_parent_indices().to_numpy()], ngrams.flatten()
+            features, origins = _ngrams(words.take(owners), level)
+            owners = owners[origins]
         found = pc.index_in(features, model.features[level]).fill_null(-1).to_numpy()
         owners, found = owners[found >= 0], found[found >= 0]
         costs += _means(model.costs[level], found, owners, len(words))
