@@ -5,7 +5,11 @@ from pyspark.sql import DataFrame
 from groveline.session import defaulting
 from groveline.sources.storage import as_table
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STAGING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Texts are worked on in small chunks anyway, so larger batches would only take memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def staged(rows: DataFrame) -> DataFrame:
@@ -15,5 +19,5 @@ def staged(rows: DataFrame) -> DataFrame:
     job needs the disk of its largest step and not that of all steps. A staged aggregate also lets
     adaptive execution split the hot keys of a join with it, which a fresh aggregate does not.
     """
-    with defaulting(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
+    with defaulting(rows.sparkSession, _WHILE_STAGING):
         return as_table(rows)
