@@ -11,10 +11,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groveline.llm.staging import staged
 from groveline.operators.distribution import spread
 from groveline.sources.tables import table_path
 
 KEY = ["id", "variant"]
+# So many keys, with a few numbers each, make a hash table of about 50 MB.
+MAX_HASHED_KEYS_PER_TASK = 1 << 19
 _LAST_ID = (1 << 63) - 1
 
 
@@ -64,9 +67,28 @@ def keyed_bytes(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), text().cast("binary").alias("content"))
 
 
+def one_per_key(texts: DataFrame) -> DataFrame:
+    """Keyed rows without repeats. Dropping them sorts all texts, so the ids are looked at first."""
+    ids_are_unique = texts.groupBy("id").count().where("count > 1").isEmpty()
+    return texts if ids_are_unique else texts.dropDuplicates(KEY)
+
+
+def fetch_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join one of the keyed ``texts`` to each row of ``wanted``: distinct keys and a few numbers.
+
+    The texts stream past a hash table of the keys, and are sorted only if a task's share of the
+    keys is too large for one.
+    """
+    wanted = staged(wanted)
+    n_tasks = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if wanted.count() <= n_tasks * MAX_HASHED_KEYS_PER_TASK:
+        wanted = wanted.hint("shuffle_hash")
+    return one_per_key(texts).join(wanted, KEY)
+
+
 def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each of the keys."""
-    return keyed_rows(docs).dropDuplicates(KEY).join(keys, KEY, "left_semi").select("row.*")
+    """One whole row of ``docs`` for each of the distinct keys."""
+    return fetch_texts(keyed_rows(docs), keys.select(*KEY)).select("row.*")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from groveline.functions.arrays import to_vectors
 from groveline.llm.components import connected_components
-from groveline.llm.documents import KEY, key_columns, keyed_bytes, one_row_each, text
+from groveline.llm.documents import KEY, fetch_texts, key_columns, keyed_bytes, one_row_each, text
 from groveline.llm.shingles import (
     Similarity,
     band_hashes,
@@ -133,7 +133,7 @@ def _with_sets(docs: DataFrame, candidates: DataFrame, n_words: int) -> DataFram
             sets = shingle_sets(chunk["content"], n_words)
             yield chunk.drop_columns("content").append_column("shingles", sets)
 
-    texts = keyed_bytes(docs).dropDuplicates(KEY).join(candidates, KEY)
+    texts = fetch_texts(keyed_bytes(docs), candidates.select(*KEY, "node", "cell", "n_rows"))
     schema = "node BIGINT, cell BIGINT, n_rows BIGINT, shingles ARRAY<BIGINT>"
     sets = texts.select("node", "cell", "n_rows", "content").mapInArrow(add_sets, schema)
     return sets.withColumn("size", F.size("shingles"))
