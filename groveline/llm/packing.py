@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groveline.llm.documents import KEY, key_columns, let, text, text_digest, words
+from groveline.llm.documents import KEY, key_columns, let, one_per_key, text, text_digest, words
 from groveline.llm.staging import staged
 
 _PIECE = [*KEY, "copy_no", "piece_no"]
@@ -80,7 +80,7 @@ def packed_sequences(
         firsts = F.sequence(F.lit(1), F.greatest(F.size(all_words), F.lit(1)), length)
         return F.transform(firsts, lambda at: F.concat_ws(" ", F.slice(all_words, at, length)))
 
-    texts = docs.select(*_key(cluster), text().alias("text")).dropDuplicates(KEY)
+    texts = one_per_key(docs.select(*_key(cluster), text().alias("text")))
     pieces = texts.select(*KEY, F.posexplode(let(words(text()), cut)).alias("piece_no", "piece"))
     placed = _placements(docs, rules, cluster).where("n_words > 0").join(pieces, [*KEY, "piece_no"])
     in_order = F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", "piece")))
