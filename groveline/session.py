@@ -1,5 +1,6 @@
 """Spark session set-up, and running independent Spark actions side by side."""
 
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -46,12 +47,18 @@ START_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# Over TCP, every Python task waits some 40 ms for a delayed acknowledgement. A socket's path must
+# be short, though, which a cluster's temporary folders often aren't.
+LOCAL_LINUX_START_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A tuned session. Leave ``master`` out under ``spark-submit``, which supplies it."""
     builder = SparkSession.builder.appName("groveline")
     if master:
         builder = builder.master(master)
+        if _is_one_machine(master) and sys.platform == "linux":
+            builder = builder.config(map=LOCAL_LINUX_START_DEFAULTS)
     spark = builder.config(map=START_DEFAULTS | (settings or {})).getOrCreate()
     _set_if_unset(spark, defaults_for(spark))
     return spark
@@ -85,7 +92,11 @@ def _set_if_unset(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs on this machine."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return _is_one_machine(spark.sparkContext.master)
+
+
+def _is_one_machine(master: str) -> bool:
+    return master.partition("[")[0] == "local"
 
 
 def shuffle_width(spark: SparkSession) -> int:
