@@ -156,20 +156,23 @@ def backlog(commits: DataFrame, deliveries: DataFrame) -> DataFrame:
     marks = positions.groupBy(*PARTITION).agg(F.collect_set("resume_offset").alias("marks"))
     messages = deliveries.select(*PARTITION, "msg_offset", "sent_at").distinct()
     last_mark = F.array_max(F.filter("marks", lambda mark: mark <= F.col("msg_offset")))
-    stretches = (
+    stretches = cut_lineage(
         join_lookup(messages, marks, PARTITION, salt_by="msg_offset", how="left")
-        .groupBy(*PARTITION, last_mark.alias("start"))
+        .groupBy(*PARTITION, last_mark.alias("resume_offset"))
         .agg(F.count("*").alias("n_messages"), F.min("sent_at").alias("oldest"))
     )
-    waits = F.col("resume_offset").isNull() | (F.col("start") >= F.col("resume_offset"))
-    return (
+    resumes = (
         positions.select("group_name", "topic")
         .distinct()
-        .join(stretches, "topic")
+        .join(stretches.select(*PARTITION).distinct(), "topic")
         .join(positions, list(GROUP_PARTITION), "full")
-        .groupBy(*GROUP_PARTITION, "resume_offset")
-        .agg(
-            F.coalesce(F.sum(F.when(waits, F.col("n_messages"))), F.lit(0)).alias("n_pending"),
-            F.min(F.when(waits, F.col("oldest"))).alias("oldest_pending_at"),
-        )
     )
+    # Groups line up among the stretches, so one running total serves them all.
+    onward = f"PARTITION BY {', '.join(PARTITION)} ORDER BY resume_offset DESC NULLS LAST"
+    waiting = resumes.unionByName(stretches, allowMissingColumns=True).selectExpr(
+        *GROUP_PARTITION,
+        "resume_offset",
+        f"coalesce(sum(n_messages) OVER ({onward}), 0) AS n_pending",
+        f"min(oldest) OVER ({onward}) AS oldest_pending_at",
+    )
+    return waiting.where("group_name IS NOT NULL")
