@@ -18,7 +18,8 @@ CATEGORIES = (
     "public_domain",
 )
 
-# Every known sentence has one of these, so sentences and documents without one need no matching.
+# Sentences and documents without one of these are not matched. So every wording of GRANT and of
+# SENTENCES must itself hold one, within a single word: the name of a licence need not.
 KEYWORDS = (
     "licen",
     "copyright",
@@ -35,6 +36,13 @@ KEYWORDS = (
     "released",
     "gpl",
     "cc0",
+    "under",
+    "terms",
+    "governed",
+    "covered",
+    "provided",
+    "endorse",
+    "gnu",
 )
 
 

@@ -1,7 +1,9 @@
 import textwrap
 
-from groveline.llm import queries
-from groveline.llm.licence_rules import Rule
+from pyspark.sql import functions as F
+
+from groveline.llm import licences, queries
+from groveline.llm.licence_rules import KEYWORDS, SENTENCES, Rule
 from groveline.llm.licences import keep_categories, scan_licences
 from tests.llm.corpus import (
     assert_is_native,
@@ -76,6 +78,46 @@ def test_sentence_sequences_are_matched_in_order(spark):
     assert found == dict(enumerate(CASES.values()))
 
 
+def test_every_grant_wording_grants_every_short_name(spark, monkeypatch):
+    verbs = "licensed released distributed available provided published shared".split()
+    grants = [f"{verb} under" for verb in (*verbs, "modify it", "to you")]
+    grants += ["subject to the terms of", "governed by", "covered by"]
+    grants += ["SPDX-License-Identifier:", "Licence:"]
+    names = {
+        "CC BY-NC 4.0": (["CC-BY-NC-4.0"], "non_commercial"),
+        "CC BY-SA 4.0": (["CC-BY-SA-4.0"], "copyleft"),
+        "Apache 2.0": (["Apache-2.0"], "permissive"),
+        "MIT": (["MIT"], "permissive"),
+        "MPL 2.0": (["MPL-2.0"], "weak_copyleft"),
+        "EPL 2.0": (["EPL-2.0"], "weak_copyleft"),
+        "BSD 3-Clause": (["BSD-3-Clause"], "permissive"),
+        "ODbL": (["ODbL-1.0"], "copyleft"),
+        "GFDL": (["GFDL"], "copyleft"),
+    }
+    cases = {f"{grant} {name}.": stated for grant in grants for name, stated in names.items()}
+    # Here the document is matched in any case, and only the sentence could be skipped.
+    cases |= {f"Copyright 2020. {case}": stated for case, stated in cases.items()}
+    docs = documents(spark, numbered(cases))
+    gated = scan_licences(docs).collect()
+    found = {row.doc_id: (row.licences, row.category) for row in gated}
+    assert found == dict(enumerate(cases.values()))
+    monkeypatch.setattr(licences, "_has_keyword", lambda lowered: F.lit(True))
+    assert scan_licences(docs).collect() == gated
+
+
+def test_no_known_sentence_is_skipped(spark):
+    sentences = {
+        "This software is provided as is.": "as_is",
+        "It may not be used to endorse or promote products derived from this software.": (
+            "bsd_endorsement"
+        ),
+        "You should have received a copy of the GNU FDL.": "gnu_copy",
+    }
+    rows = scan_licences(documents(spark, numbered(sentences))).orderBy("doc_id").collect()
+    assert [row.sentence_ids for row in rows] == [[name] for name in sentences.values()]
+    assert all(any(word in pattern for word in KEYWORDS) for pattern in SENTENCES.values())
+
+
 def test_the_earlier_rule_wins_a_tie(spark):
     rules = [Rule(name, "copyleft", ("bsd_source", "bsd_binary")) for name in ("First", "Second")]
     row = scan_licences(documents(spark, [doc(1, f"{SOURCE} {BINARY}")]), rules).first()
