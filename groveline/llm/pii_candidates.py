@@ -9,9 +9,6 @@ from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban")
 
-# Only lines with a match can hold a span. Arrow and Python read this pattern alike.
-TRIGGER = r"[0-9@]|[ (\[](dot|DOT)[ )\]]|[(\[](at|AT)[)\]]"
-
 # Words that announce each kind, in English, German, French and Spanish.
 CUES = {
     "email": ("email", "mail", "contact", "write to", "courriel", "correo"),
@@ -107,6 +104,9 @@ _SHAPES = (
     ("ssn", r"[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}"),
     ("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?"),
 )
+# Only lines with a match can hold a span: every base rule and shape has a digit, but for email
+# addresses and IPv6 addresses of letters alone. Arrow and Python read this pattern alike.
+TRIGGER = rf"[0-9@]|[(\[](?:at|AT)[)\]]| (?:at|AT) [^ ]+{_DOT}[^ ]|:[A-Fa-f]{{1,4}}:"
 _GENERATORS = [
     (KINDS.index(kind), re.compile(rf"(?<!\w)(?=({shape})(?!\w))")) for kind, shape in _SHAPES
 ]
@@ -115,6 +115,8 @@ _CUE_PATTERNS = [
 ]
 _YEAR_OR_DATE = re.compile(r"(19|20)\d\d\D.*|\d\d?\D\d\d?\D(19|20)\d\d(\D.*)?")
 _IBAN = re.compile("[A-Z]{2}[0-9]{2}[A-Z0-9]+")
+# As in "look at example.com", which only its context tells from an address.
+_READS_AS_PROSE = re.compile(r"[\w.%+-]+ at [\w.-]+")
 
 
 def suspect_lines(text: str) -> Iterator[tuple[int, str]]:
@@ -169,6 +171,7 @@ def features(line: str, span: Span) -> list[float]:
         max(groups),
         *(value.count(mark) for mark in (" ", ".", "-", ":", "::", "(", "[", "@")),
         value.lower().count(" dot "),
+        bool(_READS_AS_PROSE.fullmatch(value)),
         _is_card(value),
         _has_small_parts(value),
         bool(_IBAN.fullmatch(compact)) and iban_remainder(compact) == 1,

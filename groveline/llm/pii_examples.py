@@ -57,6 +57,9 @@ _PERSONAL = {
         "{}(at){}.org",
         "{}.{}[at]{}[.]net",
         "{} at {} dot com",
+        "{} at {}[.]com",
+        "{} AT {}(.)org",
+        "{} AT {}.net",
         "{} dot {} AT {} DOT de",
         "{}## @ {}.com",
         "{}é.{}@{}.fr",
@@ -64,8 +67,12 @@ _PERSONAL = {
     ),
 }
 # Formats that are personal data only after a word that announces it.
-_ANNOUNCED = {"phone": ("N##N######", "N## ### ###"), "ssn": ("#########",)}
-# Dates, times, amounts, versions and product codes.
+_ANNOUNCED = {
+    "phone": ("N##N######", "N## ### ###"),
+    "ssn": ("#########",),
+    "email": ("{} at {}.com", "{} at {}.de"),
+}
+# Dates, times, amounts, versions, product codes and mentions of web sites.
 _HARMLESS = (
     "20##-0#-1#",
     "20##-0#-2# 1#:##:##",
@@ -97,6 +104,8 @@ _HARMLESS = (
     "XX##################",
     "{} at {}.{} ##",
     "{} at {}.com N#",
+    "{} at {}.{}",
+    "{} at {}.com",
 )
 
 
