@@ -2,7 +2,7 @@
 
 Documents are measured once. Each signal is summarised per language and source in a KLL quantile
 sketch, and sketches merge: across tasks, across batches of data, and from small sources into their
-language. A group's quartiles give its thresholds, which are joined back to judge its documents.
+language. A group's quantiles give its thresholds, which are joined back to judge its documents.
 All of it runs in Spark SQL.
 """
 
@@ -28,13 +28,13 @@ _GROUP = ["lang", "source"]
 class Rule:
     """A signal, as SQL over the counts of ``measure``, that must not lie far out for its group.
 
-    ``min_spread`` stands in for the distance between the quartiles where that is smaller, as for
-    a signal that is 0 in most documents.
+    ``default_spread`` is used only where a group shows no spread at all, as for a signal that is 0
+    in nearly all documents.
     """
 
     name: str
     signal: str
-    min_spread: float
+    default_spread: float
     low_is_bad: bool = False
 
 
@@ -117,25 +117,41 @@ def merge_sketches(*tables: DataFrame) -> DataFrame:
 def fit_thresholds(sketches: DataFrame, reach: float = 3.0, min_docs: int = 50) -> DataFrame:
     """Per language and source, the ``limits`` of each rule: ``reach`` spreads beyond the quartiles.
 
+    The spread is the distance between the first and the last decile. Much junk in one source would
+    widen that, so it counts only up to the language's, or up to the distance between the source's
+    own quartiles if that is more.
+
     Unlike fixed percentiles, these reject nothing from a group that has no outliers. A group of
     under ``min_docs`` documents takes its language's limits, and so small a language the corpus's.
     """
 
-    def limits_of(rule: Rule) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(rule.name, F.lit(q)) for q in (0.25, 0.75))
-        margin = F.greatest(high - low, F.lit(rule.min_spread)) * reach
+    def quantile(rule: Rule, rank: float) -> Column:
+        return F.kll_sketch_get_quantile_double(rule.name, F.lit(rank))
+
+    def between_deciles(rule: Rule) -> Column:
+        return quantile(rule, 0.9) - quantile(rule, 0.1)
+
+    def limits_of(rule: Rule, widest: Column | None) -> Column:
+        low, high, spread = quantile(rule, 0.25), quantile(rule, 0.75), between_deciles(rule)
+        if widest is not None:
+            spread = F.greatest(high - low, F.least(spread, widest[rule.name]))
+        margin = F.when(spread > 0, spread).otherwise(rule.default_spread) * reach
         lowest = low - margin if rule.low_is_bad else F.lit(0.0)
         return F.struct(lowest.alias("low"), (high + margin).alias("high")).alias(rule.name)
 
-    def limits(least: int) -> Column:
-        return F.when(F.col("n_docs") >= least, F.struct(*map(limits_of, RULES)))
+    def limits(least: int, widest: Column | None = None) -> Column:
+        of_rules = (limits_of(rule, widest) for rule in RULES)
+        return F.when(F.col("n_docs") >= least, F.struct(*of_rules))
 
     of_corpus = _merged(sketches, []).select(limits(1)).scalar()
     of_language = _merged(sketches, ["lang"]).select(
-        "lang", F.coalesce(limits(min_docs), of_corpus).alias("wider")
+        "lang",
+        F.coalesce(limits(min_docs), of_corpus).alias("wider"),
+        F.struct(*(between_deciles(rule).alias(rule.name) for rule in RULES)).alias("widest"),
     )
     joined = join_lookup(sketches, staged(of_language), ["lang"], salt_by="source")
-    return joined.select(*_GROUP, F.coalesce(limits(min_docs), "wider").alias("limits"))
+    own = limits(min_docs, F.col("widest"))
+    return joined.select(*_GROUP, F.coalesce(own, "wider").alias("limits"))
 
 
 def _merged(sketches: DataFrame, group: list[str]) -> DataFrame:
