@@ -74,7 +74,12 @@ def one_per_key(texts: DataFrame) -> DataFrame:
 
 
 def fetch_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Join one of the keyed ``texts`` to each row of ``wanted``: distinct keys and a few numbers.
+    """Join one of the keyed ``texts`` to each row of ``wanted``, as ``join_texts`` does."""
+    return join_texts(one_per_key(texts), wanted)
+
+
+def join_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join the keyed ``texts``, repeats included, to ``wanted``: distinct keys and a few numbers.
 
     The texts stream past a hash table of the keys, and are sorted only if a task's share of the
     keys is too large for one.
@@ -83,7 +88,7 @@ def fetch_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     n_tasks = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if wanted.count() <= n_tasks * MAX_HASHED_KEYS_PER_TASK:
         wanted = wanted.hint("shuffle_hash")
-    return one_per_key(texts).join(wanted, KEY)
+    return texts.join(wanted, KEY)
 
 
 def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:

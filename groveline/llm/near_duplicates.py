@@ -24,7 +24,16 @@ from pyspark.sql import functions as F
 
 from groveline.functions.arrays import to_vectors
 from groveline.llm.components import connected_components
-from groveline.llm.documents import KEY, fetch_texts, key_columns, keyed_bytes, one_row_each, text
+from groveline.llm.documents import (
+    KEY,
+    fetch_texts,
+    join_texts,
+    key_columns,
+    keyed_bytes,
+    keyed_rows,
+    one_row_each,
+    text,
+)
 from groveline.llm.shingles import (
     Similarity,
     band_hashes,
@@ -73,6 +82,26 @@ def drop_near_duplicates(
     return one_row_each(docs, firsts.select("first.*"))
 
 
+def with_classes(
+    docs: DataFrame,
+    column: str,
+    similarity: Similarity = Similarity(),
+    block_size: int = BLOCK_SIZE,
+) -> DataFrame:
+    """All rows with all their columns, and their class of ``similarity_join`` in ``column``.
+
+    A class is named by the key of its first row, which tells classes apart even where ids are
+    repeated or null. An existing column of that name is replaced.
+    """
+    rows, nodes = _nodes(docs, similarity)
+    linked = _linked_nodes(docs, nodes, similarity, block_size, count_links=False)
+    names = linked.groupBy("component").agg(F.min(F.struct(*KEY)).cast("string").alias("name"))
+    per_text = staged(linked.join(staged(names), "component").select("digest", "name"))
+    per_key = rows.select(*KEY, "digest").distinct().join(per_text, "digest").drop("digest")
+    others = (F.col("row")[name].alias(name) for name in docs.columns if name != column)
+    return join_texts(keyed_rows(docs), per_key).select(*others, F.col("name").alias(column))
+
+
 def _nodes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """The rows with the ``digest`` of their words, and a numbered ``node`` for each digest."""
     banding = similarity.banding()

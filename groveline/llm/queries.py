@@ -35,8 +35,9 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in a training sequence."""
-    return packing.pack(read_documents(spark, data_dir))
+    """The place of every piece of every document in a training sequence, near copies apart."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "source")
+    return packing.pack(near_duplicates.with_classes(docs, "class"), cluster="class")
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

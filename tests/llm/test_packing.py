@@ -7,8 +7,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from groveline.llm import queries
+from groveline.llm.near_duplicates import with_classes
 from groveline.llm.packing import PackingRules, best_fit, pack, packed_sequences
-from tests.llm.corpus import doc, documents, numbered, odd_documents, prose, rows_of, words
+from groveline.sources.tables import table_path
+from tests.llm.corpus import doc, documents, edited, numbered, odd_documents, prose, rows_of, words
 from tests.support import assert_same_rows, stored_rows
 
 RULES = PackingRules(capacity=100, max_sources=2, apart=[("a", "b"), ("c", None)], shard_size=300)
@@ -90,6 +92,25 @@ def test_no_rows_give_no_rows(spark):
     assert pack(documents(spark, [])).count() == 0
 
 
+def test_query_keeps_near_copies_apart(spark, tmp_path):
+    copies = numbered(edited(prose("original", 200), at) for at in range(10, 70, 10))
+    rows = [*copies, *odd_documents()]
+    documents(spark, rows).write.parquet(table_path(str(tmp_path), "documents"))
+    placements = rows_of(queries.sequence_packing(spark, str(tmp_path)))
+    bins = {piece["bin_id"] for piece in placements if piece["doc_id"] in range(len(copies))}
+    assert len(bins) == len(copies)
+    n_words = sum(len(words(row["text"])) for row in rows)
+    assert sum(piece["n_words"] for piece in placements) == n_words
+
+
+def test_clusters_of_near_copies_do_not_depend_on_ids(spark):
+    one, other = prose("one", 200), prose("other", 200)
+    rows = [doc(None, one), doc(None, one), doc(None, edited(one, 9)), doc(None, other)]
+    classed = rows_of(with_classes(documents(spark, rows), "class"))
+    assert sorted(Counter(row.pop("class") for row in classed).values()) == [1, 3]
+    assert_same_rows(classed, rows)
+
+
 def test_query_wastes_little_room(spark, medium_dir):
     n_words = sum(len(words(row["text"])) for row in stored_rows(medium_dir, "documents"))
     placements = rows_of(queries.sequence_packing(spark, medium_dir))
