@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groveline.llm.documents import text
@@ -45,8 +45,9 @@ def fit_profile(docs: DataFrame, min_share: float = 1e-6) -> DataFrame:
     """Count all words and n-grams of the rows that have a ``lang``.
 
     Returns ``lang``, ``level``, ``feature`` and the feature's ``share`` of its language and level.
-    Features rarer than ``min_share`` are left to the backoff, so a language has at most
-    ``1 / min_share`` per level, however large the corpus. The table can be stored and reused.
+    A feature that is rarer than ``min_share`` in every language is left to the backoff; any other
+    keeps its true share in all of them. So each language adds at most ``1 / min_share`` features
+    per level, however large the corpus. The table can be stored and reused.
     """
     labelled = docs.select(F.col("lang").cast("string"), text().alias("text"))
     counted = labelled.dropna().mapInArrow(_count_words, "lang STRING, feature STRING, n BIGINT")
@@ -58,8 +59,9 @@ def fit_profile(docs: DataFrame, min_share: float = 1e-6) -> DataFrame:
     shares = join_lookup(counts, totals, ["lang", "level"], salt_by="feature").selectExpr(
         "lang", "level", "feature", "n / total AS share"
     )
-    is_short = F.length("feature") <= _MAX_WORD_LENGTH
-    return staged(shares.where(is_short & (F.col("share") >= min_share)))
+    short = shares.where(F.length("feature") <= _MAX_WORD_LENGTH)
+    rated = short.withColumn("top", F.max("share").over(Window.partitionBy("level", "feature")))
+    return staged(rated.where(F.col("top") >= min_share).drop("top"))
 
 
 def identify(docs: DataFrame, profile: DataFrame) -> DataFrame:

@@ -77,6 +77,23 @@ def test_guesses_match_a_plain_backoff(spark, profile):
         assert found[:2] == expected[:2] and found[2] == pytest.approx(expected[2], abs=1e-5)
 
 
+def test_a_feature_is_pruned_only_if_rare_in_every_language(spark):
+    rows = [
+        doc(1, "aaa " * 190 + "shared " * 9 + "rare", lang="large"),
+        doc(2, "bbb " * 15 + "shared", lang="small"),
+    ]
+    pruned = fit_profile(documents(spark, rows), min_share=0.05)
+    shares = {(row.lang, row.feature): row.share for row in pruned.where("level = 0").collect()}
+    assert shares == {
+        ("large", "aaa"): 190 / 200,
+        ("large", "shared"): 9 / 200,
+        ("small", "bbb"): 15 / 16,
+        ("small", "shared"): 1 / 16,
+    }
+    guess = identify(documents(spark, [doc(3, "shared")]), pruned).first()
+    assert guess.score == pytest.approx(1 / 16 / (1 / 16 + 9 / 200), abs=1e-5)
+
+
 def test_filter_keeps_whole_rows_of_known_or_wanted_languages(spark, profile):
     clear = [*TRAINING[:20], TRAINING[0]]
     docs = documents(spark, [*clear, *numbered([None, "", "404", "字字 字"], 100)])
