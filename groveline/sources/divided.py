@@ -5,19 +5,21 @@ import uuid
 from collections import deque
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from groveline.functions.values import quoted
-from groveline.operators.distribution import join_lookup
+from groveline.session import run_together
 from groveline.sources.outputs import VERSIONS_KEPT, Versions
 from groveline.sources.storage import Folder
 
 # After compaction, a part has one file, and at most one more for every so many bytes.
 MIN_FILE_BYTES = 64 << 20
 _LISTING_FILE = "listing.json"
+_MAX_MERGES_AT_ONCE = 64
 
 
 @dataclass
@@ -101,17 +103,8 @@ class DividedTable:
         ]
         # Small files are mostly overhead, so what is merged may shrink enough to be merged again.
         while pending:
-            counts = self._sizes(listing, pending).selectExpr(
-                "part", f"greatest(n_bytes div {4 * MIN_FILE_BYTES}, 1) AS _n_files"
-            )
-            rows = self._divided(self._rows(listing, pending), listing)
-            drawn = rows.withColumn("_lot", F.xxhash64("*"))
-            counted = join_lookup(drawn, counts, ["part"], salt_by="_lot")
-            dealt = counted.repartition("part", F.pmod("_lot", "_n_files")).drop("_lot", "_n_files")
-            listing.parts |= self._write(dealt.sortWithinPartitions(*dealt.columns), "merged")
-            sizes = self._sizes(listing, pending)
-            crowded = sizes.where(f"n_files > 1 + n_bytes / {MIN_FILE_BYTES}")
-            pending = [row.part for row in crowded.collect()]
+            listing.parts |= self._merge(listing, pending)
+            pending = [part for part in pending if _is_crowded(self._sizes(listing, part))]
         if grown:
             self._commit(listing, version)
         return sorted(grown)
@@ -145,8 +138,26 @@ class DividedTable:
         reader = self.spark.read.schema(StructType.fromJson(listing.schema))
         return reader.parquet(*map(self._loads.child, folders))
 
-    def _sizes(self, listing: _Listing, parts: Collection[str]) -> DataFrame:
-        return file_sizes(self._rows(listing, parts), f"string({listing.divide_by}) AS part")
+    def _sizes(self, listing: _Listing, part: str) -> list[int]:
+        folders = (f"{load}/part={part}" for load in listing.parts[part])
+        return [size for folder in folders for size in self._loads.sizes(f"{folder}/part-")]
+
+    def _merge(self, listing: _Listing, parts: Collection[str]) -> dict[str, list[str]]:
+        """Copy the parts to a new load of few files.
+
+        A file can hold a hundred million rows, too many to sort in the task that writes it. Each
+        part is written on its own, so that its rows stream through without a shuffle or a sort.
+        """
+
+        def copy(part: str, path: str) -> None:
+            n_files = 1 + int(sum(self._sizes(listing, part)) / (1.5 * MIN_FILE_BYTES))
+            self._rows(listing, [part]).coalesce(n_files).write.parquet(f"{path}/part={part}")
+
+        load = f"merged-{uuid.uuid4().hex}"
+        width = min(self.spark.sparkContext.defaultParallelism, _MAX_MERGES_AT_ONCE)
+        with self._loads.creating(load) as path:
+            run_together(self.spark, *(partial(copy, part, path) for part in parts), at_once=width)
+        return {part: [load] for part in parts}
 
     @staticmethod
     def _divided(rows: DataFrame, listing: _Listing) -> DataFrame:
@@ -160,6 +171,10 @@ class DividedTable:
         return {name.removeprefix("part="): [load] for name in self._loads.names(f"{load}/part=")}
 
 
+def _is_crowded(sizes: Sequence[int]) -> bool:
+    return len(sizes) > 1 + sum(sizes) / MIN_FILE_BYTES
+
+
 def file_sizes(stored: DataFrame, group: str) -> DataFrame:
     """For rows as they are read from files: ``n_files`` and ``n_bytes`` per value of ``group``."""
     files = stored.selectExpr(group, "_metadata.file_path", "_metadata.file_size").distinct()

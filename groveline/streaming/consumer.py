@@ -5,7 +5,7 @@ import logging
 import uuid
 from abc import ABC, abstractmethod
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cached_property
 from threading import Lock
 from typing import Self
@@ -42,6 +42,9 @@ class Consumer(ABC):
     and a used one carries on where its last run stopped.
     """
 
+    # SQL settings that suit this kind of consumer, beyond those of the whole library.
+    sql_defaults: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Folder(spark, folder)
@@ -75,7 +78,7 @@ class Consumer(ABC):
         writer = self._writer(max_per_step).trigger(**trigger)
         self._query = None
         # A query keeps its own copy of the settings, so the session's can be left as they were.
-        with _STARTING, defaulting(self.spark, defaults_for(self.spark)):
+        with _STARTING, defaulting(self.spark, defaults_for(self.spark) | self.sql_defaults):
             self._query = writer.start(checkpointLocation=self.folder.child("checkpoint"))
         return self._query
 

@@ -22,6 +22,9 @@ class PredictionHistory(MessageConsumer):
     Every step leaves a small file per day, so call ``table.compact()`` from time to time.
     """
 
+    # A task gets the samples of few days. With a file open for each, it need not sort them by day.
+    sql_defaults = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
     def __init__(self, source: Topic, folder: str, **options):
         super().__init__(source, RESULT, folder, **options)
         self.table = DividedTable(self.spark, f"{folder}/history", HISTORY_SCHEMA, "sent_on")
