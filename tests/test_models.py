@@ -145,6 +145,11 @@ def test_losing_the_cached_rows_changes_nothing(spark, labelled, small_model, mo
     assert model.ensemble.to_arrow() == small_model.ensemble.to_arrow()
 
 
+def test_deep_trees_get_fewer_shards_until_there_are_rows_for_all_cores():
+    assert [shards.count_shards(480_000, depth, 12) for depth in (4, 6, 8)] == [12, 10, 5]
+    assert [shards.count_shards(n, 8, 12) for n in (10, 6_000_000, 60_000_000)] == [2, 12, 30]
+
+
 @pytest.mark.parametrize(
     "query",
     [
