@@ -150,6 +150,26 @@ def test_deep_trees_get_fewer_shards_until_there_are_rows_for_all_cores():
     assert [shards.count_shards(n, 8, 12) for n in (10, 6_000_000, 60_000_000)] == [2, 12, 30]
 
 
+def test_a_pass_applies_few_trees_also_after_losing_the_cache(
+    spark, labelled, small_model, monkeypatch
+):
+    run_pass, applied = shards.Shards.run_pass, []
+
+    def counting(cached, request):
+        applied.append(len(request.tests))
+        if len(applied) == 6:
+            for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+                rdd.unpersist(True)
+        return run_pass(cached, request)
+
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CACHE", 2)
+    monkeypatch.setattr(shards.Shards, "run_pass", counting)
+    model = fit_boosted_trees(labelled, small_model.scaler, FEW_ROUNDS)
+    assert max(applied) == 1
+    assert model.ensemble.to_arrow() == small_model.ensemble.to_arrow()
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
 @pytest.mark.parametrize(
     "query",
     [
