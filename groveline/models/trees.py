@@ -6,7 +6,7 @@ The tests that hold are the bits of the leaf's number, and a leaf has one value
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import Self
 
@@ -25,6 +25,8 @@ MODEL_BROADCAST_LIMIT_BYTES = 256 << 20
 BLOCK_ROWS = 2500
 _BLOCK_TREES = 64
 _TREES_PER_PIECE = 1000
+# NumPy looks up rows of eight single-precision numbers several times faster than wider ones.
+_ROUGH_WIDTH = 8
 
 
 @dataclass(frozen=True)
@@ -73,13 +75,22 @@ class Ensemble:
         """
         all_tests = np.rec.fromarrays([self.positions, self.borders], names="position, border")
         tests, test_nos = np.unique(all_tests, return_inverse=True)
-        scores = np.empty((len(matrix), len(CLASSES)))
+        scores = np.empty((len(matrix), self.values.shape[2]))
         for rows in slices(len(matrix), BLOCK_ROWS):
             columns = np.ascontiguousarray(matrix[rows].T)
             holds = columns[tests["position"]] > tests["border"][:, None]
             scores[rows] = sum_leaves(holds, test_nos, self.values)
         return scores
 
+    def rough_scores(self, matrix: np.ndarray) -> tuple[np.ndarray, float]:
+        """``scores`` in single precision, and a bound on the error of those that are finite."""
+        padded = np.zeros((*self.values.shape[:2], _ROUGH_WIDTH), np.float32)
+        padded[..., : len(CLASSES)] = self.values
+        single = np.finfo(np.float32)
+        largest_sums = (np.abs(self.values).max(axis=(1, 2)) + single.tiny).cumsum()
+        scores = replace(self, values=padded).scores(matrix)
+        return scores[:, : len(CLASSES)], single.eps * largest_sums.sum()
+
 
 class TreeModel:
     """An ensemble that executors can reach, piece by piece, and the columns it computes.
@@ -117,11 +128,7 @@ class TreeModel:
 
     def predict_lists(self, vectors: Column) -> Column:
         """The best class for each vector of a list, the lowest one on ties."""
-
-        def predict(matrix: np.ndarray) -> np.ndarray:
-            return np.take(CLASSES, self._score_matrix(matrix).argmax(axis=1))
-
-        return classify_lists(vectors, lambda: predict)
+        return classify_lists(vectors, lambda: self._predict_matrix)
 
     def with_each_feature_zeroed(self, standardised: np.ndarray) -> Iterator[np.ndarray]:
         """For use in tasks: the samples' scores, and then those with each feature in turn at 0.
@@ -140,6 +147,19 @@ class TreeModel:
             scores[moved] = sum(piece.scores(altered) for piece in self._pieces())
             yield scores
 
+    def _predict_matrix(self, matrix: np.ndarray) -> np.ndarray:
+        """The class by exact scores. They are only computed where rough ones leave it in doubt."""
+        standardised = self._scaler.transform(matrix) if self._scaler else matrix
+        scores = error = 0.0
+        for piece in self._pieces():
+            own_scores, own_error = piece.rough_scores(standardised)
+            scores, error = scores + own_scores, error + own_error
+        second, best = np.sort(scores, axis=1)[:, -2:].T
+        in_doubt = ~(np.isfinite(scores).all(axis=1) & (best - second > 2 * error))
+        if in_doubt.any():
+            scores[in_doubt] = self._score_matrix(matrix[in_doubt])
+        return np.take(CLASSES, scores.argmax(axis=1))
+
     def _score_matrix(self, matrix: np.ndarray) -> np.ndarray:
         standardised = self._scaler.transform(matrix) if self._scaler else matrix
         return sum(piece.scores(standardised) for piece in self._pieces())
@@ -167,7 +187,7 @@ def staged_scores(vector: Column, trees: DataFrame, tree_counts: Sequence[int])
 
 def sum_leaves(holds: np.ndarray, test_nos: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Scores by sample and class: the values of the ``leaf_numbers``, summed in tree order."""
-    scores = np.zeros((holds.shape[1], len(CLASSES)))
+    scores = np.zeros((holds.shape[1], values.shape[2]), values.dtype)
     for trees in slices(len(values), _BLOCK_TREES):
         for leaf_values, leaves in zip(values[trees], leaf_numbers(holds, test_nos[trees])):
             scores += leaf_values.take(leaves, axis=0, mode="clip")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from groveline.operators.ordering import number_rows
 from groveline.schema import DELIVERY_SCHEMA, HEADERS_TYPE, TOPIC_PARTITIONS
-from groveline.session import shuffle_width
+from groveline.session import SHORT_METHODS, defaulting, shuffle_width
 from groveline.sources.storage import Folder, cut_lineage
 
 ENVELOPE_SCHEMA = f"{DELIVERY_SCHEMA}, headers {HEADERS_TYPE}"
@@ -125,7 +125,8 @@ class Topic(ABC):
             "sent_at": _as_utc(F.current_timestamp()),
             "headers": with_headers(batch_no=F.expr("coalesce(headers.batch_no, batch_no)")),
         }
-        self.send(placed.withColumns(envelope), name)
+        with defaulting(batches.sparkSession, SHORT_METHODS):
+            self.send(placed.withColumns(envelope), name)
 
 
 class FolderTopic(Topic):

@@ -69,6 +69,23 @@ def test_tree_scores_equal_a_walk_through_every_tree(spark, awkward_dir, limit):
     assert scores == [plain_scores(vector, trees) for vector in vectors]
 
 
+def test_only_near_ties_are_scored_again_and_get_their_exact_class(spark, monkeypatch):
+    values = np.zeros((3, 4, len(CLASSES)))
+    values[0, 0, 4] = 50
+    values[0, 1, 1:3] = 1, 1 + 1e-12
+    values[:, 2, 5], values[0, 2, 0] = (1e5, 1e-3, -1e5), 5e-4
+    trees = Ensemble(np.tile([0, 1], (3, 1)), np.zeros((3, 2)), values)
+    vectors = [[0.0, 0.0], [1.0, 0.0], [0.0, 1.0], [1.0, 1.0]]
+    model = TreeModel.of(spark, trees)
+    messages = spark.createDataFrame([(vectors,)], "vectors ARRAY<ARRAY<DOUBLE>>").coalesce(1)
+    assert messages.select(model.predict_lists("vectors")).first()[0] == [5, 3, 6, 1]
+
+    again = []
+    monkeypatch.setattr(model, "_score_matrix", lambda own: again.append(own) or trees.scores(own))
+    model._predict_matrix(np.array(vectors))
+    assert [matrix.tolist() for matrix in again] == [vectors[1:]]
+
+
 def test_saved_model_gives_the_last_training_loss(spark, labelled, small_model, tmp_path):
     path = str(tmp_path)
     save_model(spark, small_model, path)

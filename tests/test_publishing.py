@@ -192,3 +192,12 @@ def test_every_consumer_group_gets_every_message_once(spark, request, tmp_path,
         stored = TopicArchive(topic, str(tmp_path / group)).drain(limit).read()
         received = map(tuple, stored.selectExpr("msg_key", "length(payload)").collect())
         assert sorted(received, key=str) == expected
+
+
+def test_messages_are_built_by_methods_short_enough_to_compile(spark, tmp_path, monkeypatch):
+    plain, key, limits = spark.newSession(), "spark.sql.codegen.hugeMethodLimit", []
+    monkeypatch.setattr(FolderTopic, "send", lambda *_: limits.append(plain.conf.get(key)))
+    batches = plain.sql("SELECT 'a' msg_key, 0 batch_no, binary('[]') payload, map('', '') headers")
+    FolderTopic(plain, str(tmp_path)).publish(batches, batches)
+    assert limits == ["8000"]
+    assert plain.conf.get(key, None) is None
