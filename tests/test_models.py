@@ -167,6 +167,21 @@ def test_deep_trees_get_fewer_shards_until_there_are_rows_for_all_cores():
     assert [shards.count_shards(n, 8, 12) for n in (10, 6_000_000, 60_000_000)] == [2, 12, 30]
 
 
+def test_models_fitted_side_by_side_share_the_cores(spark, monkeypatch):
+    count_shards, shares = shards.count_shards, []
+
+    def recording(n_rows, depth, cores):
+        shares.append(cores)
+        return count_shards(n_rows, depth, cores)
+
+    monkeypatch.setattr(shards, "count_shards", recording)
+    rows = spark.range(60).selectExpr("id AS row_id", "id % 2 AS x", "id % 2 + 1 AS cover_type")
+    stump, cores = BoostingSettings(depth=1, max_rounds=1), spark.sparkContext.defaultParallelism
+    assert accuracy(out_of_fold_predictions(rows, 3, stump).collect()) == 1
+    selection.search_settings(rows, [stump] * 2)
+    assert shares == [math.ceil(cores / 3)] * 3 + [math.ceil(cores / 2)] * 2
+
+
 def test_a_pass_applies_few_trees_also_after_losing_the_cache(
     spark, labelled, small_model, monkeypatch
 ):
