@@ -8,6 +8,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from groveline.functions.scores import log_probability
@@ -182,6 +183,15 @@ def test_models_fitted_side_by_side_share_the_cores(spark, monkeypatch):
     assert shares == [math.ceil(cores / 3)] * 3 + [math.ceil(cores / 2)] * 2
 
 
+def test_cached_rows_carry_no_code(labelled, small_model):
+    model = small_model
+    with shards.Shards(labelled, model.n_rows, model.scaler, model.candidates, 3) as cached:
+        blocks = cached._blocks.map(cloudpickle.dumps).collect()
+        cached.cache_scores(model.request(0))
+        blocks += cached._blocks.map(cloudpickle.dumps).collect()
+    assert blocks and not any(b"groveline" in block for block in blocks)
+
+
 def test_a_pass_applies_few_trees_also_after_losing_the_cache(
     spark, labelled, small_model, monkeypatch
 ):
