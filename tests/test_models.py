@@ -192,6 +192,14 @@ def test_cached_rows_carry_no_code(labelled, small_model):
     assert blocks and not any(b"groveline" in block for block in blocks)
 
 
+def test_cached_rows_are_not_serialised_twice(labelled, small_model):
+    model = small_model
+    with shards.Shards(labelled, model.n_rows, model.scaler, model.candidates, 3) as cached:
+        assert cached._blocks.getStorageLevel().deserialized
+        cached.cache_scores(model.request(0))
+        assert cached._blocks.getStorageLevel().deserialized
+
+
 def test_a_pass_applies_few_trees_also_after_losing_the_cache(
     spark, labelled, small_model, monkeypatch
 ):
